@@ -75,6 +75,19 @@ def _normalise(pdf, key):
     return out.sort_values(list(key)).reset_index(drop=True)
 
 
+def _plain(x):
+    import numpy as np
+    import pandas as pd
+
+    if isinstance(x, np.ndarray):
+        return [_plain(v) for v in x.tolist()]
+    if isinstance(x, (list, tuple)):
+        return [_plain(v) for v in x]
+    if x is None or (not isinstance(x, (str, bytes)) and pd.isna(x)):
+        return None
+    return x
+
+
 def spark_pdf(df):
     rows = df.collect()
     import pandas as pd
@@ -106,8 +119,8 @@ def assert_frames_match(actual_df, expected_pdf, key, float_tol: float = 0.0):
                 ok = both_nan | (av == ev)
             assert ok.all(), f"column {c}: {np.flatnonzero(~ok)[:5]} {av[~ok][:5]} vs {ev[~ok][:5]}"
         else:
-            left = av.astype(object).where(av.notna(), None).tolist()
-            right = ev.astype(object).where(ev.notna(), None).tolist()
+            left = [_plain(x) for x in av.astype(object).tolist()]
+            right = [_plain(x) for x in ev.astype(object).tolist()]
             if left != right:
                 bad = [i for i, (x, y) in enumerate(zip(left, right)) if x != y][:5]
                 raise AssertionError(f"column {c} differs at {bad}: {[left[i] for i in bad]} vs {[right[i] for i in bad]}")

@@ -25,10 +25,7 @@ def checkpoint_base(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        found = spark.sparkContext.getCheckpointDir()
-        if found:
-            # getCheckpointDir() points at a per-application subfolder.
-            base = found.rstrip("/").rsplit("/", 1)[0]
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: tickwise writes its tables, "
