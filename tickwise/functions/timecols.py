@@ -41,13 +41,14 @@ def utc_time_text(ts: Column) -> Column:
     """``HH:mm:ss.SSS`` of a timestamp in UTC."""
     ms = F.unix_millis(ts)
     of_day = F.pmod(ms, F.lit(86_400_000))
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d.%03d",
         (of_day / 3_600_000).cast("int"),
         (F.pmod(of_day, F.lit(3_600_000)) / 60_000).cast("int"),
         (F.pmod(of_day, F.lit(60_000)) / 1000).cast("int"),
         F.pmod(of_day, F.lit(1000)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_date_text(ts: Column) -> Column:

@@ -39,7 +39,18 @@ def ema_weight(span: int) -> float:
     return 2.0 / (1.0 + span)
 
 
-def _scan_double(keys, prices, spans, out, prev, carry):
+def _start(inits, i, m, zero):
+    """Starting averages of a symbol whose first row here is ``i``: stored values or zero."""
+    if inits is None:
+        return [zero] * m
+    out = []
+    for j in range(m):
+        v = inits[j][i]
+        out.append(zero if v != v else type(zero)(v))
+    return out
+
+
+def _scan_double(keys, prices, spans, out, prev, carry, inits=None):
     """Step every span along rows sorted by key. ``carry`` is (key, [e...]) or None."""
     weights = [ema_weight(s) for s in spans]
     keeps = [1.0 - w for w in weights]
@@ -49,7 +60,7 @@ def _scan_double(keys, prices, spans, out, prev, carry):
         k = keys[i]
         if state is None or k != cur_key:
             cur_key = k
-            state = [0.0] * m
+            state = _start(inits, i, m, 0.0)
         p = float(prices[i])
         for j in range(m):
             e = state[j]
@@ -60,7 +71,7 @@ def _scan_double(keys, prices, spans, out, prev, carry):
     return (cur_key, state) if state is not None else carry
 
 
-def _scan_float32(keys, prices, spans, out, prev, carry):
+def _scan_float32(keys, prices, spans, out, prev, carry, inits=None):
     f32 = np.float32
     weights = [f32(2.0) / f32(1 + s) for s in spans]
     keeps = [f32(1.0) - w for w in weights]
@@ -71,7 +82,7 @@ def _scan_float32(keys, prices, spans, out, prev, carry):
         k = keys[i]
         if state is None or k != cur_key:
             cur_key = k
-            state = [zero] * m
+            state = _start(inits, i, m, zero)
         p = f32(prices[i])
         for j in range(m):
             e = state[j]
@@ -82,7 +93,7 @@ def _scan_float32(keys, prices, spans, out, prev, carry):
     return (cur_key, state) if state is not None else carry
 
 
-def _make_scanner(spans: Sequence[int], precision: str, key: str, price: str):
+def _make_scanner(spans: Sequence[int], precision: str, key: str, price: str, init_cols=None):
     spans = list(spans)
     dtype = np.float64 if precision == "double" else np.float32
     step = _scan_double if precision == "double" else _scan_float32
@@ -95,7 +106,10 @@ def _make_scanner(spans: Sequence[int], precision: str, key: str, price: str):
             prices = pdf[price].to_numpy(dtype=np.float64)
             out = [np.empty(n, dtype=dtype) for _ in spans]
             prev = [np.empty(n, dtype=dtype) for _ in spans]
-            carry = step(keys, prices, spans, out, prev, carry)
+            inits = None
+            if init_cols:
+                inits = [pdf[c].to_numpy(dtype=np.float64, na_value=np.nan) for c in init_cols]
+            carry = step(keys, prices, spans, out, prev, carry, inits)
             for j, s in enumerate(spans):
                 pdf[f"ema_{s}"] = out[j]
                 pdf[f"prev_{s}"] = prev[j]
@@ -111,9 +125,14 @@ def ema_scan(
     key: str = "symbol",
     order: str = "window_start",
     price: str = "price",
+    init_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``ema_<span>`` and ``prev_<span>`` (the value before this bar) for each span.
 
+    ``init_cols`` (one per span) name columns holding a symbol's stored
+    averages, read from its first row; NULL there means a new symbol that
+    starts from zero. This lets a run continue from a saved state.
+
     ``precision`` is ``"double"`` or ``"float"``; with ``"float"`` the close is
     rounded to a 32-bit float and every operation is rounded to 32 bits, as
     the original job computed, and the new columns are FLOAT.
@@ -128,7 +147,10 @@ def ema_scan(
     for s in spans:
         fields += [T.StructField(f"ema_{s}", out_type), T.StructField(f"prev_{s}", out_type)]
     ordered = bars.repartition(key).sortWithinPartitions(key, order)
-    return ordered.mapInPandas(_make_scanner(spans, precision, key, price), T.StructType(fields))
+    if init_cols is not None and len(init_cols) != len(spans):
+        raise ValueError("give one starting column per span")
+    scanner = _make_scanner(spans, precision, key, price, list(init_cols) if init_cols else None)
+    return ordered.mapInPandas(scanner, T.StructType(fields))
 
 
 def with_crossover_emas(
@@ -136,10 +158,11 @@ def with_crossover_emas(
     fast: int = settings.FAST_SPAN,
     slow: int = settings.SLOW_SPAN,
     precision: str = "double",
+    init_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``ema_fast``, ``ema_slow`` and the previous bar's pair ``prev_fast``, ``prev_slow``."""
     settings.check_spans(fast, slow)
-    scanned = ema_scan(bars, [fast, slow], precision)
+    scanned = ema_scan(bars, [fast, slow], precision, init_cols=init_cols)
     return (
         scanned.withColumnRenamed(f"ema_{fast}", "ema_fast")
         .withColumnRenamed(f"ema_{slow}", "ema_slow")

@@ -265,3 +265,27 @@ def alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history signal as its alert line."""
     lat = _with_latency(history_signals(spark, data_dir))
     return S.with_alert(lat).select("symbol", "window_start", "alert")
+
+
+# --- lateness ------------------------------------------------------------------
+
+WATERMARK_DELAYS = (1, 5, 30, 60, 300, 900)
+
+
+def _windowed_valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = _history(spark, data_dir).select("seq", "symbol", "event_time", "ingest_time")
+    return B.with_window(B.distinct_ticks(B.valid_ticks(history)))
+
+
+def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ticks a 5-second watermark would drop when replayed in arrival order."""
+    from tickwise.operators.lateness import late_ticks
+
+    return late_ticks(_windowed_valid_ticks(spark, data_dir))
+
+
+def watermark_delay_sweep(spark: SparkSession, data_dir: str, delays=WATERMARK_DELAYS) -> DataFrame:
+    """Late-tick counts in arrival order for several watermark delays."""
+    from tickwise.operators.lateness import late_counts
+
+    return late_counts(_windowed_valid_ticks(spark, data_dir), delays)

@@ -198,3 +198,54 @@ SELECT b.symbol, CAST(timezone('UTC', b.window_start) AS DATE) AS day, count(*)
        arg_min(b.price, b.window_start) AS first_close, arg_max(b.price, b.window_start) AS last_close
 FROM bars b JOIN counts c USING (symbol, window_start) GROUP BY ALL"""
 )
+
+_LATE = (
+    _with(_TICKS)
+    + """,
+scanned AS (
+  SELECT seq, symbol, event_time, ingest_time,
+         to_timestamp(((epoch_us(event_time) - 60000000) // 300000000) * 300 + 360) AS window_end,
+         max(event_time) OVER (ORDER BY ingest_time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS prior_max
+  FROM ticks
+)"""
+)
+
+LATE_TICK_REPORT_SQL = (
+    _LATE
+    + """
+SELECT seq, symbol, event_time, ingest_time, window_end, prior_max - INTERVAL 5 SECOND AS watermark
+FROM scanned WHERE window_end <= prior_max - INTERVAL 5 SECOND"""
+)
+
+WATERMARK_DELAY_SWEEP_SQL = (
+    _LATE
+    + """
+SELECT CAST(d AS INTEGER) AS delay_s, count(*) AS valid_ticks,
+       count(*) FILTER (WHERE window_end <= prior_max - to_seconds(d)) AS late_ticks,
+       (count(*) FILTER (WHERE window_end <= prior_max - to_seconds(d)))::DOUBLE / count(*) AS late_share
+FROM scanned, (VALUES (1), (5), (30), (60), (300), (900)) AS delays(d)
+GROUP BY d"""
+)
+
+BARS_MERGE_LATE_SQL = WINDOW_CLOSE_SQL
+
+EMA_STATE_UPSERT_SQL = (
+    EVENT_CLASSIFIED
+    + """
+SELECT symbol, max(window_start) AS last_window_start, count(*) AS bars,
+       arg_max(ema_fast, window_start) AS ema_fast, arg_max(ema_slow, window_start) AS ema_slow
+FROM classified GROUP BY symbol"""
+)
+
+SIGNALS_INCREMENTAL_SQL = BACKTEST_SIGNALS_SQL
+
+HISTORY_EXCHANGE_BACKFILL_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (seq) seq, symbol, exchange AS old_exchange,
+    CASE WHEN strpos(symbol, '.') = 0 THEN NULL
+         WHEN split_part(symbol, '.', 2) = '' THEN 'UNKNOWN'
+         ELSE split_part(symbol, '.', 2) END AS exchange
+  FROM tick_history
+)
+SELECT seq, symbol, old_exchange, exchange FROM d WHERE old_exchange IS DISTINCT FROM exchange"""

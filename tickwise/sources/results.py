@@ -55,17 +55,26 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{path}/{VERSION_COLUMN}={version}")
 
 
-def merge_by_key(update: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
+    if version == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{VERSION_COLUMN}={version}")
+
+
+def merge_by_key(update: DataFrame, path: str, keys: Sequence[str], version: int | None = None) -> int:
     """Upsert ``update`` into the versioned table at ``path`` by ``keys``; return the new version.
 
     Stored rows whose key is in ``update`` are replaced and the others kept.
-    ``update`` must hold each key at most once.
+    ``update`` must hold each key at most once. ``version`` is the current
+    version when the caller knows it (0 for a new table); otherwise it is
+    looked up.
     """
     spark = update.sparkSession
     schema = update.schema
-    version = latest_version(spark, path, schema)
-    current = read_latest(spark, path, schema)
+    if version is None:
+        version = latest_version(spark, path, schema)
+    current = read_version(spark, path, schema, version)
     kept = current.join(update.select(*keys), list(keys), "left_anti")
     target = f"{path}/{VERSION_COLUMN}={version + 1}"
     kept.unionByName(update).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    return version + 1
