@@ -1,7 +1,7 @@
 """Shipping Python code to executors.
 
 Functions that run inside tasks (``mapInPandas`` scans, streaming state
-processors) are pickled by value together with their module, so executors
+processors) are pickled by value together with the package, so executors
 need only pandas, numpy and pyarrow, not an installed copy of this package.
 """
 
@@ -13,4 +13,7 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    """Pickle ``module_name`` and the rest of its top-level package by value."""
+    root = module_name.split(".", 1)[0]
+    __import__(root)
+    cloudpickle.register_pickle_by_value(sys.modules[root])
