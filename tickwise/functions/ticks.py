@@ -9,6 +9,8 @@ generated code and is pushed through Catalyst like any other projection.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A time after ':' and '.' became '-': HH-mm-ss-SSS with hour 00-23.
 TIME_PATTERN = r"^([01][0-9]|2[0-3])-[0-5][0-9]-[0-5][0-9]-[0-9]{3}\z"
 DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+TIMESTAMP_FORMAT = "dd-MM-yyyy-HH-mm-ss-SSSX"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 _INF = float("inf")
 
@@ -66,19 +70,10 @@ def event_time_from_text(time_text: Column, date_text: Column) -> Column:
     """
     t = F.translate(time_text, ":.", "--")
     ok = t.rlike(TIME_PATTERN) & date_text.rlike(DATE_PATTERN)
-    seconds = (F.substring(t, 7, 2).cast("int") * 1000 + F.substring(t, 10, 3).cast("int")).cast(
-        "decimal(8,3)"
-    ) / F.lit(1000)
-    ts = F.try_make_timestamp(
-        F.substring(date_text, 7, 4).cast("int"),
-        F.substring(date_text, 4, 2).cast("int"),
-        F.substring(date_text, 1, 2).cast("int"),
-        F.substring(t, 1, 2).cast("int"),
-        F.substring(t, 4, 2).cast("int"),
-        seconds.cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(ok, ts)
+    # The trailing 'Z' pins the text to UTC, so the session time zone has no effect;
+    # the parser rejects days that do not exist, such as 31-02.
+    text = F.concat(date_text, F.lit("-"), t, F.lit("Z"))
+    return F.when(ok, F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
 
 
 def exchange_from_symbol(symbol: Column) -> Column:
@@ -91,9 +86,18 @@ def exchange_from_symbol(symbol: Column) -> Column:
     return F.when(F.instr(symbol, ".") > 0, F.when(part == F.lit(""), F.lit("UNKNOWN")).otherwise(part))
 
 
+def after_epoch(event_time: Column) -> Column:
+    """Filter condition: strictly after 1970-01-01 00:00:00 UTC (NULL fails).
+
+    A plain comparison with a literal, so Parquet scans can skip row groups
+    with it, and the event time is referenced once.
+    """
+    return event_time > F.lit(EPOCH)
+
+
 def is_valid_event_time(event_time: Column) -> Column:
-    """Known and strictly after 1970-01-01 00:00:00 UTC."""
-    return event_time.isNotNull() & (F.unix_micros(event_time) > F.lit(0))
+    """True when the event time is known and strictly after the epoch, else False (never NULL)."""
+    return F.coalesce(after_epoch(event_time), F.lit(False))
 
 
 def is_priced(price: Column) -> Column:

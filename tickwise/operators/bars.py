@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import settings
-from tickwise.functions.ticks import is_priced, is_valid_event_time
+from tickwise.functions.ticks import after_epoch, is_priced, is_valid_event_time
 from tickwise.functions.timecols import MICROS_PER_MINUTE, tumbling_window, utc_date
 
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "price", "event_time", "ingest_time", "seq"]
@@ -29,7 +29,7 @@ BAR_COLUMNS = ["symbol", "window_start", "window_end", "price", "event_time", "i
 
 def valid_ticks(ticks: DataFrame, event_time: str = "event_time") -> DataFrame:
     """Ticks whose event time is known and strictly after the epoch."""
-    return ticks.filter(is_valid_event_time(F.col(event_time)))
+    return ticks.filter(after_epoch(F.col(event_time)))
 
 
 def with_window(
@@ -56,18 +56,30 @@ def close_bars(
     minutes: int = settings.WINDOW_MINUTES,
     offset_minutes: int = settings.WINDOW_OFFSET_MINUTES,
     prefiltered: bool = False,
+    check_valid: bool = False,
 ) -> DataFrame:
     """One closing tick per key and window: the priced tick that is largest in ``order_by``.
 
-    ``ticks`` must already be valid (see ``valid_ticks``). The result has the
-    keys, ``window_start``, ``window_end``, the ``order_by`` columns and the
-    ``carry`` columns of the closing tick. The order columns must identify a
-    tick (for example end in a sequence number) so the close is deterministic.
+    ``ticks`` must already be valid (see ``valid_ticks``) unless
+    ``check_valid`` is set; then the validity and price tests run inside the
+    aggregate. That suits ticks decoded from text in the same plan: a filter
+    would be pushed below the decoding projection and evaluate the decoded
+    event time again. The result has the keys, ``window_start``,
+    ``window_end``, the ``order_by`` columns and the ``carry`` columns of the
+    closing tick. The order columns must identify a tick (for example end in
+    a sequence number) so the close is deterministic.
     """
     fields = list(dict.fromkeys([*order_by, *carry]))
-    priced = ticks if prefiltered else ticks.filter(is_priced(F.col("price")))
-    windowed = priced.withColumn("_w", tumbling_window("event_time", minutes, offset_minutes))
-    closed = windowed.groupBy(*keys, "_w").agg(F.max(F.struct(*fields)).alias("_c"))
+    tick = F.struct(*fields)
+    if check_valid:
+        usable = is_valid_event_time(F.col("event_time")) & is_priced(F.col("price"))
+        windowed = ticks.withColumn("_w", tumbling_window("event_time", minutes, offset_minutes))
+        closed = windowed.groupBy(*keys, "_w").agg(F.max(F.when(usable, tick)).alias("_c"))
+        closed = closed.filter(F.col("_c").isNotNull())
+    else:
+        priced = ticks if prefiltered else ticks.filter(is_priced(F.col("price")))
+        windowed = priced.withColumn("_w", tumbling_window("event_time", minutes, offset_minutes))
+        closed = windowed.groupBy(*keys, "_w").agg(F.max(tick).alias("_c"))
     return closed.select(
         *keys,
         F.col("_w.start").alias("window_start"),

@@ -71,7 +71,7 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def keep_valid(decoded: DataFrame) -> DataFrame:
     """Ticks whose event time is known and after the epoch; nothing else is checked."""
-    return decoded.filter(T.is_valid_event_time(F.col("event_time")))
+    return decoded.filter(T.after_epoch(F.col("event_time")))
 
 
 def reason(fields: Column, event_time: Column, price: Column) -> Column:

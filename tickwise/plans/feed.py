@@ -122,11 +122,9 @@ SIGNAL_COLUMNS = [
 
 def feed_signals(messages: DataFrame, watched: DataFrame) -> DataFrame:
     """Watched crossover signals from feed messages, arrival order being (file_name, line_no)."""
-    decoded = M.keep_valid(
-        M.decode(messages.withColumn("broker_time", F.lit(None).cast("timestamp")), keep=["file_name", "line_no"])
-    )
+    decoded = M.decode(messages.withColumn("broker_time", F.lit(None).cast("timestamp")), keep=["file_name", "line_no"])
     watched_ticks = S.keep_watched(decoded, watched)
-    bars = B.close_bars(watched_ticks, ["event_time", "file_name", "line_no"], ["price"])
+    bars = B.close_bars(watched_ticks, ["event_time", "file_name", "line_no"], ["price"], check_valid=True)
     sig = S.only_crossings(S.classify(E.with_crossover_emas(bars)))
     return sig.select(*SIGNAL_COLUMNS)
 

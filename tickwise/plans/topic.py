@@ -179,8 +179,8 @@ def topic_bars(messages: DataFrame) -> DataFrame:
     Exported copies are identical rows and cannot change a maximum, so the
     messages are decoded and closed without a de-duplication shuffle.
     """
-    valid = M.keep_valid(M.decode(messages, keep=M.RECORD_KEY))
-    return B.close_bars(valid, TOPIC_ORDER, ["price", "ingest_time"])
+    decoded = M.decode(messages, keep=M.RECORD_KEY)
+    return B.close_bars(decoded, TOPIC_ORDER, ["price", "ingest_time"], check_valid=True)
 
 
 def bars_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +201,8 @@ def watched_signals(
     Symbols are independent, so the watchlist is applied to the decoded ticks
     (a broadcast semi-join on a table of checked size) before closing.
     """
-    valid = M.keep_valid(M.decode(messages, keep=M.RECORD_KEY))
-    bars = B.close_bars(S.keep_watched(valid, watched), TOPIC_ORDER, ["price", "ingest_time"])
+    decoded = M.decode(messages, keep=M.RECORD_KEY)
+    bars = B.close_bars(S.keep_watched(decoded, watched), TOPIC_ORDER, ["price", "ingest_time"], check_valid=True)
     sig = S.only_crossings(S.classify(E.with_crossover_emas(bars, fast, slow)))
     sig = sig.withColumn("latency_ms", S.latency_ms(F.current_timestamp(), F.col("ingest_time")))
     return S.with_alert(sig).select(*SIGNAL_COLUMNS)
