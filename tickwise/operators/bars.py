@@ -94,7 +94,7 @@ def history_close(history: DataFrame, rule: str = "event_time", **window) -> Dat
     ``rule="event_time"``: the priced tick with the latest event time, ties
     to the later arrival (ingest time, then seq). ``rule="arrival"``: the
     priced tick that arrived last (ingest time, then seq), whatever its event
-    time, which is how the original streaming job picked its close.
+    time; this is what a stream that keeps the last tick it received reports.
     """
     if rule == "event_time":
         order = ["event_time", "ingest_time", "seq"]

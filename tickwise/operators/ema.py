@@ -134,8 +134,8 @@ def ema_scan(
     starts from zero. This lets a run continue from a saved state.
 
     ``precision`` is ``"double"`` or ``"float"``; with ``"float"`` the close is
-    rounded to a 32-bit float and every operation is rounded to 32 bits, as
-    the original job computed, and the new columns are FLOAT.
+    rounded to a 32-bit float and every operation is rounded to 32 bits, and
+    the new columns are FLOAT.
     """
     if precision not in ("double", "float"):
         raise ValueError("precision must be 'double' or 'float'")

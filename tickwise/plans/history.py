@@ -96,7 +96,7 @@ def ema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ema_float32(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same averages in 32-bit float arithmetic, as the original job computed them."""
+    """The same averages with every step rounded to 32-bit floats."""
     bars = history_bars(spark, data_dir)
     out = E.with_crossover_emas(bars, precision="float")
     return out.select("symbol", "window_start", F.col("price").cast("float").alias("price"), "ema_fast", "ema_slow")
@@ -212,7 +212,7 @@ def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_signals_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest under the original job's close rule, last tick to arrive."""
+    """The backtest with each window closed by the last tick to arrive."""
     return history_signals(spark, data_dir, "arrival").select(*SIGNAL_COLUMNS)
 
 
