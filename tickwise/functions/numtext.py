@@ -24,13 +24,34 @@ FLOAT_DIGITS = 9
 DOUBLE_DIGITS = 17
 
 
+def _even_neighbour(text: Column) -> Column:
+    """The same scientific text with an odd last mantissa digit lowered by one."""
+    parts = r"^(-?[0-9.]*)([0-9])(e.*)$"
+    last = F.regexp_extract(text, parts, 2).cast("int")
+    lowered = F.concat(
+        F.regexp_extract(text, parts, 1), (last - F.lit(1)).cast("string"), F.regexp_extract(text, parts, 3)
+    )
+    return F.when(last % 2 == 1, lowered).otherwise(text)
+
+
 def _shortest_scientific(x: Column, spark_type: str, max_digits: int) -> Column:
-    """Scientific text (``2.644e+01``) with the fewest digits that reads back to ``x``."""
+    """Scientific text (``2.644e+01``) with the fewest digits that reads back to ``x``.
+
+    Java's formatter rounds halves up; when ``x`` lies exactly halfway between
+    two shortest candidates (a 32-bit float such as 3968818.25), the one with
+    an even last digit is taken, as shortest-representation printing does.
+    """
     as_double = x.cast("double")
     candidates = []
     for k in range(1, max_digits + 1):
         text = F.format_string(f"%.{k - 1}e", as_double)
-        candidates.append(F.when(text.try_cast(spark_type) == x, text))
+        chosen = text
+        if spark_type == "float":
+            longer = F.format_string(f"%.{k}e", as_double)
+            halfway = F.regexp_extract(longer, r"([0-9])e", 1) == F.lit("5")
+            exact = longer.try_cast("double") == as_double
+            chosen = F.when(halfway & exact, _even_neighbour(text)).otherwise(text)
+        candidates.append(F.when(text.try_cast(spark_type) == x, chosen))
     return F.coalesce(*candidates)
 
 
