@@ -3,7 +3,7 @@
 Every report is one or two aggregations with map-side partial aggregation,
 so a hot symbol, partition or day is reduced inside each task before any
 shuffle. Quantiles and distinct counts use Spark's mergeable sketches
-(``percentile_approx``, ``approx_count_distinct``) with error bounds chosen
+(``percentile_approx``, HLL sketches) with error bounds chosen
 to meet the stated tolerance.
 """
 
@@ -61,15 +61,18 @@ def heavy_hitters(valid: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def distinct_symbols_per_day(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day of event time: exact tick count and an HLL++ estimate of distinct symbols."""
+def distinct_symbols_per_day(valid: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per UTC day of event time: exact tick count and an HLL estimate of distinct symbols.
+
+    The DataSketches HLL sketch with ``2**16`` buckets has a relative standard
+    error near 0.4%; its buffer is one compact binary per group, merged
+    across tasks, so a day with a third of all ticks costs the same.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("symbol"), lg_config_k))
     return (
         valid.withColumn("day", utc_date(F.col("event_time")))
         .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("ticks"),
-            F.approx_count_distinct("symbol", rsd).cast("bigint").alias("symbols_est"),
-        )
+        .agg(F.count(F.lit(1)).alias("ticks"), estimate.cast("bigint").alias("symbols_est"))
     )
 
 

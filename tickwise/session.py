@@ -42,8 +42,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session already chose one."""
+    """Select the RocksDB state store unless the session already chose one.
+
+    Changelog checkpointing is switched on too, unless set: each micro-batch
+    then uploads only the changed keys instead of a state snapshot.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or "HDFSBackedStateStoreProvider" in current:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) in (None, ""):
+        spark.conf.set(changelog, "true")
