@@ -36,6 +36,12 @@ JOBS = [
     (history.signals_enriched, history_sql.SIGNALS_ENRICHED_SQL, W),
     (history.signal_latency, history_sql.SIGNAL_LATENCY_SQL, W),
     (history.late_tick_report, history_sql.LATE_TICK_REPORT_SQL, ["seq"]),
+    (history.ema_float32, history_sql.EMA_FLOAT32_SQL, W),
+    (history.signals_float32, history_sql.SIGNALS_FLOAT32_SQL, W),
+    (history.crossover_span_sweep, history_sql.CROSSOVER_SPAN_SWEEP_SQL, ["fast_span", "slow_span", "symbol"]),
+    (history.bars_resampled, history_sql.BARS_RESAMPLED_SQL, ["window_minutes", "symbol", "window_start"]),
+    (topic.symbol_tick_heavy_hitters, topic_sql.SYMBOL_TICK_HEAVY_HITTERS_SQL, ["symbol"]),
+    (feed.signals_from_feed, feed_sql.SIGNALS_FROM_FEED_SQL, W),
     (history.watermark_delay_sweep, history_sql.WATERMARK_DELAY_SWEEP_SQL, ["delay_s"]),
     (maintenance.ema_state_upsert, maintenance_sql.EMA_STATE_UPSERT_SQL, ["symbol"]),
     (maintenance.signals_incremental, maintenance_sql.SIGNALS_INCREMENTAL_SQL, W),

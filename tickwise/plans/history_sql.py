@@ -249,3 +249,86 @@ WITH d AS (
   FROM tick_history
 )
 SELECT seq, symbol, old_exchange, exchange FROM d WHERE old_exchange IS DISTINCT FROM exchange"""
+
+
+def _ema_float32() -> str:
+    w = "(2::FLOAT / (1 + {n})::FLOAT)"
+    fast, slow = w.format(n=38), w.format(n=100)
+    return f"""
+numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n FROM bars
+),
+steps(symbol, n, f, s, pf, ps) AS (
+  SELECT DISTINCT symbol, 0::BIGINT, 0::FLOAT, 0::FLOAT, 0::FLOAT, 0::FLOAT FROM numbered
+  UNION ALL
+  SELECT b.symbol, b.n,
+         (b.price::FLOAT * {fast})::FLOAT + (r.f * (1::FLOAT - {fast})::FLOAT)::FLOAT,
+         (b.price::FLOAT * {slow})::FLOAT + (r.s * (1::FLOAT - {slow})::FLOAT)::FLOAT,
+         r.f, r.s
+  FROM steps r JOIN numbered b ON b.symbol = r.symbol AND b.n = r.n + 1
+),
+classified AS (
+  SELECT b.*, r.f AS ema_fast, r.s AS ema_slow,
+         CASE WHEN r.f > r.s AND r.pf <= r.ps THEN 'Long'
+              WHEN r.f < r.s AND r.pf >= r.ps THEN 'Short' ELSE 'None' END AS signal
+  FROM numbered b JOIN steps r ON r.symbol = b.symbol AND r.n = b.n
+)"""
+
+
+EMA_FLOAT32_SQL = (
+    _with(_TICKS, _bars(_EVENT_ORDER), _ema_float32())
+    + "\nSELECT symbol, window_start, price::FLOAT AS price, ema_fast, ema_slow FROM classified"
+)
+
+SIGNALS_FLOAT32_SQL = (
+    _with(_TICKS, _bars(_EVENT_ORDER), _ema_float32())
+    + """
+SELECT symbol, window_start, price::FLOAT AS price, ema_fast, ema_slow, signal FROM classified
+WHERE signal <> 'None'"""
+)
+
+CROSSOVER_SPAN_SWEEP_SQL = (
+    _with(
+        _TICKS,
+        _bars(_EVENT_ORDER),
+        """
+numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n FROM bars
+),
+pairs AS (
+  SELECT f.span AS fast_span, s.span AS slow_span
+  FROM (VALUES (5), (10), (20), (38)) f(span), (VALUES (50), (100), (200)) s(span)
+),
+steps(fast_span, slow_span, symbol, n, f, s, pf, ps) AS (
+  SELECT p.fast_span, p.slow_span, b.symbol, 0::BIGINT, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE
+  FROM pairs p, (SELECT DISTINCT symbol FROM numbered) b
+  UNION ALL
+  SELECT r.fast_span, r.slow_span, b.symbol, b.n,
+         b.price * (2::DOUBLE / (1 + r.fast_span)::DOUBLE) + r.f * (1::DOUBLE - 2::DOUBLE / (1 + r.fast_span)::DOUBLE),
+         b.price * (2::DOUBLE / (1 + r.slow_span)::DOUBLE) + r.s * (1::DOUBLE - 2::DOUBLE / (1 + r.slow_span)::DOUBLE),
+         r.f, r.s
+  FROM steps r JOIN numbered b ON b.symbol = r.symbol AND b.n = r.n + 1
+)""",
+    )
+    + """
+SELECT CAST(fast_span AS INTEGER) AS fast_span, CAST(slow_span AS INTEGER) AS slow_span, symbol,
+       count(*) FILTER (WHERE f > s AND pf <= ps) AS longs,
+       count(*) FILTER (WHERE f < s AND pf >= ps) AS shorts
+FROM steps WHERE n > 0 GROUP BY ALL"""
+)
+
+BARS_RESAMPLED_SQL = (
+    _with(_TICKS)
+    + """
+SELECT CAST(m AS INTEGER) AS window_minutes, symbol, window_start, window_start + to_minutes(CAST(m AS INTEGER)) AS window_end,
+       price, event_time
+FROM (
+  SELECT t.*, m,
+         to_timestamp(((epoch_us(event_time) - (1 % m) * 60000000) // (m * 60000000)) * m * 60 + (1 % m) * 60)
+           AS window_start
+  FROM ticks t, (VALUES (1::BIGINT), (5::BIGINT), (15::BIGINT), (60::BIGINT)) AS sizes(m)
+  WHERE price IS NOT NULL AND NOT isnan(price)
+)
+QUALIFY row_number() OVER (PARTITION BY m, symbol, window_start
+                           ORDER BY event_time DESC, ingest_time DESC, seq DESC) = 1"""
+)

@@ -126,3 +126,41 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end, pri
 QUALIFY row_number() OVER (PARTITION BY symbol, window_start
                            ORDER BY event_time DESC, ingest_time DESC, partition DESC, "offset" DESC) = 1"""
 )
+
+SYMBOL_TICK_HEAVY_HITTERS_SQL = (
+    _WITH
+    + f"""
+SELECT symbol, count(*) AS ticks_est FROM decoded WHERE {_VALID} GROUP BY symbol
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM decoded WHERE {_VALID})"""
+)
+
+WATCHED_TOPIC_SIGNALS_SQL = (
+    "WITH RECURSIVE "
+    + _RECORDS
+    + f""",
+bars AS (
+  SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end, price, event_time FROM (
+    SELECT *, to_timestamp(((epoch_us(event_time) - 60000000) // 300000000) * 300 + 60) AS window_start
+    FROM decoded WHERE {_VALID} AND price IS NOT NULL
+  )
+  QUALIFY row_number() OVER (PARTITION BY symbol, window_start
+                             ORDER BY event_time DESC, ingest_time DESC, partition DESC, "offset" DESC) = 1
+),
+numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n FROM bars
+),
+steps(symbol, n, f, s, pf, ps) AS (
+  SELECT DISTINCT symbol, 0::BIGINT, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE FROM numbered
+  UNION ALL
+  SELECT b.symbol, b.n,
+         b.price * (2::DOUBLE / 39::DOUBLE) + r.f * (1::DOUBLE - 2::DOUBLE / 39::DOUBLE),
+         b.price * (2::DOUBLE / 101::DOUBLE) + r.s * (1::DOUBLE - 2::DOUBLE / 101::DOUBLE),
+         r.f, r.s
+  FROM steps r JOIN numbered b ON b.symbol = r.symbol AND b.n = r.n + 1
+)
+SELECT b.symbol, b.window_start, b.window_end, b.price, b.event_time, r.f AS ema_fast, r.s AS ema_slow,
+       CASE WHEN r.f > r.s AND r.pf <= r.ps THEN 'Long' ELSE 'Short' END AS signal
+FROM numbered b JOIN steps r ON r.symbol = b.symbol AND r.n = b.n
+WHERE ((r.f > r.s AND r.pf <= r.ps) OR (r.f < r.s AND r.pf >= r.ps))
+  AND b.symbol IN (SELECT symbol FROM watch_entries WHERE list_name = 'core')"""
+)
