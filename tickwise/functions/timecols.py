@@ -32,6 +32,26 @@ def tumbling_window(ts: Column | str, minutes: int, offset_minutes: int) -> Colu
     return F.window(col, f"{minutes} minutes", startTime=start)
 
 
+def window_start(ts: Column | str, minutes: int, offset_minutes: int) -> Column:
+    """Start of the tumbling window holding ``ts``, by integer arithmetic on epoch microseconds.
+
+    Same windows as ``tumbling_window``. Batch jobs use this form: ``window()``
+    makes Spark add a not-NULL filter on the time column, which Catalyst then
+    pushes below a projection that computes the time and evaluates it twice.
+    """
+    if minutes <= 0:
+        raise ValueError("window size must be positive")
+    col = F.col(ts) if isinstance(ts, str) else ts
+    size = minutes * MICROS_PER_MINUTE
+    shift = (offset_minutes % minutes) * MICROS_PER_MINUTE
+    us = F.unix_micros(col)
+    return F.timestamp_micros(us - F.pmod(us - F.lit(shift), F.lit(size)))
+
+
+def window_end(start: Column, minutes: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(minutes * MICROS_PER_MINUTE))
+
+
 def millis_between(later: Column, earlier: Column) -> Column:
     """Whole milliseconds from ``earlier`` to ``later``, rounded down."""
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000)).cast("bigint")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickwise import settings
 from tickwise.functions.ticks import after_epoch, is_priced, is_valid_event_time
-from tickwise.functions.timecols import MICROS_PER_MINUTE, tumbling_window, utc_date
+from tickwise.functions.timecols import MICROS_PER_MINUTE, utc_date, window_end, window_start
 
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "price", "event_time", "ingest_time", "seq"]
 
@@ -39,12 +39,8 @@ def with_window(
     event_time: str = "event_time",
 ) -> DataFrame:
     """Add ``window_start`` and ``window_end`` of each tick's tumbling window."""
-    w = tumbling_window(event_time, minutes, offset_minutes)
-    return (
-        ticks.withColumn("_w", w)
-        .withColumn("window_start", F.col("_w.start"))
-        .withColumn("window_end", F.col("_w.end"))
-        .drop("_w")
+    return ticks.withColumn("window_start", window_start(event_time, minutes, offset_minutes)).withColumn(
+        "window_end", window_end(F.col("window_start"), minutes)
     )
 
 
@@ -71,19 +67,19 @@ def close_bars(
     """
     fields = list(dict.fromkeys([*order_by, *carry]))
     tick = F.struct(*fields)
+    start = window_start("event_time", minutes, offset_minutes)
     if check_valid:
         usable = is_valid_event_time(F.col("event_time")) & is_priced(F.col("price"))
-        windowed = ticks.withColumn("_w", tumbling_window("event_time", minutes, offset_minutes))
-        closed = windowed.groupBy(*keys, "_w").agg(F.max(F.when(usable, tick)).alias("_c"))
+        windowed = ticks.withColumn("_ws", start)
+        closed = windowed.groupBy(*keys, "_ws").agg(F.max(F.when(usable, tick)).alias("_c"))
         closed = closed.filter(F.col("_c").isNotNull())
     else:
         priced = ticks if prefiltered else ticks.filter(is_priced(F.col("price")))
-        windowed = priced.withColumn("_w", tumbling_window("event_time", minutes, offset_minutes))
-        closed = windowed.groupBy(*keys, "_w").agg(F.max(tick).alias("_c"))
+        closed = priced.withColumn("_ws", start).groupBy(*keys, "_ws").agg(F.max(tick).alias("_c"))
     return closed.select(
         *keys,
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        F.col("_ws").alias("window_start"),
+        window_end(F.col("_ws"), minutes).alias("window_end"),
         *(F.col(f"_c.{c}").alias(c) for c in fields),
     )
 
@@ -174,14 +170,16 @@ def bars_per_symbol_day(history: DataFrame) -> DataFrame:
     """
     ticks = valid_ticks(history).filter(is_priced(F.col("price")))
     ticks = distinct_ticks(ticks.select("seq", "symbol", "price", "event_time", "ingest_time"))
-    windowed = ticks.withColumn("_w", tumbling_window("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES))
-    bars = windowed.groupBy("symbol", "_w").agg(
+    windowed = ticks.withColumn(
+        "window_start", window_start("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
+    )
+    bars = windowed.groupBy("symbol", "window_start").agg(
         F.max(F.struct("event_time", "ingest_time", "seq", "price")).alias("_c"),
         F.count(F.lit(1)).alias("_n"),
     )
-    bars = bars.select(
-        "symbol", F.col("_w.start").alias("window_start"), F.col("_c.price").alias("price"), "_n"
-    ).withColumn("day", utc_date(F.col("window_start")))
+    bars = bars.select("symbol", "window_start", F.col("_c.price").alias("price"), "_n").withColumn(
+        "day", utc_date(F.col("window_start"))
+    )
     return bars.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("bars"),
         F.sum("_n").cast("bigint").alias("priced_ticks"),
