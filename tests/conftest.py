@@ -1,6 +1,8 @@
 """Shared fixtures: one local Spark session and DuckDB views over the test tables.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR. The
+session time zone is UTC unless TICKWISE_SESSION_TZ names another; results
+must not depend on it.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def spark():
         .appName("tickwise-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("TICKWISE_SESSION_TZ", "UTC"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "8g")
