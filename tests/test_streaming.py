@@ -99,3 +99,21 @@ def test_ingest_restart_adds_nothing(spark):
     first = J.stream_ingest_ticks(spark, sf_dir("sf0.001"), run=run).count()
     again = J.stream_ingest_ticks(spark, sf_dir("sf0.001"), run=run)
     assert again.count() == first == again.select("partition", "offset").distinct().count()
+
+
+def test_late_data_report_counts_the_dropped_tick(spark):
+    folder = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+    _write_batches(folder)
+    schema = "seq bigint, symbol string, price double, event_time timestamp, ingest_time timestamp"
+    ticks = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = J.late_data_report(spark, ticks, run).collect()
+    assert sum(r.rows_dropped_late for r in report) == 1
+    assert sum(r.input_rows for r in report) == sum(len(b) for b in BATCHES)
+    marks = [r.watermark for r in sorted(report, key=lambda r: r.batch_id) if r.watermark]
+    assert marks == sorted(marks)
+
+
+def test_late_data_report_over_whole_history(spark):
+    report = J.stream_late_data(spark, sf_dir("sf0.001")).collect()
+    assert report and sum(r.rows_dropped_late for r in report) == 0

@@ -9,7 +9,7 @@ to meet the stated tolerance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.ticks import is_valid_event_time
@@ -36,15 +36,9 @@ def top_symbols(valid: DataFrame, k: int = 10) -> DataFrame:
     Spark keeps a per-task top ``k`` before merging, so no sort of all
     symbols happens; the final numbering runs over the ``k`` rows only.
     """
-    top = ticks_per_symbol(valid).orderBy(F.col("ticks").desc(), F.col("symbol").asc()).limit(k)
-    w = _rank_window()
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "symbol", "ticks")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("ticks").desc(), F.col("symbol").asc())
+    order = [F.col("ticks").desc(), F.col("symbol").asc()]
+    top = ticks_per_symbol(valid).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "symbol", "ticks")
 
 
 def heavy_hitters(valid: DataFrame, share: float = 0.01) -> DataFrame:

@@ -17,6 +17,7 @@ from tickwise import settings
 from tickwise.functions.timecols import utc_date
 from tickwise.operators import bars as B
 from tickwise.operators import ema as E
+from tickwise.operators import lateness as L
 from tickwise.operators import signals as S
 from tickwise.session import new_run_dir
 from tickwise.sources import results, tables
@@ -279,13 +280,9 @@ def _windowed_valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ticks a 5-second watermark would drop when replayed in arrival order."""
-    from tickwise.operators.lateness import late_ticks
-
-    return late_ticks(_windowed_valid_ticks(spark, data_dir))
+    return L.late_ticks(_windowed_valid_ticks(spark, data_dir))
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str, delays=WATERMARK_DELAYS) -> DataFrame:
     """Late-tick counts in arrival order for several watermark delays."""
-    from tickwise.operators.lateness import late_counts
-
-    return late_counts(_windowed_valid_ticks(spark, data_dir), delays)
+    return L.late_counts(_windowed_valid_ticks(spark, data_dir), delays)

@@ -13,6 +13,7 @@ time trigger instead.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,7 @@ from tickwise.operators import signals as S
 from tickwise.plans.feed import encode, has_time, project, wide_rows
 from tickwise.session import new_run_dir, use_rocksdb_state
 from tickwise.sources import tables
+from tickwise.sources.results import read_latest
 from tickwise.streaming import sources
 from tickwise.streaming.crossover import stream_crossover as crossover_stream
 
@@ -192,8 +194,6 @@ def count_signals_into(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_counts(spark: SparkSession, path: str) -> DataFrame:
-    from tickwise.sources.results import read_latest
-
     return read_latest(spark, path, COUNT_SCHEMA)
 
 
@@ -250,8 +250,6 @@ def stream_tick_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{path}/v={batch_id + 1}")
 
     run_for_each_batch(counts, publish, f"{run}/checkpoint", mode="complete")
-    from tickwise.sources.results import read_latest
-
     return read_latest(spark, path, counts.schema)
 
 
@@ -349,3 +347,54 @@ def publish_landed_files(spark: SparkSession, landing_dir: str, topic_dir: str,
     messages = encode(has_time(project(wide_rows(lines))))
     run_to_parquet(messages, topic_dir, checkpoint)
     return read_sink(spark, topic_dir, messages.schema)
+
+
+# --- late data ---------------------------------------------------------------
+
+LATE_DATA_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("input_rows", T.LongType()),
+        T.StructField("rows_dropped_late", T.LongType()),
+    ]
+)
+
+
+def progress_rows(progress: list[dict]) -> list[tuple]:
+    """Per micro-batch: id, event-time watermark, input rows and rows the watermark dropped."""
+    rows = []
+    for p in progress:
+        mark = (p.get("eventTime") or {}).get("watermark")
+        when = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else None
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+        rows.append((int(p["batchId"]), when, int(p["numInputRows"]), int(dropped)))
+    return rows
+
+
+def late_data_report(spark: SparkSession, ticks: DataFrame, run: str) -> DataFrame:
+    """Run the bar stream over ``ticks`` and report, per micro-batch, what arrived too late.
+
+    A tick whose window the watermark has already closed is dropped silently
+    by the windowed aggregation; Spark counts these rows per micro-batch in
+    the query's progress, which this report keeps as a table.
+    """
+    valid = watermarked(ticks.filter(is_valid_event_time(F.col("event_time"))))
+    bars = stream_close(valid, ["event_time", "ingest_time", "seq"], ["price"])
+    query = (
+        bars.writeStream.format("parquet")
+        .option("path", f"{run}/bars")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    report = spark.createDataFrame(progress_rows(query.recentProgress), LATE_DATA_SCHEMA)
+    report.write.mode("errorifexists").parquet(f"{run}/late_data")
+    return spark.read.schema(LATE_DATA_SCHEMA).parquet(f"{run}/late_data")
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-tick counts per micro-batch of the tick-history bar stream."""
+    run = new_run_dir(spark, "stream_late_data")
+    return late_data_report(spark, sources.tick_history_stream(spark, data_dir), run)
