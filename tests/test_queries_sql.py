@@ -46,7 +46,6 @@ JOBS = [
     (maintenance.ema_state_upsert, maintenance_sql.EMA_STATE_UPSERT_SQL, ["symbol"]),
     (maintenance.signals_incremental, maintenance_sql.SIGNALS_INCREMENTAL_SQL, W),
     (maintenance.bars_merge_late, maintenance_sql.BARS_MERGE_LATE_SQL, W),
-    (maintenance.history_exchange_backfill, maintenance_sql.HISTORY_EXCHANGE_BACKFILL_SQL, ["seq"]),
     (replay.encode_ticks, replay_sql.ENCODE_TICKS_SQL, ["seq"]),
     (replay.publish_roundtrip, replay_sql.PUBLISH_ROUNDTRIP_SQL, ["seq"]),
     (reference.watchlist_symbols, reference_sql.WATCHLIST_SYMBOLS_SQL, ["list_name", "symbol"]),

@@ -51,6 +51,21 @@ def test_exchange_backfill_second_run_is_empty(spark):
     assert unchanged == 0
 
 
+def test_repair_exchange_rewrites_only_touched_days(spark):
+    path = new_run_dir(spark, "repair") + "/ticks"
+    history = tables.tick_history(spark, sf_dir("sf0.001"))
+    MT.partitioned_tick_table(history, path)
+    before = spark.read.parquet(path).checkpoint(eager=True)
+    corrections = MT.repair_exchange(spark, path)
+    expected = MT.exchange_corrections(history)
+    assert sorted(map(tuple, corrections.collect())) == sorted(map(tuple, expected.collect()))
+    after = spark.read.parquet(path)
+    assert after.count() == before.count()
+    assert MT.exchange_corrections(after).count() == 0
+    assert after.drop("exchange").exceptAll(before.drop("exchange")).count() == 0
+    assert MT.repair_exchange(spark, path).count() == 0
+
+
 def test_merge_by_key_replaces_and_adds(spark):
     path = new_run_dir(spark, "merge") + "/t"
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")

@@ -108,14 +108,31 @@ def apply_exchange_corrections(ticks: DataFrame, corrections: DataFrame) -> Data
     return joined.withColumn("exchange", fixed).select(*ticks.columns)
 
 
-def history_exchange_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_exchange(spark: SparkSession, table_path: str, partition_column: str = "ingest_day") -> DataFrame:
     """Derive every stored tick's exchange from its symbol and merge the corrections.
 
-    The tick table is copied into the run folder and repaired there; the
-    returned rows are the corrections applied.
+    The tick table at ``table_path`` is partitioned by ``partition_column``
+    (every copy of a seq lies in one partition). Only partitions holding a
+    correction are rewritten, by dynamic partition overwrite, after the rows
+    to write are checkpointed (the files they come from get replaced). The
+    corrections are written beside the table and returned; running again
+    finds none.
     """
-    run = new_run_dir(spark, "history_exchange_backfill")
-    table = results.write_and_read(tables.tick_history(spark, data_dir), f"{run}/ticks/v=1")
-    corrections = results.write_and_read(exchange_corrections(table), f"{run}/corrections")
-    apply_exchange_corrections(table, corrections).write.parquet(f"{run}/ticks/v=2")
+    ticks = spark.read.parquet(table_path)
+    corrections = exchange_corrections(ticks).checkpoint(eager=True)
+    fixed_seq = corrections.select("seq")
+    touched = ticks.join(fixed_seq, "seq", "left_semi").select(partition_column).distinct()
+    rows = ticks.join(touched, partition_column, "left_semi")
+    repaired = apply_exchange_corrections(rows, corrections).select(*ticks.columns).checkpoint(eager=True)
+    (
+        repaired.write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy(partition_column)
+        .parquet(table_path)
+    )
     return corrections
+
+
+def partitioned_tick_table(history: DataFrame, path: str, partition_column: str = "ingest_day") -> None:
+    """Write ticks as a table partitioned by the UTC day they were stored."""
+    history.withColumn(partition_column, utc_date(F.col("ingest_time"))).write.partitionBy(partition_column).parquet(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import settings
@@ -128,34 +128,72 @@ def retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest ----------------------------------------------------------------
 
 
+# Offsets per folder of the ingest table: reruns look up stored keys only in the
+# folders of the topic partitions and offset blocks that a load touches.
+OFFSET_BLOCK = 1 << 24
+INGEST_PARTITIONING = [INGEST_STATUS, "partition", "offset_block"]
+
+
+def _touched_folders(records: DataFrame) -> Column | None:
+    """A partition filter naming the (topic partition, offset block) folders a load touches.
+
+    The list is one row per topic partition and block, a few per partition.
+    """
+    blocks = records.select("partition", (F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("b")).distinct()
+    by_partition: dict[int, list[int]] = {}
+    for row in blocks.collect():
+        by_partition.setdefault(row.partition, []).append(row.b)
+    if not by_partition:
+        return None
+    conditions = [
+        (F.col("partition") == F.lit(p)) & F.col("offset_block").isin(sorted(bs)) for p, bs in by_partition.items()
+    ]
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
+
+
 def ingest_records(records: DataFrame, table_path: str) -> None:
     """Decode records into the tick table and the quarantine, both in one write.
 
     A record is kept as a tick when its event time is known and after the
     epoch (its price may be NULL); every other record is quarantined with its
-    original value and first reason. The table is partitioned by ``status`` (``tick`` or ``quarantine``), so
-    each record is decoded once and lands in exactly one of the two. Records
-    whose ``(partition, offset)`` is already stored are skipped, so running
-    again on the same input changes nothing.
+    original value and first reason. The table is partitioned by ``status``
+    (``tick`` or ``quarantine``), topic partition and offset block, so each
+    record is decoded once and lands in exactly one of the two. Records whose
+    ``(partition, offset)`` is already stored are skipped, so running again
+    on the same input changes nothing; the lookup reads only the folders of
+    the blocks this load touches, not the whole table.
     """
+    spark = records.sparkSession
     valid = T.is_valid_event_time(F.col("event_time"))
-    decoded = M.decode_with_reason(records).withColumn(
-        INGEST_STATUS, F.when(valid, F.lit("tick")).otherwise(F.lit("quarantine"))
+    decoded = (
+        M.decode_with_reason(records)
+        .withColumn(INGEST_STATUS, F.when(valid, F.lit("tick")).otherwise(F.lit("quarantine")))
+        .withColumn("offset_block", (F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint"))
     )
     try:
-        stored = records.sparkSession.read.parquet(table_path).select(*M.RECORD_KEY)
-        decoded = decoded.join(stored, M.RECORD_KEY, "left_anti")
+        stored = spark.read.parquet(table_path)
     except AnalysisException:
-        pass
-    decoded.write.mode("append").partitionBy(INGEST_STATUS).parquet(table_path)
+        stored = None
+    if stored is not None:
+        touched = _touched_folders(records)
+        if touched is None:
+            return
+        near = stored.filter(touched).select(*M.RECORD_KEY)
+        decoded = decoded.join(near, M.RECORD_KEY, "left_anti")
+    decoded.write.mode("append").partitionBy(*INGEST_PARTITIONING).parquet(table_path)
 
 
 def read_tick_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/{INGEST_STATUS}=tick").select(*M.TICK_COLUMNS)
+    stored = spark.read.parquet(table_path)
+    return stored.filter(F.col(INGEST_STATUS) == F.lit("tick")).select(*M.TICK_COLUMNS)
 
 
 def read_quarantine_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/{INGEST_STATUS}=quarantine").select(*M.RECORD_KEY, "value", "reason")
+    stored = spark.read.parquet(table_path)
+    return stored.filter(F.col(INGEST_STATUS) == F.lit("quarantine")).select(*M.RECORD_KEY, "value", "reason")
 
 
 def messages_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
