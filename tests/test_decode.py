@@ -96,3 +96,11 @@ def test_copies_collapse_but_retries_stay(spark):
     counted = {(r.partition, r.offset): r.copies for r in M.count_copies(df).collect()}
     assert counted == {(0, 5): 2, (1, 9): 1}
     assert M.distinct_records(df).count() == 2
+
+
+def test_strict_decoding_fails_on_bad_records(spark):
+    ok = M.decode(_messages(spark, ["A.FR,E,1.5,09:01:00.000,08-11-2021", "A.FR,E,,09:01:00.000,08-11-2021"]), strict=True)
+    assert ok.count() == 2
+    for bad in ("A.FR,E,1.5", "A.FR,E,abc,09:01:00.000,08-11-2021"):
+        with pytest.raises(Exception, match="undecodable tick message"):
+            M.decode(_messages(spark, [bad]), strict=True).collect()

@@ -49,21 +49,29 @@ def _f(i: int) -> Column:
     return T.field(F.col("_f"), i - 1)
 
 
-def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode(messages: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Typed ticks from message text. Bad fields become NULL; decoding never fails.
 
     Output: the ``keep`` columns (default ``partition``, ``offset``), then
     ``symbol``, ``exchange``, ``security_type``, ``price``, ``event_time`` and
-    ``ingest_time`` (the broker's append time).
+    ``ingest_time`` (the broker's append time). With ``strict=True`` a record
+    with fewer than five fields or an unreadable, non-empty price fails the
+    job instead, naming the value.
     """
     keep = list(RECORD_KEY if keep is None else keep)
     fields = with_fields(messages)
+    price = T.price_from_text(_f(3))
+    if strict:
+        short = F.coalesce(F.size(F.col("_f")), F.lit(0)) < F.lit(MESSAGE_FIELDS)
+        unreadable = (_f(3) != F.lit("")) & price.isNull()
+        bad = F.concat(F.lit("undecodable tick message: "), F.coalesce(F.col("value"), F.lit("NULL")))
+        price = F.when(short | unreadable, F.raise_error(bad).cast("double")).otherwise(price)
     return fields.select(
         *keep,
         _f(1).alias("symbol"),
         T.exchange_from_symbol(_f(1)).alias("exchange"),
         _f(2).alias("security_type"),
-        T.price_from_text(_f(3)).alias("price"),
+        price.alias("price"),
         T.event_time_from_text(_f(4), _f(5)).alias("event_time"),
         F.col("broker_time").alias("ingest_time"),
     )
