@@ -41,31 +41,32 @@ class CrossoverProcessor(StatefulProcessor):
         self.state = handle.getValueState("ema", EMA_STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+        chunks = list(rows)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values("window_start", kind="stable").reset_index(drop=True)
+        order = np.argsort(pdf["window_start"].to_numpy(), kind="stable")
+        pdf = pdf.iloc[order].reset_index(drop=True)
         symbol = key[0]
-        carry = None
-        if self.state.exists():
-            f, s = self.state.get()
-            carry = (symbol, [float(f), float(s)])
+        stored = self.state.get()
+        carry = (symbol, [float(stored[0]), float(stored[1])]) if stored is not None else None
         n = len(pdf)
         out = [np.empty(n), np.empty(n)]
         prev = [np.empty(n), np.empty(n)]
-        keys = np.array([symbol] * n, dtype=object)
+        keys = np.full(n, symbol, dtype=object)
         carry = _scan_double(keys, pdf["price"].to_numpy(dtype=np.float64), [self.fast, self.slow], out, prev, carry)
         self.state.update((carry[1][0], carry[1][1]))
         f, s, pf, ps = out[0], out[1], prev[0], prev[1]
-        signal = np.where(
-            (f > s) & (pf <= ps), settings.LONG, np.where((f < s) & (pf >= ps), settings.SHORT, settings.NONE)
-        )
-        pdf["ema_fast"] = f
-        pdf["ema_slow"] = s
-        pdf["signal"] = signal
-        hits = pdf[pdf["signal"] != settings.NONE]
-        if not hits.empty:
-            yield hits[self.columns]
+        long_ = (f > s) & (pf <= ps)
+        short = (f < s) & (pf >= ps)
+        hit = long_ | short
+        if not hit.any():
+            return
+        out_df = pdf.loc[hit].copy()
+        out_df["ema_fast"] = f[hit]
+        out_df["ema_slow"] = s[hit]
+        out_df["signal"] = np.where(long_[hit], settings.LONG, settings.SHORT)
+        yield out_df[self.columns]
 
     def close(self) -> None:
         pass
