@@ -68,6 +68,7 @@ def test_exchange_from_symbol(spark):
 
 
 def test_quarantine_reasons_first_match(spark):
+    # Made-up damaged messages, one per reason, then two usable ones.
     values = [
         "A.FR,E,1.0,09:01",  # four fields
         "A.FR,E,1.0, \t,08-11-2021",
@@ -99,6 +100,7 @@ def test_copies_collapse_but_retries_stay(spark):
 
 
 def test_strict_decoding_fails_on_bad_records(spark):
+    # Made-up messages: two decodable, then a short one and one with a word as price.
     ok = M.decode(_messages(spark, ["A.FR,E,1.5,09:01:00.000,08-11-2021", "A.FR,E,,09:01:00.000,08-11-2021"]), strict=True)
     assert ok.count() == 2
     for bad in ("A.FR,E,1.5", "A.FR,E,abc,09:01:00.000,08-11-2021"):

@@ -15,6 +15,7 @@ BASE = dt.datetime(2026, 3, 2, 8, 0, tzinfo=UTC)
 def _ticks(spark, n=3000, seed=11):
     rng = random.Random(seed)
     rows = []
+    # Made-up ticks: arrival times, delays and symbols are random.
     for seq in range(n):
         ingest = BASE + dt.timedelta(milliseconds=rng.randrange(0, 4 * 3600 * 1000))
         # Most ticks arrive shortly after their event time; some are minutes or hours late,

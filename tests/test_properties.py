@@ -24,6 +24,7 @@ def test_bars_ignore_input_partitioning(spark):
 
 
 def test_decoding_inverts_encoding(spark):
+    """Encode the stored history as messages, decode them, and get the typed fields back."""
     history_df = tables.tick_history(spark, sf_dir("sf0.01"))
     encoded = replay.encode_history(history_df)
     messages = encoded.select(
