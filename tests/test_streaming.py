@@ -117,3 +117,16 @@ def test_late_data_report_counts_the_dropped_tick(spark):
 def test_late_data_report_over_whole_history(spark):
     report = J.stream_late_data(spark, sf_dir("sf0.001")).collect()
     assert report and sum(r.rows_dropped_late for r in report) == 0
+
+
+def test_table_stream_reads_a_folder_table(spark):
+    from tickwise.session import new_run_dir
+    from tickwise.streaming import sources
+
+    folder = new_run_dir(spark, "folder-table")
+    history = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "tick_history.parquet"))
+    history.repartition(3).write.parquet(os.path.join(folder, "tick_history.parquet"))
+    stream = sources.tick_history_stream(spark, folder)
+    run = new_run_dir(spark, "folder-table-run")
+    J.run_to_parquet(stream, f"{run}/out", f"{run}/ck")
+    assert spark.read.parquet(f"{run}/out").count() == history.count()

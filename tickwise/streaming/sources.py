@@ -1,24 +1,36 @@
 """Streaming readers of the stored tables and of landed quote files.
 
-A table stored as ``<folder>/<name>.parquet`` is read as a file stream over
-its folder, restricted to that file by name. New files that land in the
-folder under the same name pattern are picked up by later micro-batches.
+A table ``<folder>/<name>.parquet`` is usually a folder of Parquet files; the
+stream reads it and picks up files added to it by later micro-batches. When
+the table is a single local file, the stream reads its parent folder
+restricted to that file name.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.sources import tables
 
 
+def _is_local_file(path: str) -> bool:
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return os.path.isfile(path[len("file:") :] if path.startswith("file:") else path)
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, columns: list[str], max_files: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(tables.table_path(data_dir, name)).select(*columns).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = tables.table_path(data_dir, name)
+    schema = spark.read.parquet(path).select(*columns).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/"))
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/")).select(*columns)
+    return reader.parquet(path).select(*columns)
 
 
 def tick_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
