@@ -33,6 +33,7 @@ JOBS = [
     (history.backtest_signals, history_sql.BACKTEST_SIGNALS_SQL, W),
     (history.backtest_signals_arrival, history_sql.BACKTEST_SIGNALS_ARRIVAL_SQL, W),
     (history.signal_counts_daily, history_sql.SIGNAL_COUNTS_DAILY_SQL, ["symbol", "day"]),
+    (history.backtest_trades, history_sql.BACKTEST_TRADES_SQL, ["symbol", "entry_window_start"]),
     (history.signals_enriched, history_sql.SIGNALS_ENRICHED_SQL, W),
     (history.signal_latency, history_sql.SIGNAL_LATENCY_SQL, W),
     (history.late_tick_report, history_sql.LATE_TICK_REPORT_SQL, ["seq"]),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import settings
@@ -79,3 +79,31 @@ def with_alert(signals: DataFrame, latency: str = "latency_ms", out: str = "aler
         F.lit(" MILLISECONDS."),
     )
     return with_text.withColumn(out, line).drop("_price_text")
+
+
+def trades(signals: DataFrame) -> DataFrame:
+    """Trades of the crossover strategy: each signal opens a position at its close
+    price, long for ``Long`` and short for ``Short``, which the symbol's next
+    signal closes at that signal's close price.
+
+    ``return_pct`` is the gain of the position in percent of the entry price
+    (sign flipped for short positions), NULL while the position is open or when
+    the entry price is zero. Signals of one symbol alternate, so every trade is
+    closed by the opposite signal. Signals are few per symbol; the window over
+    each symbol's signals is small.
+    """
+    w = Window.partitionBy("symbol").orderBy("window_start")
+    side = F.when(F.col("signal") == F.lit(settings.LONG), F.lit(1.0)).otherwise(F.lit(-1.0))
+    paired = signals.select(
+        "symbol",
+        F.col("signal").alias("side"),
+        F.col("window_start").alias("entry_window_start"),
+        F.col("price").alias("entry_price"),
+        F.lead("window_start").over(w).alias("exit_window_start"),
+        F.lead("price").over(w).alias("exit_price"),
+        side.alias("_dir"),
+    )
+    gain = (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * F.lit(100.0) * F.col("_dir")
+    return paired.withColumn(
+        "return_pct", F.when(F.col("entry_price") != F.lit(0.0), gain)
+    ).drop("_dir")

@@ -217,6 +217,12 @@ def backtest_signals_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_signals(spark, data_dir, "arrival").select(*SIGNAL_COLUMNS)
 
 
+def backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades of the EMA 38/100 crossover over the stored history: entry and exit
+    bars and prices, and the return of each position."""
+    return S.trades(history_signals(spark, data_dir).select("symbol", "window_start", "price", "signal"))
+
+
 def signal_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long and Short counts per symbol and UTC day of the signal's window."""
     sig = history_signals(spark, data_dir).withColumn("day", utc_date(F.col("window_start")))

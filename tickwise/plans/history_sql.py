@@ -332,3 +332,14 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY m, symbol, window_start
                            ORDER BY event_time DESC, ingest_time DESC, seq DESC) = 1"""
 )
+
+BACKTEST_TRADES_SQL = (
+    EVENT_CLASSIFIED
+    + """
+SELECT symbol, signal AS side, window_start AS entry_window_start, price AS entry_price,
+       lead(window_start) OVER w AS exit_window_start, lead(price) OVER w AS exit_price,
+       CASE WHEN price <> 0 THEN (lead(price) OVER w - price) / price * 100.0
+                                 * CASE WHEN signal = 'Long' THEN 1.0 ELSE -1.0 END END AS return_pct
+FROM classified WHERE signal <> 'None'
+WINDOW w AS (PARTITION BY symbol ORDER BY window_start)"""
+)
