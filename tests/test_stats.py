@@ -23,7 +23,12 @@ def _valid_ticks(spark, n=6000, seed=4):
         event = DAY0 + dt.timedelta(days=rng.randrange(3), seconds=rng.randrange(30000))
         delay = rng.choice([-50, 0, 120, 500, 900, 6000, 15 * 60 * 1000])
         rows.append((i % 7, i, sym, event, event + dt.timedelta(milliseconds=delay)))
-    return spark.createDataFrame(rows, "partition int, offset bigint, symbol string, event_time timestamp, ingest_time timestamp"), rows
+    # Invalid ticks (no event time, or the epoch itself) must not count anywhere.
+    invalid = [(0, n + j, "HOT.FR", None if j % 2 else dt.datetime(1970, 1, 1, tzinfo=UTC), DAY0) for j in range(400)]
+    df = spark.createDataFrame(
+        rows + invalid, "partition int, offset bigint, symbol string, event_time timestamp, ingest_time timestamp"
+    )
+    return df, rows
 
 
 def test_top_symbols_and_heavy_hitters_are_exact(spark):

@@ -5,11 +5,15 @@ so a hot symbol, partition or day is reduced inside each task before any
 shuffle. Quantiles and distinct counts use Spark's mergeable sketches
 (``percentile_approx``, HLL sketches) with error bounds chosen
 to meet the stated tolerance.
+
+The tick reports take decoded ticks and count only the valid ones inside
+their aggregates. A validity filter would be pushed below the decoding
+projection and parse every event time twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.ticks import is_valid_event_time
@@ -26,58 +30,66 @@ def exchange_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ticks_per_symbol(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("symbol").agg(F.count(F.lit(1)).alias("ticks"))
+def _valid() -> Column:
+    return is_valid_event_time(F.col("event_time"))
+
+
+def ticks_per_symbol(ticks: DataFrame) -> DataFrame:
+    """Valid ticks per symbol text, for symbols with at least one."""
+    counts = ticks.groupBy("symbol").agg(F.count_if(_valid()).alias("ticks"))
+    return counts.filter(F.col("ticks") > F.lit(0))
 
 
-def top_symbols(valid: DataFrame, k: int = 10) -> DataFrame:
+def top_symbols(ticks: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` symbols with most valid ticks, ties by symbol; ranked 1..k.
 
     Spark keeps a per-task top ``k`` before merging, so no sort of all
     symbols happens; the final numbering runs over the ``k`` rows only.
     """
     order = [F.col("ticks").desc(), F.col("symbol").asc()]
-    top = ticks_per_symbol(valid).orderBy(*order).limit(k)
+    top = ticks_per_symbol(ticks).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "symbol", "ticks")
 
 
-def heavy_hitters(valid: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitters(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``share`` of all valid ticks, with their counts.
 
     Counts per symbol are exact (a partial count per task, then one shuffle of
     one row per symbol and task). The total is a scalar subquery over the same
     input, so nothing is collected to the driver.
     """
-    counts = ticks_per_symbol(valid)
-    total = valid.select(F.count(F.lit(1))).scalar()
+    counts = ticks_per_symbol(ticks)
+    total = ticks.select(F.count_if(_valid())).scalar()
     return counts.filter(F.col("ticks") >= total * F.lit(share)).select(
         "symbol", F.col("ticks").alias("ticks_est")
     )
 
 
-def distinct_symbols_per_day(valid: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def distinct_symbols_per_day(ticks: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Per UTC day of event time: exact tick count and an HLL estimate of distinct symbols.
 
     The DataSketches HLL sketch with ``2**16`` buckets has a relative standard
     error near 0.4%; its buffer is one compact binary per group, merged
     across tasks, so a day with a third of all ticks costs the same.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("symbol"), lg_config_k))
-    return (
-        valid.withColumn("day", utc_date(F.col("event_time")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(_valid(), F.col("symbol")), lg_config_k))
+    per_day = (
+        ticks.withColumn("day", F.when(_valid(), utc_date(F.col("event_time"))))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("ticks"), estimate.cast("bigint").alias("symbols_est"))
+        .agg(F.count_if(_valid()).alias("ticks"), estimate.cast("bigint").alias("symbols_est"))
     )
+    return per_day.filter(F.col("day").isNotNull())
 
 
-def delay_quantiles(valid: DataFrame, accuracy: int = 20_000) -> DataFrame:
+def delay_quantiles(ticks: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Per UTC day of event time: arrival delay (ingest minus event time) quantiles in ms."""
-    delay = millis_between(F.col("ingest_time"), F.col("event_time"))
+    delay = F.when(_valid(), millis_between(F.col("ingest_time"), F.col("event_time")))
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99, 0.999], accuracy)
     per_day = (
-        valid.withColumn("day", utc_date(F.col("event_time")))
+        ticks.withColumn("day", F.when(_valid(), utc_date(F.col("event_time"))))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("ticks"), q.alias("q"))
+        .agg(F.count_if(_valid()).alias("ticks"), q.alias("q"))
+        .filter(F.col("day").isNotNull())
     )
     return per_day.select(
         "day",

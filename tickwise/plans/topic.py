@@ -97,22 +97,22 @@ def exchange_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_tick_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten symbols with most valid ticks."""
-    return stats.top_symbols(_valid(spark, data_dir), 10)
+    return stats.top_symbols(_decoded(spark, data_dir), 10)
 
 
 def symbol_tick_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols carrying at least 1% of the valid ticks."""
-    return stats.heavy_hitters(_valid(spark, data_dir), 0.01)
+    return stats.heavy_hitters(_decoded(spark, data_dir), 0.01)
 
 
 def distinct_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: valid ticks and an estimate of distinct symbols."""
-    return stats.distinct_symbols_per_day(_valid(spark, data_dir))
+    return stats.distinct_symbols_per_day(_decoded(spark, data_dir))
 
 
 def tick_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: quantiles of broker time minus event time, to choose a watermark delay."""
-    return stats.delay_quantiles(_valid(spark, data_dir))
+    return stats.delay_quantiles(_decoded(spark, data_dir))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
