@@ -136,8 +136,12 @@ def resampled_bars(history: DataFrame, sizes: Sequence[int] = (1, 5, 15, 60), of
 
 
 def distinct_ticks(history: DataFrame) -> DataFrame:
-    """One row per seq: reloaded copies of a stored tick collapse to one."""
-    return history.dropDuplicates(["seq"])
+    """One row per seq: reloaded copies of a stored tick collapse to one.
+
+    Copies of a tick are identical rows, so whole-row ``distinct`` removes
+    them as a hash aggregate with a partial distinct before the shuffle.
+    """
+    return history.distinct()
 
 
 def tumbling_assignments(history: DataFrame, **window) -> DataFrame:

@@ -25,18 +25,20 @@ MESSAGE_FIELDS = 5
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``: exported copies collapse to one."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per ``(partition, offset)``: exported copies collapse to one.
+
+    Copies of a record are identical rows, so whole-row ``distinct`` removes
+    them; unlike keeping the first value per key it runs as a hash aggregate
+    (string buffers would force a sort-based one), with a partial distinct in
+    every task before the shuffle.
+    """
+    return messages.distinct()
 
 
 def count_copies(messages: DataFrame) -> DataFrame:
     """One row per record with ``copies``, the number of exported rows of it."""
-    return messages.groupBy(*RECORD_KEY).agg(
-        F.any_value("broker_time").alias("broker_time"),
-        F.any_value("msg_key").alias("msg_key"),
-        F.any_value("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    columns = ["partition", "offset", "broker_time", "msg_key", "value"]
+    return messages.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_fields(messages: DataFrame) -> DataFrame:

@@ -81,8 +81,12 @@ def distinct_symbols_per_day(ticks: DataFrame, lg_config_k: int = 16) -> DataFra
     return per_day.filter(F.col("day").isNotNull())
 
 
-def delay_quantiles(ticks: DataFrame, accuracy: int = 20_000) -> DataFrame:
-    """Per UTC day of event time: arrival delay (ingest minus event time) quantiles in ms."""
+def delay_quantiles(ticks: DataFrame, accuracy: int = 5_000) -> DataFrame:
+    """Per UTC day of event time: arrival delay (ingest minus event time) quantiles in ms.
+
+    ``percentile_approx`` keeps the rank error within ``1 / accuracy`` of the
+    day's count; 5,000 stays well inside a tolerance of 0.001.
+    """
     delay = F.when(_valid(), millis_between(F.col("ingest_time"), F.col("event_time")))
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99, 0.999], accuracy)
     per_day = (

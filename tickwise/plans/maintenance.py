@@ -93,7 +93,7 @@ def bars_merge_late(spark: SparkSession, data_dir: str, split: dt.datetime = LOA
 
 def exchange_corrections(ticks: DataFrame) -> DataFrame:
     """One row per seq whose stored exchange differs from the one its symbol gives."""
-    distinct = ticks.select("seq", "symbol", "exchange").dropDuplicates(["seq"])
+    distinct = ticks.select("seq", "symbol", "exchange").distinct()
     derived = distinct.withColumn("derived", exchange_from_symbol(F.col("symbol")))
     return derived.filter(~F.col("exchange").eqNullSafe(F.col("derived"))).select(
         "seq", "symbol", F.col("exchange").alias("old_exchange"), F.col("derived").alias("exchange")
