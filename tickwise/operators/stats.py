@@ -78,7 +78,10 @@ def distinct_symbols_per_day(ticks: DataFrame, lg_config_k: int = 16) -> DataFra
         .groupBy("day")
         .agg(F.count_if(_valid()).alias("ticks"), estimate.cast("bigint").alias("symbols_est"))
     )
-    return per_day.filter(F.col("day").isNotNull())
+    # Keep days with valid ticks. Filtering on the aggregate's own output keeps
+    # Catalyst from pushing the test below the decoding (a filter on the
+    # grouping key would be pushed down to the scan and decode every row twice).
+    return per_day.filter(F.col("ticks") > F.lit(0))
 
 
 def delay_quantiles(ticks: DataFrame, accuracy: int = 5_000) -> DataFrame:
@@ -93,7 +96,7 @@ def delay_quantiles(ticks: DataFrame, accuracy: int = 5_000) -> DataFrame:
         ticks.withColumn("day", F.when(_valid(), utc_date(F.col("event_time"))))
         .groupBy("day")
         .agg(F.count_if(_valid()).alias("ticks"), q.alias("q"))
-        .filter(F.col("day").isNotNull())
+        .filter(F.col("ticks") > F.lit(0))
     )
     return per_day.select(
         "day",
