@@ -168,9 +168,12 @@ def ingest_records(records: DataFrame, table_path: str) -> None:
     """
     spark = records.sparkSession
     valid = T.is_valid_event_time(F.col("event_time"))
+    status = F.when(valid, F.lit("tick")).otherwise(F.lit("quarantine"))
     decoded = (
         M.decode_with_reason(records)
-        .withColumn(INGEST_STATUS, F.when(valid, F.lit("tick")).otherwise(F.lit("quarantine")))
+        .withColumn(INGEST_STATUS, status)
+        # Only quarantined records keep their original text; kept ticks do not need it.
+        .withColumn("value", F.when(status == F.lit("quarantine"), F.col("value")))
         .withColumn("offset_block", (F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint"))
     )
     try:

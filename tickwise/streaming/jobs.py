@@ -220,7 +220,10 @@ def ingest_stream(messages: DataFrame) -> DataFrame:
     """Decoded distinct records with ``status`` (tick or quarantine) and ``reason``."""
     decoded = M.decode_with_reason(distinct_record_stream(messages))
     status = F.when(is_valid_event_time(F.col("event_time")), F.lit("tick")).otherwise(F.lit("quarantine"))
-    return decoded.withColumn("status", status)
+    # Only quarantined records keep their original text; kept ticks do not need it.
+    return decoded.withColumn("status", status).withColumn(
+        "value", F.when(status == F.lit("quarantine"), F.col("value"))
+    )
 
 
 def stream_ingest_ticks(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
