@@ -79,17 +79,20 @@ def decode(messages: DataFrame, keep: list[str] | None = None, strict: bool = Fa
     )
 
 
-def keep_valid(decoded: DataFrame) -> DataFrame:
-    """Ticks whose event time is known and after the epoch; nothing else is checked.
+def decoded_once(decoded: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator so later filters stay above the decoding.
 
-    Catalyst would push this filter below the decoding projection (and below
-    a de-duplication of the records), where it parses every event time once
-    more. Passing the decoded columns through a one-row generator first keeps
-    the filter above the decoding, so each record is decoded once; on 5.9M
-    records this took a third off the job.
+    Catalyst pushes a filter on decoded columns below the decoding projection
+    (and below a de-duplication of the records), where it decodes every
+    record once more. A filter cannot move below a generator, so each record
+    is decoded once; on 5.9M records this took a third off a filtering job.
     """
-    fenced = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
-    return fenced.filter(T.after_epoch(F.col("event_time")))
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+
+
+def keep_valid(decoded: DataFrame) -> DataFrame:
+    """Ticks whose event time is known and after the epoch; nothing else is checked."""
+    return decoded_once(decoded).filter(T.after_epoch(F.col("event_time")))
 
 
 def reason(fields: Column, event_time: Column, price: Column) -> Column:
@@ -123,7 +126,8 @@ def decode_with_reason(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be used, with the first reason that applies."""
-    return decode_with_reason(records).filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
+    with_reason = decoded_once(decode_with_reason(records))
+    return with_reason.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
 
 
 def quality_by_symbol(records: DataFrame) -> DataFrame:
