@@ -57,18 +57,18 @@ def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a tokenizers file, each distinct word once.
+    """Encodes texts with a tokenizer given as JSON, each distinct word once.
 
     Splitting where the tokenizer itself always splits changes no id. Ids of the
     words seen so far are kept in flat arrays, which start afresh when they hold
     ``CACHE_TOKENS`` ids.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -144,13 +144,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_colu
     NULL or empty text gives that id alone. There is one file for each shuffle
     partition at most, so the list is short whatever the size of the data.
     """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST))
     slot, n = id_ranges(docs, place)
     rows = docs.select(slot.alias("slot"), place.alias("place"), F.col(text_column).alias("text"))
     rows = rows.repartition(n, "slot").sortWithinPartitions("slot", "place", F.xxhash64("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = Encoder(tokenizer)
         store, root = fs.FileSystem.from_uri(folder)
         for table in whole_groups(batches, ["slot"]):
             slots, places = table.column("slot").to_numpy(), table.column("place").to_numpy()
