@@ -151,15 +151,16 @@ def remove_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.col(id_column).alias("id"), F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("place"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text")
     )
     pieces = stored(arrow_map(rows.drop("id"), _pieces(length), _PIECE), "byte-pieces")
-    spot = F.struct("place", "copy", "start", "n", "left")
+    spot = F.xxhash64("place", "copy", "start")
     contents = pieces.groupBy("landmark", "content").agg(F.min(spot).alias("spot"), F.max(spot).alias("other"))
-    several = contents.groupBy("landmark").count().where("count > 1").select("landmark")
-    whole = contents.where("spot <> other").select("landmark", "content")
-    settled = pieces.join(whole, ["landmark", "content"], "left_semi").select("place", "copy", F.col("start").alias("first"), (F.col("start") + F.col("n") + (length - 1)).alias("last"))
-
-    unsettled = contents.join(several, "landmark", "left_semi").select("landmark", "content", "spot.*")
-    wanted = unsettled.groupBy("place", "copy").agg(F.collect_list(F.struct("landmark", "content", "start", "n", "left")).alias("pieces"))
-    found = rows.select("place", "copy", "text").join(wanted, ["place", "copy"])
+    several = contents.groupBy("landmark").count().where("count > 1").select("landmark", F.lit(True).alias("open"))
+    # What to do with a content: all its places go when it has several, and one place stands for it where the landmark has other contents.
+    fates = contents.join(several, "landmark", "left").select("landmark", "content", "spot", F.expr("spot <> other").alias("whole"), F.expr("open is not null").alias("open")).where("whole or open")
+    pieces = stored(pieces.join(fates, ["landmark", "content"]).withColumn("open", F.col("open") & (F.col("spot") == spot)).drop("spot").where("whole or open"), "byte-pieces-shared")
+    settled = pieces.where("whole").select("place", "copy", F.col("start").alias("first"), (F.col("start") + F.col("n") + (length - 1)).alias("last"))
+    wanted = pieces.where("open").groupBy("place", "copy").agg(F.collect_list(F.struct("landmark", "content", "start", "n", "left")).alias("pieces"))
+    # The columns of this join are those of the last one, so that Spark shuffles the texts once for both.
+    found = rows.join(wanted, ["place", "copy"]).select("id", "place", "copy", "text", "pieces")
 
     def texts(batch: pa.RecordBatch) -> Iterator[dict]:
         lists = batch.column("pieces")
