@@ -16,7 +16,21 @@ ESCAPE = 15
 # Values in a word and bits for each, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-_LARGEST = np.uint64(1) << WIDTHS.astype(np.uint64)
+# The number of bits of every 16-bit value.
+_WIDTH_OF = np.repeat(np.arange(17), np.append(1, 1 << np.arange(16))).astype(np.uint8)
+
+
+def _bits(values: np.ndarray) -> np.ndarray:
+    """The number of bits of each value."""
+    low = np.uint64(0xFFFF)
+    out = _WIDTH_OF[values & low]
+    for shift in (16, 32, 48):
+        part = values >> np.uint64(shift)
+        if not part.any():
+            break
+        part &= low
+        out = np.where(part > 0, _WIDTH_OF[part] + np.uint8(shift), out)
+    return out
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,16 +41,16 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     grid = np.zeros((blocks, BLOCK + 60), np.uint64)
     grid[:, :BLOCK] = np.append(values, np.zeros(blocks * BLOCK - len(values), np.uint64)).reshape(blocks, BLOCK)
-    # The widest selector whose values all fit, from every position on.
+    # From every position on, the selector with the most values that all fit.
     choice = np.full((blocks, BLOCK), ESCAPE, np.uint8)
-    largest, size = grid.copy(), 1
+    widest, size = _bits(grid), 1
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = int(COUNTS[selector])
         while size < count:
             step = min(size, count - size)
-            largest[:, :-step] = np.maximum(largest[:, :-step], largest[:, step:])
+            widest[:, :-step] = np.maximum(widest[:, :-step], widest[:, step:])
             size += step
-        choice[largest[:, :BLOCK] < _LARGEST[selector]] = selector
+        choice[widest[:, :BLOCK] <= WIDTHS[selector]] = selector
     at, live, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
     ends = np.full(blocks, BLOCK)
     ends[-1] = len(values) - (blocks - 1) * BLOCK
@@ -77,12 +91,14 @@ def unpack(words: np.ndarray, offsets: np.ndarray, total: int) -> np.ndarray:
     ends = np.minimum((block + 1) * BLOCK, total)
     out = np.zeros(total, np.uint64)
     for s in np.unique(selector):
-        own = selector == s
+        own = np.flatnonzero(selector == s)
         if s == ESCAPE:
             out[start[own]] = words[place[own] + 1]
             continue
-        mask = np.uint64((1 << int(WIDTHS[s])) - 1)
+        mask, word, at, end = np.uint64((1 << int(WIDTHS[s])) - 1), words[place[own]], start[own], ends[own]
         for i in range(COUNTS[s]):
-            real = own & (start + i < ends)
-            out[start[real] + i] = words[place[real]] >> np.uint64(i * WIDTHS[s]) & mask
+            if i and (at + i >= end).any():  # the last word of a block may be filled up
+                real = at + i < end
+                word, at, end = word[real], at[real], end[real]
+            out[at + i] = word >> np.uint64(i * WIDTHS[s]) & mask
     return out

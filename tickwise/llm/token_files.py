@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from tickwise.llm.tables import arrow_map, as_batch, whole_groups
 MAGIC = 0x31534449
 END_OF_DOCUMENT = 0
 CACHE_TOKENS = 1 << 25
+JOINED_WORDS = 200
 
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 32) >= ord("a")) & ((_ASCII | 32) <= ord("z")) & (_ASCII < 128)
@@ -69,21 +71,34 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # A byte-level vocabulary writes each byte as one character.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token)
         self._forget()
 
     def _forget(self) -> None:
         self.names, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, names: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = self.starts[-1] + np.cumsum([len(x) for x in found])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        all_names = np.concatenate([self.names, names])
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
+
+    def _learn(self, names: np.ndarray, texts: list[bytes]) -> None:
+        """Encode new words. Those that begin with a space are encoded many at a time, which changes no id and saves most of the calls."""
+        order = sorted(range(len(texts)), key=lambda i: texts[i][:1] == b" ")
+        names, texts = names[order], [texts[i] for i in order]
+        alone = sum(t[:1] != b" " for t in texts)
+        joined = [b"".join(texts[i : i + JOINED_WORDS]).decode() for i in range(alone, len(texts), JOINED_WORDS)]
+        ids = self._ids([t.decode() for t in texts[:alone]] + joined)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(t) for t in texts])) + 1
         order = np.concatenate([self.order, np.arange(len(names)) + len(self.starts) - 1])
-        self.starts = np.concatenate([self.starts, ends])
-        sort = np.argsort(all_names)
-        self.names, self.order = all_names[sort], order[sort]
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        names = np.concatenate([self.names, names])
+        sort = np.argsort(names)
+        self.names, self.order = names[sort], order[sort]
 
     def encode(self, texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and the number of ids of each text."""
@@ -102,7 +117,7 @@ class Encoder:
         new[inside] = self.names[slot[inside]] != distinct[inside]
         if new.any():
             raw = data.tobytes()
-            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(at[first[new]].tolist(), end[first[new]].tolist())])
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(at[first[new]].tolist(), end[first[new]].tolist())])
         word = self.order[np.searchsorted(self.names, distinct)][which]
         length = self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(length)
@@ -113,13 +128,13 @@ class Encoder:
 
 def to_bytes(places: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One file: documents by id, the number of ids of each, and all ids."""
-    distinct, inverse, times = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-times, kind="stable")
-    rank = np.empty(len(order), np.int64)
+    times = np.bincount(ids)
+    order = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
+    rank = np.zeros(len(times), np.int64)
     rank[order] = np.arange(len(order))
-    packed, offsets = packed_ids.pack(rank[inverse])
-    head = np.array([MAGIC, len(places), len(ids), len(distinct), len(offsets)], "<i8")
-    parts = [head, places.astype("<i8"), np.cumsum(counts).astype("<i8"), offsets.astype("<i8"), packed.astype("<u8"), distinct[order].astype("<u4")]
+    packed, offsets = packed_ids.pack(rank[ids])
+    head = np.array([MAGIC, len(places), len(ids), len(order), len(offsets)], "<i8")
+    parts = [head, places.astype("<i8"), np.cumsum(counts).astype("<i8"), offsets.astype("<i8"), packed.astype("<u8"), order.astype("<u4")]
     return b"".join(p.tobytes() for p in parts)
 
 
