@@ -86,13 +86,23 @@ class Encoder:
         return np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
 
     def _learn(self, names: np.ndarray, texts: list[bytes]) -> None:
-        """Encode new words. Those that begin with a space are encoded many at a time, which changes no id and saves most of the calls."""
-        order = sorted(range(len(texts)), key=lambda i: texts[i][:1] == b" ")
-        names, texts = names[order], [texts[i] for i in order]
-        alone = sum(t[:1] != b" " for t in texts)
-        joined = [b"".join(texts[i : i + JOINED_WORDS]).decode() for i in range(alone, len(texts), JOINED_WORDS)]
-        ids = self._ids([t.decode() for t in texts[:alone]] + joined)
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(t) for t in texts])) + 1
+        """Encode new words, many at a time where that changes no id.
+
+        Words that begin with a space are joined as they are. Words that begin with a
+        letter follow a line end, whose id is dropped again. Others stay alone.
+        """
+        kind = np.array([1 if t[0] == 0x20 else 2 if (t[0] >= 0xC3 or chr(t[0]).isalpha()) and t[-1] > 0x20 else 0 for t in texts])
+        order = np.argsort(kind, kind="stable")
+        names, kind, texts = names[order], kind[order], [texts[i] for i in order.tolist()]
+        alone, spaced = np.searchsorted(kind, [1, 2]).tolist()
+        parts = [t.decode() for t in texts[:alone]]
+        for some, line in ((texts[alone:spaced], b""), (texts[spaced:], b"\n")):
+            parts += [(line + line.join(some[i : i + JOINED_WORDS])).decode() for i in range(0, len(some), JOINED_WORDS)]
+        ids = self._ids(parts)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(np.array([len(t) for t in texts]) + (kind == 2))) + 1
+        keep = np.ones(len(ids), bool)
+        keep[np.append(0, ends[:-1])[kind == 2]] = False
+        ids, ends = ids[keep], np.cumsum(keep)[ends - 1]
         order = np.concatenate([self.order, np.arange(len(names)) + len(self.starts) - 1])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
