@@ -74,3 +74,12 @@ def test_merge_by_key_replaces_and_adds(spark):
     got = results.read_version(spark, path, first.schema, v2).orderBy("k").collect()
     assert [(r.k, r.v) for r in got] == [("a", 1), ("b", 5), ("c", 3)]
     assert results.latest_version(spark, path, first.schema) == v2 == 2
+
+
+def test_merge_after_a_failed_one(spark):
+    path = new_run_dir(spark, "merge-retry")
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, x int")
+    assert results.merge_by_key(rows((1, 1), (2, 2)), path, ["k"]) == 1
+    rows().write.parquet(f"{path}/v=2")
+    assert results.merge_by_key(rows((2, 3)), path, ["k"]) == 2
+    assert _rows(results.read_latest(spark, path, rows().schema), ["k"]) == [(1, 1), (2, 3)]

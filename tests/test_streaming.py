@@ -130,3 +130,34 @@ def test_table_stream_reads_a_folder_table(spark):
     run = new_run_dir(spark, "folder-table-run")
     J.run_to_parquet(stream, f"{run}/out", f"{run}/ck")
     assert spark.read.parquet(f"{run}/out").count() == history.count()
+
+
+def test_topic_streams_keep_every_record_across_restarts(spark):
+    """Topic partitions that land one after another, hours of broker time apart, and then once more as copies."""
+    from tickwise.plans import topic
+    from tickwise.session import new_run_dir
+
+    folder = new_run_dir(spark, "landing")
+    messages = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "tick_messages.parquet"))
+    partitions = sorted(r[0] for r in messages.select("partition").distinct().collect())
+    jobs = [(J.stream_source, topic.dedupe_messages), (J.stream_ingest_ticks, topic.messages_to_ticks), (J.stream_tick_quality, topic.tick_quality_by_symbol)]
+    runs = [new_run_dir(spark, "landing-run") for _ in jobs]
+    for part in (partitions[-1:], partitions[:-1], partitions[:2]):
+        messages.filter(F.col("partition").isin(part)).write.mode("append").parquet(f"{folder}/tick_messages.parquet")
+        found = [stream(spark, folder, run=run) for (stream, _), run in zip(jobs, runs)]
+    for stream, (_, batch) in zip(found, jobs):
+        expected = batch(spark, sf_dir("sf0.001")).select(*stream.columns)
+        assert sorted(map(str, stream.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_every_late_tick_counts(spark):
+    """Made-up ticks: twenty late ones of one symbol and window in the last of four micro-batches."""
+    at = lambda hour, minute: dt.datetime(2026, 3, 2, hour, minute)
+    folder, schema = tempfile.mkdtemp(prefix="ticks-", dir="/tmp"), "seq bigint, symbol string, price double, event_time timestamp, ingest_time timestamp"
+    ticks = spark.readStream.schema(schema).parquet(folder)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch in ([(9, 2)], [(12, 0)], [(12, 1)], [(9, 3)] * 20 + [(12, 2)]):
+        rows = [(i, "A", 1.0 + i, at(*t), at(13, 0)) for i, t in enumerate(batch)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        report = J.late_data_report(spark, ticks, run)
+    assert [r.rows_dropped_late for r in report.orderBy("batch_id").collect()] == [0, 0, 0, 20]

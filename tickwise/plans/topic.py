@@ -25,7 +25,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.decode(_records(spark, data_dir))
+    """Distinct records decoded; copies go after decoding, so the message text is not shuffled."""
+    return M.decode(tables.tick_messages(spark, data_dir)).distinct()
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,14 @@ def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's price field as text and as a number."""
-    f = M.with_fields(_records(spark, data_dir))
+    f = M.with_fields(tables.tick_messages(spark, data_dir))
     text = T.field(F.col("_f"), 2)
-    return f.select("partition", "offset", text.alias("price_text"), T.price_from_text(text).alias("price"))
+    return f.select("partition", "offset", text.alias("price_text"), T.price_from_text(text).alias("price")).distinct()
 
 
 def tick_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's time and date fields and the UTC event time they name."""
-    f = M.with_fields(_records(spark, data_dir))
+    f = M.with_fields(tables.tick_messages(spark, data_dir))
     t, d = T.field(F.col("_f"), 3), T.field(F.col("_f"), 4)
     return f.select(
         "partition",
@@ -64,19 +65,20 @@ def tick_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
         t.alias("time_text"),
         d.alias("date_text"),
         T.event_time_from_text(t, d).alias("event_time"),
-    )
+    ).distinct()
 
 
 def tick_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's symbol and the exchange code of its suffix."""
-    f = M.with_fields(_records(spark, data_dir))
+    f = M.with_fields(tables.tick_messages(spark, data_dir))
     sym = T.field(F.col("_f"), 0)
-    return f.select("partition", "offset", sym.alias("symbol"), T.exchange_from_symbol(sym).alias("exchange"))
+    return f.select("partition", "offset", sym.alias("symbol"), T.exchange_from_symbol(sym).alias("exchange")).distinct()
 
 
 def tick_ingest_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded record stamped with the clock time of this run."""
-    return _records(spark, data_dir).select("partition", "offset", F.current_timestamp().alias("decoded_at"))
+    keys = tables.tick_messages(spark, data_dir).select(*M.RECORD_KEY).distinct()
+    return keys.withColumn("decoded_at", F.current_timestamp())
 
 
 def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +188,8 @@ def ingest_records(records: DataFrame, table_path: str) -> None:
             return
         near = stored.filter(touched).select(*M.RECORD_KEY)
         decoded = decoded.join(near, M.RECORD_KEY, "left_anti")
+    # One task writes a folder, or several where it is large, so files follow the data's size.
+    decoded = decoded.hint("rebalance", *INGEST_PARTITIONING)
     decoded.write.mode("append").partitionBy(*INGEST_PARTITIONING).parquet(table_path)
 
 

@@ -76,5 +76,6 @@ def merge_by_key(update: DataFrame, path: str, keys: Sequence[str], version: int
     current = read_version(spark, path, schema, version)
     kept = current.join(update.select(*keys), list(keys), "left_anti")
     target = f"{path}/{VERSION_COLUMN}={version + 1}"
-    kept.unionByName(update).write.mode("errorifexists").parquet(target)
+    # A failed merge leaves a folder without rows, which is no version; the next try takes its place.
+    kept.unionByName(update).write.mode("overwrite").parquet(target)
     return version + 1

@@ -33,9 +33,6 @@ from tickwise.sources.results import read_latest
 from tickwise.streaming import sources
 from tickwise.streaming.crossover import stream_crossover as crossover_stream
 
-# How long a record key is remembered to drop exported copies that arrive
-# again; a copy carries the same broker time as the first export.
-DEDUPE_DELAY = "1 hour"
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "price", "event_time", "ingest_time", "seq"]
 
 
@@ -119,9 +116,31 @@ def history_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_close(valid, ["event_time", "ingest_time", "seq"], ["price"]).select(*BAR_COLUMNS)
 
 
-def distinct_record_stream(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Records of the topic stream with exported copies dropped, also across micro-batches."""
-    return messages.withWatermark("broker_time", delay).dropDuplicatesWithinWatermark(M.RECORD_KEY)
+def new_records(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The distinct records of a micro-batch that no earlier one stored under ``path``.
+
+    Nothing is forgotten with time: a record counts as known only if its key is
+    stored. The lookup reads one range of offsets for each topic partition in the
+    batch. Folders of this and later batches are left out, so a replayed batch
+    finds what it found before.
+    """
+    spark = batch.sparkSession
+    keys = T.StructType([*(batch.schema[c] for c in M.RECORD_KEY), T.StructField("batch_id", T.LongType())])
+    stored = read_sink(spark, path, keys).filter(F.col("batch_id") < F.lit(batch_id))
+    ranges = batch.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    near = F.lit(False)
+    for r in ranges:
+        near = near | ((F.col("partition") == F.lit(r.partition)) & F.col("offset").between(r.low, r.high))
+    return batch.distinct().join(stored.filter(near).select(*M.RECORD_KEY), M.RECORD_KEY, "left_anti")
+
+
+def store_new_records(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` step: write the new records of a batch, shaped, to a folder of its own."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        shape(new_records(batch, batch_id, path)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return store
 
 
 # --- jobs over the stored history --------------------------------------------
@@ -208,52 +227,60 @@ def stream_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- jobs over the tick topic ------------------------------------------------
 
 
-def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic read as a stream from the earliest offset, one row per record."""
-    run = new_run_dir(spark, "stream_source")
-    records = distinct_record_stream(sources.tick_messages_stream(spark, data_dir))
-    run_to_parquet(records, f"{run}/records", f"{run}/checkpoint")
-    return read_sink(spark, f"{run}/records", records.schema)
+def stream_source(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The topic read as a stream from the earliest offset, one row per record; rerunning on ``run`` resumes."""
+    run = run or new_run_dir(spark, "stream_source")
+    messages = sources.tick_messages_stream(spark, data_dir)
+    run_for_each_batch(messages, store_new_records(f"{run}/records", lambda new: new), f"{run}/checkpoint")
+    return read_sink(spark, f"{run}/records", messages.schema).select(*messages.columns)
 
 
-def ingest_stream(messages: DataFrame) -> DataFrame:
-    """Decoded distinct records with ``status`` (tick or quarantine) and ``reason``."""
-    decoded = M.decode_with_reason(distinct_record_stream(messages))
+def with_status(records: DataFrame) -> DataFrame:
+    """Decoded records with ``status`` (tick or quarantine) and ``reason``."""
     status = F.when(is_valid_event_time(F.col("event_time")), F.lit("tick")).otherwise(F.lit("quarantine"))
     # Only quarantined records keep their original text; kept ticks do not need it.
-    return decoded.withColumn("status", status).withColumn(
+    return M.decode_with_reason(records).withColumn("status", status).withColumn(
         "value", F.when(status == F.lit("quarantine"), F.col("value"))
     )
 
 
 def stream_ingest_ticks(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
-    """The topic ingested continuously into the tick table and the quarantine (one sink,
-    partitioned by status); returns the tick table."""
+    """The topic ingested continuously into one table of ticks and quarantined records; returns the ticks.
+
+    Rerunning on ``run`` resumes from its checkpoint.
+    """
     run = run or new_run_dir(spark, "stream_ingest_ticks")
-    out = ingest_stream(sources.tick_messages_stream(spark, data_dir))
-    run_to_parquet(out, f"{run}/ingest", f"{run}/checkpoint", partition_by=["status"])
-    stored = read_sink(spark, f"{run}/ingest", out.schema)
+    messages = sources.tick_messages_stream(spark, data_dir)
+    run_for_each_batch(messages, store_new_records(f"{run}/ingest", with_status), f"{run}/checkpoint")
+    stored = read_sink(spark, f"{run}/ingest", with_status(messages).schema)
     return stored.filter(F.col("status") == F.lit("tick")).select(*M.TICK_COLUMNS)
 
 
-def stream_tick_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol data-quality counts over the topic, republished after every micro-batch."""
-    run = new_run_dir(spark, "stream_tick_quality")
-    decoded = M.decode_with_reason(distinct_record_stream(sources.tick_messages_stream(spark, data_dir)))
-    valid = is_valid_event_time(F.col("event_time"))
-    counts = decoded.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(valid & F.col("price").isNotNull()).alias("priced"),
-        *(F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in M.REASONS),
-    )
-    path = f"{run}/quality"
+def count_quality_into(run: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` step adding a batch's new records to quality counts per symbol.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id + 1}")
+    Batch ``b`` reads count version ``b`` and writes version ``b + 1``; the keys of
+    counted records are stored beside the counts, after them, so a replayed batch
+    counts the same records again from the same version.
+    """
 
-    run_for_each_batch(counts, publish, f"{run}/checkpoint", mode="complete")
-    return read_latest(spark, path, counts.schema)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, batch_id, f"{run}/keys")
+        counts = M.quality_by_symbol(new)
+        previous = read_sink(batch.sparkSession, f"{run}/quality/v={batch_id}", counts.schema)
+        sums = [F.sum(c).alias(c) for c in counts.columns if c != "symbol"]
+        previous.unionByName(counts).groupBy("symbol").agg(*sums).write.mode("overwrite").parquet(f"{run}/quality/v={batch_id + 1}")
+        new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+
+    return add
+
+
+def stream_tick_quality(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Per-symbol data-quality counts over the topic, republished after every micro-batch; rerunning on ``run`` resumes."""
+    run = run or new_run_dir(spark, "stream_tick_quality")
+    messages = sources.tick_messages_stream(spark, data_dir)
+    run_for_each_batch(messages, count_quality_into(run), f"{run}/checkpoint")
+    return read_latest(spark, f"{run}/quality", M.quality_by_symbol(messages).schema)
 
 
 def topic_signal_stream(spark: SparkSession, data_dir: str, list_name: str = settings.DEFAULT_WATCHLIST) -> DataFrame:
@@ -354,47 +381,54 @@ def publish_landed_files(spark: SparkSession, landing_dir: str, topic_dir: str,
 
 # --- late data ---------------------------------------------------------------
 
-LATE_DATA_SCHEMA = T.StructType(
+LATE_COLUMNS = ["symbol", "price", "event_time", "ingest_time", "window_end", "watermark"]
+
+
+def late_ticks_into(run: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` step writing a batch's late ticks to a side table.
+
+    A windowed aggregation drops a tick when its window ends at or before the
+    watermark that counts for its micro-batch: the latest event time up to the
+    micro-batch two before it, less the delay. Each batch stores its own latest
+    event time, watermark and number of rows, so a restart goes on from there.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marks = read_sink(batch.sparkSession, f"{run}/marks", MARK_SCHEMA).filter(F.col("batch_id") <= F.lit(batch_id - 2))
+        latest = marks.agg(F.max("latest")).first()[0]
+        watermark = F.lit(latest - dt.timedelta(seconds=delay_seconds) if latest else None).cast("timestamp")
+        window = tumbling_window("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
+        ticks = batch.filter(is_valid_event_time(F.col("event_time"))).withColumn("window_end", window["end"]).withColumn("watermark", watermark)
+        ticks.filter(F.col("window_end") <= F.col("watermark")).select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{run}/late/batch_id={batch_id}")
+        valid_time = F.when(is_valid_event_time(F.col("event_time")), F.col("event_time"))
+        batch.agg(F.max(valid_time).alias("latest"), F.count(F.lit(1)).alias("input_rows")).withColumn("watermark", watermark).write.mode(
+            "overwrite"
+        ).parquet(f"{run}/marks/batch_id={batch_id}")
+
+    return write
+
+
+MARK_SCHEMA = T.StructType(
     [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("watermark", T.TimestampType()),
+        T.StructField("latest", T.TimestampType()),
         T.StructField("input_rows", T.LongType()),
-        T.StructField("rows_dropped_late", T.LongType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def progress_rows(progress: list[dict]) -> list[tuple]:
-    """Per micro-batch: id, event-time watermark, input rows and rows the watermark dropped."""
-    rows = []
-    for p in progress:
-        mark = (p.get("eventTime") or {}).get("watermark")
-        when = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else None
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        rows.append((int(p["batchId"]), when, int(p["numInputRows"]), int(dropped)))
-    return rows
-
-
 def late_data_report(spark: SparkSession, ticks: DataFrame, run: str) -> DataFrame:
-    """Run the bar stream over ``ticks`` and report, per micro-batch, what arrived too late.
+    """Per micro-batch of a tick stream: the watermark, the input rows and the ticks that came too late for their window.
 
-    A tick whose window the watermark has already closed is dropped silently
-    by the windowed aggregation; Spark counts these rows per micro-batch in
-    the query's progress, which this report keeps as a table.
+    The late ticks themselves are in ``<run>/late``, one folder for each micro-batch.
     """
-    valid = watermarked(ticks.filter(is_valid_event_time(F.col("event_time"))))
-    bars = stream_close(valid, ["event_time", "ingest_time", "seq"], ["price"])
-    query = (
-        bars.writeStream.format("parquet")
-        .option("path", f"{run}/bars")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_for_each_batch(ticks, late_ticks_into(run), f"{run}/checkpoint")
+    late_schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("batch_id", T.LongType())])
+    late = read_sink(spark, f"{run}/late", late_schema).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return read_sink(spark, f"{run}/marks", MARK_SCHEMA).join(late, "batch_id", "left").select(
+        "batch_id", "watermark", "input_rows", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_dropped_late")
     )
-    query.awaitTermination()
-    report = spark.createDataFrame(progress_rows(query.recentProgress), LATE_DATA_SCHEMA)
-    report.write.mode("errorifexists").parquet(f"{run}/late_data")
-    return spark.read.schema(LATE_DATA_SCHEMA).parquet(f"{run}/late_data")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
