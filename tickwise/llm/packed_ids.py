@@ -68,10 +68,14 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(len(block) + int(long.sum()), np.uint64)
     words[place] = selector.astype(np.uint64) << np.uint64(60)
     words[place[long] + 1] = grid[block[long], start[long]]
+    flat = grid.ravel()
     for s in np.unique(selector[~long]):
         own = np.flatnonzero(selector == s)
-        for i in range(COUNTS[s]):
-            words[place[own]] |= grid[block[own], start[own] + i] << np.uint64(i * WIDTHS[s])
+        first = block[own] * grid.shape[1] + start[own]
+        word = flat[first]
+        for i in range(1, COUNTS[s]):
+            word |= flat[first + i] << np.uint64(i * WIDTHS[s])
+        words[place[own]] |= word
     return words, place[np.searchsorted(block, np.arange(blocks))]
 
 

@@ -31,6 +31,7 @@ MAGIC = 0x31534449
 END_OF_DOCUMENT = 0
 CACHE_TOKENS = 1 << 25
 JOINED_WORDS = 200
+PARTITIONS_EACH = 2  # larger files meet fewer new words for each text
 
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 32) >= ord("a")) & ((_ASCII | 32) <= ord("z")) & (_ASCII < 128)
@@ -172,7 +173,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_colu
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST))
-    slot, n = id_ranges(docs, place)
+    slot, n = id_ranges(docs, place, PARTITIONS_EACH)
     rows = docs.select(slot.alias("slot"), place.alias("place"), F.col(text_column).alias("text"))
     rows = rows.repartition(n, "slot").sortWithinPartitions("slot", "place", F.xxhash64("text"))
 
