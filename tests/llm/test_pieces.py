@@ -38,7 +38,7 @@ def test_ids_equal_the_library(unigram):
     for text in texts:
         ids = own.encode(text)
         if unigram:  # equal sums may be split either way
-            total = lambda some: sum(own.score[i] for i in some if i not in own.byte_of)
+            total = lambda some: sum(own.score[i] for i in some if i not in own.bytes.values())
             assert total(ids.tolist()) == pytest.approx(total(library.encode(text)), rel=1e-5)
         else:
             assert ids.tolist() == library.encode(text)

@@ -32,22 +32,25 @@ _UNIGRAM, _BPE = 1, 2
 
 
 class Pieces:
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, encodes: bool = True):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         if spec.trainer_spec.model_type not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models are supported")
+        kind = sentencepiece_model_pb2.ModelProto.SentencePiece
+        self.prefix = spec.normalizer_spec.add_dummy_prefix
+        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kind.BYTE}
+        self.written = [b"" if p.type in (kind.CONTROL, kind.UNKNOWN) else p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
+        for byte, i in self.bytes.items():
+            self.written[i] = bytes([byte])
+        if not encodes:
+            return
         self.merges = spec.trainer_spec.model_type == _BPE
         self.normalize = SentencePieceProcessor(model_proto=model).normalize
-        self.prefix = spec.normalizer_spec.add_dummy_prefix
-        kind = sentencepiece_model_pb2.ModelProto.SentencePiece
         self.text = [p.piece for p in spec.pieces]
         self.score = [p.score for p in spec.pieces]
-        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kind.BYTE}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.hidden = {i for i, p in enumerate(spec.pieces) if p.type in (kind.CONTROL, kind.UNKNOWN)}
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == kind.UNKNOWN)
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (kind.NORMAL, kind.USER_DEFINED)}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
@@ -57,7 +60,7 @@ class Pieces:
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.worst = min((self.score[i] for i in self.ids.values()), default=0) - 10
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[tuple[int | None, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> list[int]:
@@ -70,24 +73,30 @@ class Pieces:
             i = -best[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _follows(self, before: int, piece: int) -> bool:
-        pair = (before, piece)
-        if pair not in self.apart:
-            self.apart[pair] = self.merge(self.text[before] + self.text[piece]) == [before, piece]
-        return self.apart[pair]
+    def _follows(self, before: int | None, piece: int) -> bool:
+        """Whether merging leaves ``piece`` whole after ``before``, or at a word's start after None."""
+        expected = [piece] if before is None else [before, piece]
+        fits = self.apart[before, piece] = self.merge("".join(self.text[i] for i in expected)) == expected
+        return fits
 
     def _segment(self, word: str) -> list[int]:
         """The best segmentation of a word whose characters are all pieces."""
         last: list[int | None] = [None] * (len(word) + 1)
-        total = [0.0, *[-np.inf] * len(word)]
-        for end, (length, piece) in self.automaton.iter(word):
-            end += 1
-            start = end - length
-            if self.merges:
-                if last[end] is None and (not start and self.merge(self.text[piece]) == [piece] or start and last[start] is not None and self._follows(last[start], piece)):
-                    last[end] = piece
-            elif (score := total[start] + self.score[piece]) > total[end]:
-                total[end], last[end] = score, piece
+        if self.merges:
+            apart = self.apart
+            for end, (length, piece) in self.automaton.iter(word):
+                before = last[end + 1 - length]
+                if last[end + 1] is not None or (before is None and end + 1 > length):
+                    continue
+                fits = apart.get((before, piece))
+                if fits or (fits is None and self._follows(before, piece)):
+                    last[end + 1] = piece
+        else:
+            total = [0.0, *[-np.inf] * len(word)]
+            for end, (length, piece) in self.automaton.iter(word):
+                score = total[end + 1 - length] + self.score[piece]
+                if score > total[end + 1]:
+                    total[end + 1], last[end + 1] = score, piece
         out, end = [], len(word)
         while end:
             piece = last[end]
@@ -115,8 +124,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The normalized text of the ids; control ids leave nothing, and broken byte sequences a replacement sign."""
-        parts = [self.text[i].replace(SPACE, " ").encode() if i not in self.byte_of else bytes([self.byte_of[i]]) for i in ids.tolist() if i not in self.hidden]
-        text = b"".join(parts).decode(errors="replace")
+        text = b"".join(map(self.written.__getitem__, ids.tolist())).decode(errors="replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
@@ -155,7 +163,7 @@ def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_co
     rows = encoded.select(F.struct(*columns).alias("row"), F.col(ids_column).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = Pieces(model, encodes=False)
         for batch in batches:
             texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")]
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "text": pa.array(texts, pa.string())})
