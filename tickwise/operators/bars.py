@@ -105,8 +105,8 @@ def history_close(history: DataFrame, rule: str = "event_time", **window) -> Dat
 def resampled_bars(history: DataFrame, sizes: Sequence[int] = (1, 5, 15, 60), offset_minutes: int = 1) -> DataFrame:
     """Closing bars at several window sizes in one job.
 
-    The valid priced ticks are read once; each size is one aggregation over
-    them, and the results are unioned with their size.
+    Each size is one aggregation over the valid priced ticks, which it reads
+    itself, and the results are unioned with their size.
     """
     ticks = valid_ticks(history).filter(is_priced(F.col("price")))
     parts = []
@@ -169,8 +169,8 @@ def bar_gaps(bars: DataFrame, minutes: int = settings.WINDOW_MINUTES) -> DataFra
 def bars_per_symbol_day(history: DataFrame) -> DataFrame:
     """Per symbol and UTC day of window start: bars, priced ticks, first and last close.
 
-    Ticks are counted in the same aggregation that closes the bars, so the
-    tick table is shuffled once; the daily roll-up then runs over bars.
+    Ticks are shuffled to remove reloaded copies and again to close the bars,
+    where they are counted too; the daily roll-up then runs over bars.
     """
     ticks = valid_ticks(history).filter(is_priced(F.col("price")))
     ticks = distinct_ticks(ticks.select("seq", "symbol", "price", "event_time", "ingest_time"))
