@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from tickwise.llm import words as byte_words
 
 SPACE = "▁"
-CACHE_WORDS = 1 << 20
+CACHE_WORDS = 1 << 17
+CACHE_PAIRS = 1 << 18
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _UNIGRAM, _BPE = 1, 2
 
@@ -55,28 +57,56 @@ class Pieces:
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (kind.NORMAL, kind.USER_DEFINED)}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces that reach into the next word are not supported")
+        self.characters = {p for p in self.ids if len(p) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.worst = min((self.score[i] for i in self.ids.values()), default=0) - 10
+        self.steps: dict[int, list[tuple[float, str, str]]] = {}
         self.apart: dict[tuple[int | None, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def merge(self, word: str) -> list[int]:
-        """BPE as defined: merge the neighbours that form the best piece, the leftmost of equals, until none do."""
-        parts = list(word)
+    def _merging(self, piece: int) -> list[tuple[float, str, str]]:
+        """BPE as defined, over a piece's own text: merge the neighbours that form the best piece, the leftmost of equals, until none do.
+
+        Each step is the score of the merge to come, and the first and last part before it.
+        """
+        steps = self.steps.get(piece)
+        if steps is None:
+            parts, steps = list(self.text[piece]), []
+            while True:
+                joined = [x + y for x, y in zip(parts, parts[1:])]
+                best = max(((self.score[self.ids[x]], -i) for i, x in enumerate(joined) if x in self.ids), default=None)
+                steps.append((best[0] if best else -np.inf, parts[0], parts[-1]))
+                if best is None:
+                    break
+                i = -best[1]
+                parts[i : i + 2] = [joined[i]]
+            self.steps[piece] = steps
+        return steps
+
+    def _stays_apart(self, before: int, piece: int) -> bool:
+        """Whether merging two pieces' joint text gives the two: either side merges as it does alone until a merge across comes first."""
+        left, right = self._merging(before), self._merging(piece)
+        i = j = 0
         while True:
-            best = max(((self.score[self.ids[x]], -i) for i in range(len(parts) - 1) if (x := parts[i] + parts[i + 1]) in self.ids), default=None)
-            if best is None:
-                return [self.ids[p] for p in parts]
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            own, _, last = left[i]
+            other, first, _ = right[j]
+            across = self.ids.get(last + first)
+            if across is not None and self.score[across] > own and self.score[across] >= other:
+                return False
+            if own >= other:
+                if own == -np.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def _follows(self, before: int | None, piece: int) -> bool:
         """Whether merging leaves ``piece`` whole after ``before``, or at a word's start after None."""
-        expected = [piece] if before is None else [before, piece]
-        fits = self.apart[before, piece] = self.merge("".join(self.text[i] for i in expected)) == expected
+        whole = self._merging(piece)[-1][1] == self.text[piece]
+        fits = self.apart[before, piece] = whole and (before is None or self._stays_apart(before, piece))
         return fits
 
     def _segment(self, word: str) -> list[int]:
@@ -85,12 +115,13 @@ class Pieces:
         if self.merges:
             apart = self.apart
             for end, (length, piece) in self.automaton.iter(word):
-                before = last[end + 1 - length]
-                if last[end + 1] is not None or (before is None and end + 1 > length):
-                    continue
-                fits = apart.get((before, piece))
-                if fits or (fits is None and self._follows(before, piece)):
-                    last[end + 1] = piece
+                end += 1
+                if last[end] is None:
+                    before = last[end - length]
+                    if before is not None or end == length:
+                        fits = apart.get((before, piece))
+                        if fits or (fits is None and self._follows(before, piece)):
+                            last[end] = piece
         else:
             total = [0.0, *[-np.inf] * len(word)]
             for end, (length, piece) in self.automaton.iter(word):
@@ -105,6 +136,8 @@ class Pieces:
         return out[::-1]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
+        if self.characters.issuperset(word):
+            return tuple(self._segment(word))
         out, first = [], 0
         for i, character in enumerate(word):
             if character not in self.ids:
@@ -118,6 +151,8 @@ class Pieces:
         known = self.known
         if len(known) > CACHE_WORDS:
             known.clear()
+        if len(self.apart) > CACHE_PAIRS:
+            self.apart.clear()
         for word in set(found).difference(known):
             known[word] = self._encode_word(word)
         return np.fromiter(chain.from_iterable(map(known.__getitem__, found)), np.int32)
@@ -128,6 +163,12 @@ class Pieces:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Pieces:
+    """One encoder for all tasks that a Python worker runs, so that they share what it has learned about words."""
+    return Pieces(model)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -144,7 +185,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_colu
     rows = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = _encoder(model)
         for batch in batches:
             for part in byte_words.slices(batch.column("text")):
                 found = [pieces.encode(t) for t in batch.column("text")[part.rows].fill_null("").to_pylist()]
