@@ -12,7 +12,7 @@ import tempfile
 
 import pytest
 
-TABLES = ["tick_messages", "tick_history", "feed_lines", "instruments", "watch_entries"]
+TABLES = ["tick_messages", "sized_messages", "tick_history", "feed_lines", "instruments", "watch_entries"]
 
 
 def data_root() -> str:

@@ -88,3 +88,23 @@ def test_job_matches_sql(spark, scale, job, sql, key):
     df = job(spark, folder)
     expected = duck(scale).sql(sql).df()
     assert_frames_match(df, expected[df.columns], key)
+
+
+# Sums of doubles depend on the order of their terms in the last digits.
+SUMS = [
+    (history.strategy_report, history_sql.STRATEGY_REPORT_SQL, ["symbol"]),
+    (history.walk_forward_spans, history_sql.WALK_FORWARD_SPANS_SQL, ["day"]),
+    (history.signal_corrections, history_sql.SIGNAL_CORRECTIONS_SQL, W),
+    (topic.bars_vwap, topic_sql.BARS_VWAP_SQL, W),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", SUMS, ids=[j[0].__name__ for j in SUMS])
+def test_sums_match_sql(spark, scale, job, sql, key):
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    df = job(spark, folder)
+    expected = duck(scale).sql(sql).df()
+    assert_frames_match(df, expected[df.columns], key, float_tol=1e-9)

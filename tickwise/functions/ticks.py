@@ -55,6 +55,13 @@ def price_from_text(text: Column) -> Column:
     return finite_or_null(value)
 
 
+def size_from_text(text: Column) -> Column:
+    """A trade size: one to nine digits above zero, with white space around them ignored; else NULL."""
+    trimmed = F.btrim(text, F.lit(WHITESPACE))
+    size = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), trimmed.try_cast("bigint"))
+    return F.when(size > F.lit(0), size)
+
+
 def is_blank(text: Column) -> Column:
     """NULL, empty, or only white space."""
     return text.isNull() | (F.btrim(text, F.lit(WHITESPACE)) == F.lit(""))

@@ -107,3 +107,56 @@ def trades(signals: DataFrame) -> DataFrame:
     return paired.withColumn(
         "return_pct", F.when(F.col("entry_price") != F.lit(0.0), gain)
     ).drop("_dir")
+
+
+def tradable(price: Column) -> Column:
+    """A price that a return can be computed from: finite and above zero."""
+    return F.coalesce((price > F.lit(0.0)) & (price < F.lit(float("inf"))), F.lit(False))
+
+
+def strategy_report(signals: DataFrame) -> DataFrame:
+    """Per symbol: closed trades, winning ones, the sum of their returns in percent and the worst drawdown.
+
+    Every trade stakes the same amount, so returns add up. The drawdown is how far
+    the running sum, starting at 0, falls below its highest value until then.
+    Trades with a price that is not finite and above zero are left out.
+    """
+    closed = trades(signals).filter(tradable(F.col("entry_price")) & tradable(F.col("exit_price")))
+    so_far = Window.partitionBy("symbol").orderBy("entry_window_start").rowsBetween(Window.unboundedPreceding, 0)
+    summed = closed.withColumn("_sum", F.sum("return_pct").over(so_far))
+    fallen = summed.withColumn("_fall", F.greatest(F.max("_sum").over(so_far), F.lit(0.0)) - F.col("_sum"))
+    return fallen.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(F.col("return_pct") > F.lit(0.0)).alias("wins"),
+        F.sum("return_pct").alias("return_pct"),
+        F.max("_fall").alias("worst_drawdown_pct"),
+    )
+
+
+def signal_changes(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Signals that ``corrected`` adds to, withdraws from or changes in ``published``, one row per symbol and window."""
+    pair = F.struct("signal", "price")
+    rows = published.select("symbol", "window_start", pair.alias("_old"), F.lit(None).alias("_new")).unionByName(
+        corrected.select("symbol", "window_start", F.lit(None).alias("_old"), pair.alias("_new"))
+    )
+    both = rows.groupBy("symbol", "window_start").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    change = F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("withdrawn")).otherwise(F.lit("changed"))
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        "symbol",
+        "window_start",
+        change.alias("change"),
+        F.col("_old.signal").alias("old_signal"),
+        F.col("_old.price").alias("old_price"),
+        F.col("_new.signal").alias("signal"),
+        F.col("_new.price").alias("price"),
+    )
+
+
+def apply_signal_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
+    """The published signals (symbol, window_start, signal, price) after the changes; withdrawn ones are gone."""
+    p, c = published.alias("p"), changes.alias("c")
+    same = F.col("p.symbol").eqNullSafe(F.col("c.symbol")) & (F.col("p.window_start") == F.col("c.window_start"))
+    columns = ["symbol", "window_start", "signal", "price"]
+    return p.join(c, same, "left_anti").select(*columns).unionByName(
+        changes.filter(F.col("change") != F.lit("withdrawn")).select(*columns)
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import settings
@@ -223,6 +223,44 @@ def backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.trades(history_signals(spark, data_dir).select("symbol", "window_start", "price", "signal"))
 
 
+def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trading the signals of the stored history would have paid, per symbol."""
+    return S.strategy_report(history_signals(spark, data_dir).select("symbol", "window_start", "price", "signal"))
+
+
+def walk_forward_spans(spark: SparkSession, data_dir: str, fast_spans=SWEEP_FAST, slow_spans=SWEEP_SLOW) -> DataFrame:
+    """For each day, the span pair that gained most on the days before, and what it gains on that day.
+
+    A symbol is held long or short during a bar by the averages after its previous
+    bar. All pairs are summed per day in one aggregation over the bars; choosing
+    among them then runs over one row per day and pair.
+    """
+    pairs = [(f, s) for f in fast_spans for s in slow_spans]
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("window_start"))
+    bars = history_bars(spark, data_dir).select("symbol", "window_start", "price").withColumn("_before", before)
+    scanned = E.ema_scan(bars, sorted({*fast_spans, *slow_spans})).withColumn("day", utc_date(F.col("window_start")))
+    usable = S.tradable(F.col("price")) & S.tradable(F.col("_before"))
+    move = F.when(usable, F.col("price") / F.col("_before") - F.lit(1.0)).otherwise(F.lit(0.0))
+
+    def gain(f: int, s: int) -> Column:
+        fast, slow = F.col(f"prev_{f}"), F.col(f"prev_{s}")
+        return F.sum(F.when(fast > slow, move).when(fast < slow, -move).otherwise(F.lit(0.0)))
+
+    daily = scanned.groupBy("day").agg(*(gain(f, s).alias(f"g_{f}_{s}") for f, s in pairs))
+    rows = F.array(*(F.struct(F.lit(f).alias("fast_span"), F.lit(s).alias("slow_span"), F.col(f"g_{f}_{s}").alias("gain")) for f, s in pairs))
+    earlier = Window.partitionBy("fast_span", "slow_span").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    trained = daily.select("day", F.inline(rows)).withColumn("train_gain", F.sum("gain").over(earlier))
+    near_best = F.col("train_gain") >= F.max("train_gain").over(Window.partitionBy("day")) - F.lit(1e-9)
+    default = (F.col("fast_span") == F.lit(settings.FAST_SPAN)) & (F.col("slow_span") == F.lit(settings.SLOW_SPAN))
+    chosen = trained.withColumn("_near", near_best).groupBy("day").agg(
+        F.min(F.when(F.col("_near"), F.struct("fast_span", "slow_span", "train_gain", "gain"))).alias("_c"),
+        F.max(F.when(default, F.col("gain"))).alias("default_gain"),
+    )
+    return chosen.filter(F.col("_c").isNotNull()).select(
+        "day", "_c.fast_span", "_c.slow_span", "_c.train_gain", F.col("_c.gain").alias("test_gain"), "default_gain"
+    )
+
+
 def signal_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long and Short counts per symbol and UTC day of the signal's window."""
     sig = history_signals(spark, data_dir).withColumn("day", utc_date(F.col("window_start")))
@@ -279,8 +317,8 @@ def alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
 WATERMARK_DELAYS = (1, 5, 30, 60, 300, 900)
 
 
-def _windowed_valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = _history(spark, data_dir).select("seq", "symbol", "event_time", "ingest_time")
+def _windowed_valid_ticks(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    history = _history(spark, data_dir).select("seq", "symbol", "event_time", "ingest_time", *more)
     return B.with_window(B.distinct_ticks(B.valid_ticks(history)))
 
 
@@ -292,3 +330,19 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str, delays=WATERMARK_DELAYS) -> DataFrame:
     """Late-tick counts in arrival order for several watermark delays."""
     return L.late_counts(_windowed_valid_ticks(spark, data_dir), delays)
+
+
+def signal_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late ticks change in the signals that a live job published without them.
+
+    The published signals are version 1 of a signal table; the corrections are
+    merged into version 2, where withdrawn signals are gone.
+    """
+    run = new_run_dir(spark, "signal_corrections")
+    columns = ["symbol", "window_start", "signal", "price"]
+    bars = B.history_close(L.on_time_ticks(_windowed_valid_ticks(spark, data_dir, "price")))
+    live = S.only_crossings(S.classify(E.with_crossover_emas(bars))).select(*columns)
+    published = results.write_and_read(live, f"{run}/signals/v=1")
+    changes = results.write_and_read(S.signal_changes(published, history_signals(spark, data_dir)), f"{run}/changes")
+    S.apply_signal_changes(published, changes).write.parquet(f"{run}/signals/v=2")
+    return changes

@@ -6,6 +6,8 @@ Spark plan: the moving averages are a recursive CTE stepping one bar per
 iteration in the stated form. Timestamps are compared in UTC.
 """
 
+import re
+
 _TICKS = """
 ticks AS (
   SELECT DISTINCT seq, symbol, price, event_time, ingest_time
@@ -287,11 +289,10 @@ SELECT symbol, window_start, price::FLOAT AS price, ema_fast, ema_slow, signal F
 WHERE signal <> 'None'"""
 )
 
-CROSSOVER_SPAN_SWEEP_SQL = (
-    _with(
-        _TICKS,
-        _bars(_EVENT_ORDER),
-        """
+_SPAN_STEPS = _with(
+    _TICKS,
+    _bars(_EVENT_ORDER),
+    """
 numbered AS MATERIALIZED (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n FROM bars
 ),
@@ -304,12 +305,15 @@ steps(fast_span, slow_span, symbol, n, f, s, pf, ps) AS (
   FROM pairs p, (SELECT DISTINCT symbol FROM numbered) b
   UNION ALL
   SELECT r.fast_span, r.slow_span, b.symbol, b.n,
-         b.price * (2::DOUBLE / (1 + r.fast_span)::DOUBLE) + r.f * (1::DOUBLE - 2::DOUBLE / (1 + r.fast_span)::DOUBLE),
-         b.price * (2::DOUBLE / (1 + r.slow_span)::DOUBLE) + r.s * (1::DOUBLE - 2::DOUBLE / (1 + r.slow_span)::DOUBLE),
-         r.f, r.s
+     b.price * (2::DOUBLE / (1 + r.fast_span)::DOUBLE) + r.f * (1::DOUBLE - 2::DOUBLE / (1 + r.fast_span)::DOUBLE),
+     b.price * (2::DOUBLE / (1 + r.slow_span)::DOUBLE) + r.s * (1::DOUBLE - 2::DOUBLE / (1 + r.slow_span)::DOUBLE),
+     r.f, r.s
   FROM steps r JOIN numbered b ON b.symbol = r.symbol AND b.n = r.n + 1
 )""",
-    )
+)
+
+CROSSOVER_SPAN_SWEEP_SQL = (
+    _SPAN_STEPS
     + """
 SELECT CAST(fast_span AS INTEGER) AS fast_span, CAST(slow_span AS INTEGER) AS slow_span, symbol,
        count(*) FILTER (WHERE f > s AND pf <= ps) AS longs,
@@ -343,3 +347,69 @@ SELECT symbol, signal AS side, window_start AS entry_window_start, price AS entr
 FROM classified WHERE signal <> 'None'
 WINDOW w AS (PARTITION BY symbol ORDER BY window_start)"""
 )
+
+STRATEGY_REPORT_SQL = (
+    EVENT_CLASSIFIED
+    + """,
+pairs AS (
+  SELECT symbol, window_start, signal, price, lead(price) OVER (PARTITION BY symbol ORDER BY window_start) AS exit_price
+  FROM classified WHERE signal <> 'None'
+),
+gains AS (
+  SELECT *, (exit_price / price - 1) * CASE WHEN signal = 'Long' THEN 100 ELSE -100 END AS gain
+  FROM pairs WHERE price > 0 AND isfinite(price) AND exit_price > 0 AND isfinite(exit_price)
+),
+sums AS (SELECT *, sum(gain) OVER (PARTITION BY symbol ORDER BY window_start) AS total FROM gains),
+falls AS (SELECT *, greatest(0, max(total) OVER (PARTITION BY symbol ORDER BY window_start)) - total AS fall FROM sums)
+SELECT symbol, count(*) AS trades, count(*) FILTER (WHERE gain > 0) AS wins, sum(gain) AS return_pct,
+       max(fall) AS worst_drawdown_pct
+FROM falls GROUP BY symbol"""
+)
+
+WALK_FORWARD_SPANS_SQL = (
+    _SPAN_STEPS
+    + """,
+gains AS (
+  SELECT r.fast_span, r.slow_span, CAST(timezone('UTC', b.window_start) AS DATE) AS day,
+         sum(CASE WHEN r.pf > r.ps THEN 1 WHEN r.pf < r.ps THEN -1 ELSE 0 END
+             * CASE WHEN b.price > 0 AND isfinite(b.price) AND p.price > 0 AND isfinite(p.price)
+                    THEN b.price / p.price - 1 ELSE 0 END) AS gain
+  FROM steps r JOIN numbered b ON b.symbol = r.symbol AND b.n = r.n
+  LEFT JOIN numbered p ON p.symbol = r.symbol AND p.n = r.n - 1
+  GROUP BY ALL
+),
+trained AS (
+  SELECT *, sum(gain) OVER (PARTITION BY fast_span, slow_span ORDER BY day
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS train_gain
+  FROM gains
+),
+best AS (SELECT day, max(train_gain) AS top FROM trained GROUP BY day)
+SELECT t.day, CAST(t.fast_span AS INTEGER) AS fast_span, CAST(t.slow_span AS INTEGER) AS slow_span,
+       t.train_gain, t.gain AS test_gain, d.gain AS default_gain
+FROM trained t JOIN best USING (day) JOIN gains d ON d.day = t.day AND d.fast_span = 38 AND d.slow_span = 100
+WHERE t.train_gain >= top - 1e-9
+QUALIFY row_number() OVER (PARTITION BY t.day ORDER BY t.fast_span, t.slow_span) = 1"""
+)
+
+
+def _live(part: str) -> str:
+    """The same steps over the ticks that were not late, under names of their own."""
+    return re.sub(r"\b(priced|bars|numbered|steps|classified)\b", r"live_\1", part)
+
+
+SIGNAL_CORRECTIONS_SQL = (
+    _LATE
+    + """,
+live_priced AS (
+  SELECT * FROM priced
+  WHERE seq NOT IN (SELECT seq FROM scanned WHERE window_end <= prior_max - INTERVAL 5 SECOND)
+),"""
+    + ",".join([_bars(_EVENT_ORDER), _ema(), _live(_bars(_EVENT_ORDER)), _live(_ema())])
+    + """
+SELECT coalesce(n.symbol, o.symbol) AS symbol, coalesce(n.window_start, o.window_start) AS window_start,
+       CASE WHEN o.signal IS NULL THEN 'added' WHEN n.signal IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+       o.signal AS old_signal, o.price AS old_price, n.signal, n.price
+FROM (SELECT * FROM live_classified WHERE signal <> 'None') o
+FULL JOIN (SELECT * FROM classified WHERE signal <> 'None') n ON o.symbol = n.symbol AND o.window_start = n.window_start
+WHERE o.signal IS DISTINCT FROM n.signal OR o.price IS DISTINCT FROM n.price"""
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwise import settings
 from tickwise.functions import ticks as T
+from tickwise.functions.timecols import window_end, window_start
 from tickwise.operators import bars as B
 from tickwise.operators import ema as E
 from tickwise.operators import messages as M
@@ -235,6 +236,32 @@ def bars_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.write_and_read(bars, path)
 
 
+def bars_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing bars with traded volume and volume-weighted price, written to a bar table.
+
+    Copies of a record would count its size again, so they are removed, after
+    decoding, when rows are narrow.
+    """
+    sized = tables.sized_messages(spark, data_dir).withColumn("size", T.size_from_text(T.field(T.split_fields("value"), 5)))
+    ticks = M.decode(sized, keep=[*M.RECORD_KEY, "size"]).drop("exchange", "security_type").distinct()
+    usable = T.is_valid_event_time(F.col("event_time")) & T.is_priced(F.col("price"))
+    start = window_start("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
+    closed = ticks.groupBy("symbol", start.alias("window_start")).agg(
+        F.max(F.when(usable, F.struct(*TOPIC_ORDER, "price"))).alias("_c"),
+        F.coalesce(F.sum(F.when(usable, F.col("size"))), F.lit(0)).cast("bigint").alias("volume"),
+        F.sum(F.when(usable, F.col("price") * F.col("size"))).alias("_value"),
+    )
+    bars = closed.filter(F.col("_c").isNotNull()).select(
+        "symbol",
+        "window_start",
+        window_end(F.col("window_start"), settings.WINDOW_MINUTES).alias("window_end"),
+        F.col("_c.price").alias("price"),
+        "volume",
+        F.when(F.col("volume") > F.lit(0), F.col("_value") / F.col("volume")).alias("vwap"),
+    )
+    return results.write_and_read(bars, new_run_dir(spark, "bars_vwap") + "/bars")
+
+
 def watched_signals(
     messages: DataFrame,
     watched: DataFrame,

@@ -127,6 +127,20 @@ QUALIFY row_number() OVER (PARTITION BY symbol, window_start
                            ORDER BY event_time DESC, ingest_time DESC, partition DESC, "offset" DESC) = 1"""
 )
 
+BARS_VWAP_SQL = (
+    _WITH.replace("tick_messages", "sized_messages")
+    + f""",
+priced AS (
+  SELECT *, to_timestamp(((epoch_us(event_time) - 60000000) // 300000000) * 300 + 60) AS window_start,
+         CASE WHEN regexp_full_match(trim(f[6], {_WS}), '[0-9]{{1,9}}') THEN nullif(trim(f[6], {_WS})::BIGINT, 0) END AS size
+  FROM decoded WHERE {_VALID} AND price IS NOT NULL
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       arg_max(price, (event_time, ingest_time, partition, "offset")) AS price,
+       coalesce(sum(size), 0)::BIGINT AS volume, sum(price * size) / sum(size) AS vwap
+FROM priced GROUP BY symbol, window_start"""
+)
+
 SYMBOL_TICK_HEAVY_HITTERS_SQL = (
     _WITH
     + f"""

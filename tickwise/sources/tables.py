@@ -28,6 +28,11 @@ def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_messages", TICK_MESSAGES)
 
 
+def sized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported topic whose messages carry the trade size as a sixth field."""
+    return read_table(spark, data_dir, "sized_messages", TICK_MESSAGES)
+
+
 def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ticks of the older ingest system, reloaded rows included."""
     return read_table(spark, data_dir, "tick_history", TICK_HISTORY)
