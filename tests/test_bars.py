@@ -81,3 +81,14 @@ def test_resampled_sizes(spark):
     assert (60, "08:01") in starts and (60, "09:01") in starts
     assert (15, "09:01") in starts and (15, "09:31") in starts
     assert (1, "09:00") in starts and (1, "09:05") in starts
+
+
+def test_ticks_are_scanned_once(spark):
+    from tests.conftest import sf_dir
+    from tickwise.plans import history
+
+    for job in (history.bars_resampled, history.close_ordering_diff):
+        df = job(spark, sf_dir("sf0.001"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1, job.__name__

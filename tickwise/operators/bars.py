@@ -105,20 +105,17 @@ def history_close(history: DataFrame, rule: str = "event_time", **window) -> Dat
 def resampled_bars(history: DataFrame, sizes: Sequence[int] = (1, 5, 15, 60), offset_minutes: int = 1) -> DataFrame:
     """Closing bars at several window sizes in one job.
 
-    Each size is one aggregation over the valid priced ticks, which it reads
-    itself, and the results are unioned with their size.
+    Windows are whole minutes, so every larger window consists of 1-minute ones:
+    the ticks are closed once per minute, and each size is rolled up from those
+    bars, whose shuffle Spark reuses.
     """
+    order = ["event_time", "ingest_time", "seq"]
     ticks = valid_ticks(history).filter(is_priced(F.col("price")))
+    minute = close_bars(ticks, order, ["price"], minutes=1, offset_minutes=offset_minutes, prefiltered=True)
+    minute = minute.select("symbol", *order, "price")
     parts = []
     for m in sizes:
-        bars = close_bars(
-            ticks,
-            ["event_time", "ingest_time", "seq"],
-            ["price"],
-            minutes=m,
-            offset_minutes=offset_minutes,
-            prefiltered=True,
-        )
+        bars = close_bars(minute, order, ["price"], minutes=m, offset_minutes=offset_minutes, prefiltered=True)
         parts.append(
             bars.select(
                 F.lit(m).cast("int").alias("window_minutes"),
@@ -192,10 +189,19 @@ def bars_per_symbol_day(history: DataFrame) -> DataFrame:
     )
 
 
-def close_ordering_diff(event_bars: DataFrame, arrival_bars: DataFrame) -> DataFrame:
-    """Bars whose event-time close and arrival close are different ticks."""
-    e = event_bars.select("symbol", "window_start", F.col("seq").alias("event_seq"), F.col("price").alias("event_price"))
-    a = arrival_bars.select(
-        "symbol", "window_start", F.col("seq").alias("arrival_seq"), F.col("price").alias("arrival_price")
+def close_ordering_diff(history: DataFrame) -> DataFrame:
+    """Bars whose event-time close and arrival close are different ticks, both found in one aggregation."""
+    ticks = valid_ticks(history).filter(is_priced(F.col("price")))
+    start = window_start("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
+    closed = ticks.groupBy("symbol", start.alias("window_start")).agg(
+        F.max(F.struct("event_time", "ingest_time", "seq", "price")).alias("_e"),
+        F.max(F.struct("ingest_time", "seq", "price")).alias("_a"),
+    )
+    return closed.filter(F.col("_e.seq") != F.col("_a.seq")).select(
+        "symbol",
+        "window_start",
+        F.col("_e.seq").alias("event_seq"),
+        F.col("_e.price").alias("event_price"),
+        F.col("_a.seq").alias("arrival_seq"),
+        F.col("_a.price").alias("arrival_price"),
     )
-    return e.join(a, ["symbol", "window_start"]).filter(F.col("event_seq") != F.col("arrival_seq"))

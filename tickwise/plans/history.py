@@ -69,7 +69,7 @@ def window_close_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_ordering_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where the event-time close and the arrival close are different ticks."""
-    return B.close_ordering_diff(history_bars(spark, data_dir, "event_time"), history_bars(spark, data_dir, "arrival"))
+    return B.close_ordering_diff(_history(spark, data_dir))
 
 
 def bars_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
