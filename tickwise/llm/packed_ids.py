@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 4096
+BLOCKS_AT_ONCE = 1 << 7
 ESCAPE = 15
 # Values in a word and bits for each, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -34,7 +35,14 @@ def _bits(values: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit words, and the number of words before each block."""
+    """64-bit words, and the number of words before each block. Working memory does not grow with the values."""
+    step = BLOCK * BLOCKS_AT_ONCE
+    parts = [_pack(values[i : i + step]) for i in range(0, max(len(values), 1), step)]
+    before = np.cumsum([0, *(len(words) for words, _ in parts[:-1])])
+    return np.concatenate([words for words, _ in parts]), np.concatenate([offsets + n for (_, offsets), n in zip(parts, before)])
+
+
+def _pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = values.astype(np.uint64)
     blocks = -(-len(values) // BLOCK)
     if not blocks:

@@ -141,7 +141,7 @@ def to_bytes(places: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One file: documents by id, the number of ids of each, and all ids."""
     times = np.bincount(ids)
     order = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
-    rank = np.zeros(len(times), np.int64)
+    rank = np.zeros(len(times), np.uint32)
     rank[order] = np.arange(len(order))
     packed, offsets = packed_ids.pack(rank[ids])
     head = np.array([MAGIC, len(places), len(ids), len(order), len(offsets)], "<i8")
