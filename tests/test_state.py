@@ -56,14 +56,14 @@ def test_repair_exchange_rewrites_only_touched_days(spark):
     history = tables.tick_history(spark, sf_dir("sf0.001"))
     MT.partitioned_tick_table(history, path)
     before = spark.read.parquet(path).checkpoint(eager=True)
-    corrections = MT.repair_exchange(spark, path)
+    corrections = MT.repair_exchange(spark.read.parquet(path), path)
     expected = MT.exchange_corrections(history)
     assert sorted(map(tuple, corrections.collect())) == sorted(map(tuple, expected.collect()))
     after = spark.read.parquet(path)
     assert after.count() == before.count()
     assert MT.exchange_corrections(after).count() == 0
     assert after.drop("exchange").exceptAll(before.drop("exchange")).count() == 0
-    assert MT.repair_exchange(spark, path).count() == 0
+    assert MT.repair_exchange(spark.read.parquet(path), path).count() == 0
 
 
 def test_merge_by_key_replaces_and_adds(spark):
@@ -83,3 +83,14 @@ def test_merge_after_a_failed_one(spark):
     rows().write.parquet(f"{path}/v=2")
     assert results.merge_by_key(rows((2, 3)), path, ["k"]) == 2
     assert _rows(results.read_latest(spark, path, rows().schema), ["k"]) == [(1, 1), (2, 3)]
+
+
+def test_jobs_on_empty_tables(spark):
+    """Each job that keeps a table gives no rows when its input has none."""
+    folder = new_run_dir(spark, "empty")
+    for name in ("tick_messages", "tick_history"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (TP.messages_to_ticks, MT.ema_state_upsert, MT.signals_incremental, MT.bars_merge_late):
+        assert job(spark, folder).collect() == [], job.__name__
+    path = new_run_dir(spark, "empty-repair")
+    assert MT.repair_exchange(MT.partitioned_tick_table(tables.tick_history(spark, folder), path), path).count() == 0

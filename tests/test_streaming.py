@@ -161,3 +161,21 @@ def test_every_late_tick_counts(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
         report = J.late_data_report(spark, ticks, run)
     assert [r.rows_dropped_late for r in report.orderBy("batch_id").collect()] == [0, 0, 0, 20]
+
+
+def test_quote_files_read_in_parts_keep_their_line_numbers(spark):
+    """Made-up quote files, one with a space and a plus sign in its name; a restart publishes only the new one."""
+    folder, run = tempfile.mkdtemp(prefix="quotes-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    line = lambda i: ",".join(["S" + str(i), "E", *[""] * 19, "1.5", "", "09:00:00.000", "", "", "02-03-2026"])
+    expected = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for name, count in (("day 1+a.csv", 400), ("day2.csv", 3)):
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+                out.write("\n".join(["header", *(line(i) for i in range(2, count + 2))]))
+            expected += [(name, i, f"S{i},E,1.5,09:00:00.000,02-03-2026") for i in range(2, count + 2)]
+            found = J.publish_landed_files(spark, f"file://{folder}", f"file://{run}/topic", f"file://{run}/checkpoint")
+            assert sorted((r.file_name, r.line_no, r.value) for r in found.collect()) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert spark.read.parquet(f"{run}/topic/batch_id=1").count() == 3

@@ -166,15 +166,13 @@ def bar_gaps(bars: DataFrame, minutes: int = settings.WINDOW_MINUTES) -> DataFra
 def bars_per_symbol_day(history: DataFrame) -> DataFrame:
     """Per symbol and UTC day of window start: bars, priced ticks, first and last close.
 
-    Ticks are shuffled to remove reloaded copies and again to close the bars,
-    where they are counted too; the daily roll-up then runs over bars.
+    Ticks are shuffled once, by symbol and window: reloaded copies meet there and
+    the bars are closed and counted there. The daily roll-up then runs over bars.
     """
     ticks = valid_ticks(history).filter(is_priced(F.col("price")))
-    ticks = distinct_ticks(ticks.select("seq", "symbol", "price", "event_time", "ingest_time"))
-    windowed = ticks.withColumn(
-        "window_start", window_start("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
-    )
-    bars = windowed.groupBy("symbol", "window_start").agg(
+    start = window_start("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
+    windowed = ticks.select("seq", "symbol", "price", "event_time", "ingest_time", start.alias("window_start"))
+    bars = distinct_ticks(windowed.repartition("symbol", "window_start")).groupBy("symbol", "window_start").agg(
         F.max(F.struct("event_time", "ingest_time", "seq", "price")).alias("_c"),
         F.count(F.lit(1)).alias("_n"),
     )

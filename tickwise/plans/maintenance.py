@@ -20,13 +20,16 @@ from tickwise.sources import results, tables
 
 LOAD_SPLIT = dt.datetime(2026, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 SIGNAL_COLUMNS = ["symbol", "window_start", "window_end", "price", "event_time", "ema_fast", "ema_slow", "signal"]
+SIGNAL_SCHEMA = (
+    "symbol string, window_start timestamp, window_end timestamp, price double, event_time timestamp, "
+    "ema_fast double, ema_slow double, signal string"
+)
 
 
 def write_daily_bars(history: DataFrame, path: str) -> list[dt.date]:
     """Close the history into a bar table partitioned by UTC day; return its days in order."""
     bars = B.history_close(history).withColumn("day", utc_date(F.col("window_start")))
-    bars.write.mode("errorifexists").partitionBy("day").parquet(path)
-    days = bars.sparkSession.read.parquet(path).select("day").distinct().orderBy("day")
+    days = results.write_and_read(bars, path, ["day"]).select("day").distinct().orderBy("day")
     # One row per trading day: the run calendar.
     return [r.day for r in days.collect()]
 
@@ -53,42 +56,37 @@ def signals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         day_bars = read_day(spark, f"{run}/bars", day)
         version = ST.run_day(spark, day_bars, f"{run}/state", f"{run}/signals", SIGNAL_COLUMNS, version)
-    return spark.read.parquet(f"{run}/signals").select(*SIGNAL_COLUMNS)
+    return results.read_sink(spark, f"{run}/signals", SIGNAL_SCHEMA)
 
 
-def merge_late_bars(history_so_far: DataFrame, new_ticks: DataFrame, path: str) -> None:
-    """Recompute the windows touched by ``new_ticks`` over all ticks so far and upsert them.
+def merge_late_bars(new_ticks: DataFrame, path: str) -> None:
+    """Close the windows of ``new_ticks`` and merge them into the stored bars.
 
-    The bar table is partitioned by day and only the days holding a touched
-    window are rewritten (dynamic partition overwrite). The rows to write are
-    checkpointed first because the files they were read from get replaced.
+    The close is the latest tick of its window, so the later of the stored close
+    and that of the new ticks is the close of all ticks so far; older ticks are
+    not read again. The bar table is partitioned by day and only the days with a
+    new tick are read and rewritten (dynamic partition overwrite). The rows to
+    write are checkpointed first because the files they were read from get replaced.
     """
-    spark = new_ticks.sparkSession
-    touched = (
-        B.with_window(B.valid_ticks(new_ticks).filter(F.col("price").isNotNull() & ~F.isnan("price")))
-        .select("symbol", "window_start")
-        .distinct()
-    )
-    ticks = B.with_window(B.valid_ticks(history_so_far)).join(touched, ["symbol", "window_start"], "left_semi")
-    redone = B.history_close(ticks.drop("window_start", "window_end")).withColumn(
-        "day", utc_date(F.col("window_start"))
-    )
-    existing = spark.read.parquet(path)
-    days = redone.select("day").distinct()
-    kept = existing.join(days, "day", "left_semi").join(redone.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti")
-    merged = kept.unionByName(redone).checkpoint(eager=True)
+    new = B.history_close(new_ticks).withColumn("day", utc_date(F.col("window_start"))).checkpoint(eager=True)
+    stored = new.sparkSession.read.schema(new.schema).parquet(path)
+    both = stored.join(new.select("day").distinct(), "day", "left_semi").select(*new.columns).unionByName(new)
+    latest = F.max(F.struct("event_time", "ingest_time", "seq", "price", "window_end")).alias("_c")
+    merged = both.groupBy("symbol", "window_start", "day").agg(latest).select("symbol", "window_start", "day", "_c.*")
+    merged = merged.select(*new.columns).checkpoint(eager=True)
     merged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("day").parquet(path)
 
 
 def bars_merge_late(spark: SparkSession, data_dir: str, split: dt.datetime = LOAD_SPLIT) -> DataFrame:
-    """Bars from an earlier load, then the windows touched by a later load recomputed and merged."""
+    """Bars from an earlier load, then the bars of a later load merged into them."""
     path = new_run_dir(spark, "bars_merge_late") + "/bars"
     history = tables.tick_history(spark, data_dir)
     first = history.filter(F.col("ingest_time") < F.lit(split))
     second = history.filter(F.col("ingest_time") >= F.lit(split))
-    B.history_close(first).withColumn("day", utc_date(F.col("window_start"))).write.partitionBy("day").parquet(path)
-    merge_late_bars(history, second, path)
-    return spark.read.parquet(path).select(*B.BAR_COLUMNS)
+    bars = B.history_close(first).withColumn("day", utc_date(F.col("window_start")))
+    bars.write.partitionBy("day").parquet(path)
+    merge_late_bars(second, path)
+    return spark.read.schema(bars.schema).parquet(path).select(*B.BAR_COLUMNS)
 
 
 def exchange_corrections(ticks: DataFrame) -> DataFrame:
@@ -108,17 +106,16 @@ def apply_exchange_corrections(ticks: DataFrame, corrections: DataFrame) -> Data
     return joined.withColumn("exchange", fixed).select(*ticks.columns)
 
 
-def repair_exchange(spark: SparkSession, table_path: str, partition_column: str = "ingest_day") -> DataFrame:
+def repair_exchange(ticks: DataFrame, table_path: str, partition_column: str = "ingest_day") -> DataFrame:
     """Derive every stored tick's exchange from its symbol and merge the corrections.
 
-    The tick table at ``table_path`` is partitioned by ``partition_column``
+    ``ticks`` reads the tick table at ``table_path``, which is partitioned by ``partition_column``
     (every copy of a seq lies in one partition). Only partitions holding a
     correction are rewritten, by dynamic partition overwrite, after the rows
     to write are checkpointed (the files they come from get replaced). The
     corrections are written beside the table and returned; running again
     finds none.
     """
-    ticks = spark.read.parquet(table_path)
     corrections = exchange_corrections(ticks).checkpoint(eager=True)
     fixed_seq = corrections.select("seq")
     touched = ticks.join(fixed_seq, "seq", "left_semi").select(partition_column).distinct()
@@ -133,6 +130,6 @@ def repair_exchange(spark: SparkSession, table_path: str, partition_column: str
     return corrections
 
 
-def partitioned_tick_table(history: DataFrame, path: str, partition_column: str = "ingest_day") -> None:
-    """Write ticks as a table partitioned by the UTC day they were stored."""
-    history.withColumn(partition_column, utc_date(F.col("ingest_time"))).write.partitionBy(partition_column).parquet(path)
+def partitioned_tick_table(history: DataFrame, path: str, partition_column: str = "ingest_day") -> DataFrame:
+    """Write ticks as a table partitioned by the UTC day they were stored, and return a reader of it."""
+    return results.write_and_read(history.withColumn(partition_column, utc_date(F.col("ingest_time"))), path, [partition_column])

@@ -135,6 +135,10 @@ def retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 # folders of the topic partitions and offset blocks that a load touches.
 OFFSET_BLOCK = 1 << 24
 INGEST_PARTITIONING = [INGEST_STATUS, "partition", "offset_block"]
+INGEST_SCHEMA = (
+    "partition int, offset bigint, value string, symbol string, exchange string, security_type string, price double, "
+    "event_time timestamp, ingest_time timestamp, reason string, status string, offset_block bigint"
+)
 
 
 def _touched_folders(records: DataFrame) -> Column | None:
@@ -195,12 +199,12 @@ def ingest_records(records: DataFrame, table_path: str) -> None:
 
 
 def read_tick_table(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = spark.read.parquet(table_path)
+    stored = results.read_sink(spark, table_path, INGEST_SCHEMA)
     return stored.filter(F.col(INGEST_STATUS) == F.lit("tick")).select(*M.TICK_COLUMNS)
 
 
 def read_quarantine_table(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = spark.read.parquet(table_path)
+    stored = results.read_sink(spark, table_path, INGEST_SCHEMA)
     return stored.filter(F.col(INGEST_STATUS) == F.lit("quarantine")).select(*M.RECORD_KEY, "value", "reason")
 
 

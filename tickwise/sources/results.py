@@ -27,7 +27,16 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # A partitioned write of no rows leaves no file to read a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What was written to ``path`` so far; no rows when nothing was."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

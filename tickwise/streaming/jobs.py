@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +25,10 @@ from tickwise.functions.ticks import is_priced, is_valid_event_time
 from tickwise.functions.timecols import tumbling_window
 from tickwise.operators import messages as M
 from tickwise.operators import signals as S
-from tickwise.plans.feed import encode, has_time, project, wide_rows
+from tickwise.plans.feed import feed_messages
 from tickwise.session import new_run_dir, use_rocksdb_state
 from tickwise.sources import tables
-from tickwise.sources.results import read_latest
+from tickwise.sources.results import read_latest, read_sink
 from tickwise.streaming import sources
 from tickwise.streaming.crossover import stream_crossover as crossover_stream
 
@@ -65,14 +64,6 @@ def run_for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], chec
     )
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """What a sink holds; empty when no batch produced a file."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # --- building blocks ----------------------------------------------------------
 
 
@@ -367,22 +358,22 @@ def signal_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quote files ----------------------------------------------------------------
 
 
-def publish_landed_files(spark: SparkSession, landing_dir: str, topic_dir: str, checkpoint: str) -> DataFrame:
+def publish_landed_files(spark: SparkSession, landing_dir: str, topic_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Turn each quote file landing in ``landing_dir`` into tick messages, once.
 
     The file source records processed files in the checkpoint, so a restart
-    neither repeats nor skips a file. Returns the published messages.
+    neither repeats nor skips a file, and a replayed micro-batch replaces its
+    own folder. Returns the published messages.
     """
-    lines = sources.landed_quote_files(spark, landing_dir)
-    messages = encode(has_time(project(wide_rows(lines))))
-    run_to_parquet(messages, topic_dir, checkpoint)
-    return read_sink(spark, topic_dir, messages.schema)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        feed_messages(sources.numbered_lines(batch)).write.mode("overwrite").parquet(f"{topic_dir}/batch_id={batch_id}")
 
-# --- late data ---------------------------------------------------------------
+    run_for_each_batch(sources.landed_quote_lines(spark, landing_dir, max_files), publish, checkpoint)
+    return read_sink(spark, topic_dir, "file_name string, line_no bigint, value string").drop("batch_id")
 
-LATE_COLUMNS = ["symbol", "price", "event_time", "ingest_time", "window_end", "watermark"]
 
+# --- late data ---------------------------------------------------------------
 
 def late_ticks_into(run: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` step writing a batch's late ticks to a side table.
@@ -391,6 +382,7 @@ def late_ticks_into(run: str, delay_seconds: int = settings.WATERMARK_DELAY_SECO
     watermark that counts for its micro-batch: the latest event time up to the
     micro-batch two before it, less the delay. Each batch stores its own latest
     event time, watermark and number of rows, so a restart goes on from there.
+    Late ticks keep all their columns, with ``window_end`` and ``watermark`` added.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -399,7 +391,7 @@ def late_ticks_into(run: str, delay_seconds: int = settings.WATERMARK_DELAY_SECO
         watermark = F.lit(latest - dt.timedelta(seconds=delay_seconds) if latest else None).cast("timestamp")
         window = tumbling_window("event_time", settings.WINDOW_MINUTES, settings.WINDOW_OFFSET_MINUTES)
         ticks = batch.filter(is_valid_event_time(F.col("event_time"))).withColumn("window_end", window["end"]).withColumn("watermark", watermark)
-        ticks.filter(F.col("window_end") <= F.col("watermark")).select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{run}/late/batch_id={batch_id}")
+        ticks.filter(F.col("window_end") <= F.col("watermark")).write.mode("overwrite").parquet(f"{run}/late/batch_id={batch_id}")
         valid_time = F.when(is_valid_event_time(F.col("event_time")), F.col("event_time"))
         batch.agg(F.max(valid_time).alias("latest"), F.count(F.lit(1)).alias("input_rows")).withColumn("watermark", watermark).write.mode(
             "overwrite"
@@ -431,6 +423,31 @@ def late_data_report(spark: SparkSession, ticks: DataFrame, run: str) -> DataFra
     )
 
 
+LATE_TICK_SCHEMA = (
+    "partition int, offset bigint, symbol string, price double, event_time timestamp, ingest_time timestamp, "
+    "window_end timestamp, watermark timestamp"
+)
+
+
+def topic_late_ticks(messages: DataFrame, run: str) -> DataFrame:
+    """The ticks of a topic stream that come too late for their window, one row for each record.
+
+    They are appended to a side table in ``run`` while the stream runs, where they can be
+    counted and merged later; rerunning on ``run`` resumes. A record that was exported
+    again counts once, with the micro-batch that first brought it.
+    """
+    write = late_ticks_into(run)
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, batch_id, f"{run}/keys")
+        ticks = M.keep_valid(M.decode(new)).select(*M.RECORD_KEY, "symbol", "price", "event_time", "ingest_time")
+        write(ticks, batch_id)
+        new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+
+    run_for_each_batch(messages, sort_out, f"{run}/checkpoint")
+    return read_sink(messages.sparkSession, f"{run}/late", LATE_TICK_SCHEMA).drop("batch_id")
+
+
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-tick counts per micro-batch of the tick-history bar stream."""
     run = new_run_dir(spark, "stream_late_data")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.sources import tables
@@ -41,19 +41,33 @@ def tick_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stream(spark, data_dir, "tick_messages", tables.TICK_MESSAGES)
 
 
-def landed_quote_files(spark: SparkSession, landing_dir: str, max_files: int | None = 1) -> DataFrame:
-    """Quote files as they land, one row per line: ``file_name``, ``line_no`` (from 1), ``line``.
+def landed_quote_lines(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """Lines of quote files as they land: ``file_name``, ``block`` (where its part of the file starts), ``line``.
 
-    Each file is read whole, so its lines are numbered exactly and the file
-    is processed once, in one micro-batch. Line breaks are ``\\n``; a carriage
+    Large files are read in several parts. Line breaks are ``\\n``; a carriage
     return before it stays in the line. The file name is the last path part.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(landing_dir, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value").alias("content"),
+    # Paths are URL-encoded, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.text(landing_dir).select(
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("file_name", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + F.lit(1)).cast("bigint").alias("line_no"), "line")
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """The lines of one micro-batch with ``line_no``, counted from 1 in each file.
+
+    A block is read in order by one task, so a line's place in it is its row
+    number less that of the block's first row; the lines of the file's earlier
+    blocks come on top. Only one row for each block is shuffled for that.
+    """
+    rows = batch.withColumn("_row", F.monotonically_increasing_id())
+    blocks = rows.groupBy("file_name", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + F.lit(1)).alias("_shift"))
+    return rows.join(offsets, ["file_name", "block"]).select("file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
