@@ -55,3 +55,28 @@ def test_planted_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == planted and len(found) == len(planted)
     assert leaks(docs, bench.limit(0)).count() == 0
     assert leaks(docs.limit(0), bench).count() == 0
+
+
+def edited(draw, item, vocabulary, rate):
+    copy = []
+    for word in item:
+        kind = draw.random() / rate
+        copy += [word] if kind >= 1 else [[], [draw.choice(vocabulary)], [word, draw.choice(vocabulary)]][int(kind * 3)]
+    return copy
+
+
+def test_every_copy_that_reaches_the_score_is_found(spark):
+    """Items of common words that leaked into most documents, edited up to every second word."""
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [[draw.choice(vocabulary) for _ in range(n)] for n in (3, 4, 5, 8, 12, 20, 30)]
+    docs = []
+    for i in range(420):
+        around = [[draw.choice(vocabulary) for _ in range(draw.randrange(12))] for _ in range(2)]
+        docs.append(around[0] + edited(draw, items[i % 7], vocabulary, draw.choice([0.1, 0.3, 0.5])) + around[1])
+    spread = [[x for word in item for x in (word, "between")] for item in items]
+    docs += spread
+    expected = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if plain_score(text, item) >= MATCH * len(item) / 2}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    found = leaks(rows, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")).collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.item_id) for r in found} == expected

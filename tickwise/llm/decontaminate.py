@@ -1,11 +1,11 @@
 """Finding benchmark items inside training documents, exact or edited.
 
-Word trigrams of the items that chance alone would hardly produce in the corpus
-are the seeds. How often chance would produce one is estimated from the word
-frequencies of the whole corpus, so a passage that leaked thousands of times is
-still a seed, while a run of function words is none. A document that holds a seed
-is aligned with the seed's item around that place by Smith-Waterman, which scores
-copies with words changed, added or left out.
+A pair is two neighbouring words of an item that stand in a document in their order,
+with at most one other word between. Every copy that reaches the asked score holds a
+number of its item's pairs that follows from the item's length alone (``least_pairs``).
+Places with that many pairs are aligned with the item by Smith-Waterman, which scores
+copies with words changed, added or left out. So no copy is passed over, however large
+the corpus is and however often an item has leaked.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tickwise.llm import words
 from tickwise.llm.tables import arrow_map
 
-SEED_WORDS = 3
+LEAST_WORDS = 3
 ITEMS_AT_ONCE = 20_000
-CHANCE_HITS = 1.0
+HITS_AT_ONCE = 1 << 20
+FILTER_BITS = 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 ALIGN_CELLS = 1 << 20
 
@@ -50,65 +51,104 @@ def align(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return best, end
 
 
+def least_pairs(lengths: np.ndarray, least: float) -> np.ndarray:
+    """The fewest pairs in an alignment that reaches the share ``least`` of the score of items of these lengths.
+
+    Where two matched words in a row are no pair, either an item's word is passed
+    over, which costs its match and an error, or two words are added, which costs two errors.
+    With p pairs an item of n words therefore scores at most (n + 3 * p + 3) / 2.
+    """
+    return np.maximum(np.ceil(((2 * MATCH * least - 1) * lengths - 3) / 3 - 1e-9), 1).astype(np.int64)
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return words.mix(words.mix(first) + second)
+
+
 class _Items:
-    """Some benchmark items: their words, and their trigrams as sorted seeds."""
+    """Some benchmark items: their words, and the pairs to look for, sorted by hash."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], least: float):
         found = [words.words(part, words.NOT_LETTERS, words.LOWER) for part in words.slices(pa.array(texts, pa.large_string()), 1 << 40)][0]
         self.ids, self.hash, self.doc = ids, found.hash, found.doc
         self.starts = np.searchsorted(found.doc, np.arange(len(ids) + 1))
-        self.at, self.seeds = words.windows(found, SEED_WORDS)
-        self._sort()
-
-    def _sort(self) -> None:
-        order = np.argsort(self.seeds, kind="stable")
-        self.at, self.seeds = self.at[order], self.seeds[order]
-
-    def keep_rare(self, frequency: dict[int, int], total: int) -> None:
-        """Keep the trigrams that chance would put into the whole corpus fewer than ``CHANCE_HITS`` times."""
-        share = np.array([frequency.get(h, 0) for h in self.hash.view(np.int64).tolist()]) / max(total, 1)
-        chance = total * np.prod([share[self.at + i] for i in range(SEED_WORDS)], axis=0)
-        # An item of common words alone keeps its rarest trigram, so that every item can be found.
+        self.lengths = np.diff(self.starts)
+        at = np.flatnonzero((self.doc[:-1] == self.doc[1:]) & (self.lengths[self.doc[:-1]] >= LEAST_WORDS))
+        # Of three words, the outer two alone can reach half the score.
+        outer = self.starts[:-1][self.lengths == 3]
+        self.at = np.concatenate([at, outer])
+        self.pairs = _pair(self.hash[self.at], self.hash[np.concatenate([at + 1, outer + 2])])
+        self._drop_common(least)
+        order = np.argsort(self.pairs, kind="stable")
+        self.at, self.pairs = self.at[order], self.pairs[order]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.pairs >> np.uint64(64 - FILTER_BITS)] = True
+
+    def _drop_common(self, least: float) -> None:
+        """Leave out the pairs that most items hold, and ask for as many fewer.
+
+        A copy that holds n pairs of its item still holds n - k when k of them are not looked for.
+        """
+        needed = least_pairs(self.lengths, least)
+        dropped = needed // 2
+        _, name, times = np.unique(self.pairs, return_inverse=True, return_counts=True)
         item = self.doc[self.at]
-        least = np.full(len(self.ids), np.inf)
-        np.minimum.at(least, item, chance)
-        rare = (chance < CHANCE_HITS) | (chance == least[item])
-        self.at, self.seeds = self.at[rare], self.seeds[rare]
-
-
-def _frequencies(docs: DataFrame, names: np.ndarray) -> tuple[dict[int, int], int]:
-    """How often the given words stand in all documents, and the number of all words."""
-    wanted = np.unique(names)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, total = np.zeros(len(wanted) + 1, np.int64), 0
-        for batch in batches:
-            for texts in words.slices(batch.column("text")):
-                found = words.words(texts, words.NOT_LETTERS, words.LOWER).hash
-                at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                times += np.bincount(np.where(wanted[at] == found, at, len(wanted)), minlength=len(wanted) + 1)
-                total += len(found)
-        some = np.flatnonzero(times[:-1])
-        yield pa.RecordBatch.from_pydict({"word": np.append(wanted[some].view(np.int64), 0), "n": np.append(times[some], total), "all": np.append(np.zeros(len(some), bool), True)})
-
-    rows = docs.mapInArrow(count, "word long, n long, all boolean").groupBy("all", "word").agg(F.sum("n").alias("n")).collect()
-    return {r.word: r.n for r in rows if not r["all"]}, sum(r.n for r in rows if r["all"])
+        order = np.lexsort((-times[name], item))
+        rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+        kept = order[rank >= dropped[item[order]]]
+        self.at, self.pairs, self.needed = self.at[kept], self.pairs[kept], needed - dropped
+
+
+def _hits(items: _Items, found: words.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in the text and in the items where a copy's pairs begin, for whole documents at a time."""
+    places, firsts, counts = [], [], []
+    for step in (1, 2):
+        pairs = _pair(found.hash[:-step], found.hash[step:])
+        at = np.flatnonzero(items.filter[pairs >> np.uint64(64 - FILTER_BITS)] & (found.doc[:-step] == found.doc[step:]))
+        first, last = (np.searchsorted(items.pairs, pairs[at], side) for side in ("left", "right"))
+        places.append(at[last > first])
+        firsts.append(first[last > first])
+        counts.append((last - first)[last > first])
+    place, first, times = (np.concatenate(x) for x in (places, firsts, counts))
+    order = np.argsort(place, kind="stable")
+    place, first, times = place[order], first[order], times[order]
+    ends, doc = np.cumsum(times), found.doc[place]
+    low = 0
+    while low < len(place):
+        # As many documents as stay under the limit, and one at least.
+        high = int(np.searchsorted(ends, ends[low] - times[low] + HITS_AT_ONCE, "right"))
+        if high < len(place):
+            high = int(np.searchsorted(doc, doc[high]))
+        if high <= low:
+            high = int(np.searchsorted(doc, doc[low], "right"))
+        own = slice(low, high)
+        low = high
+        at = np.repeat(place[own], times[own])
+        seed = items.at[np.arange(len(at)) + np.repeat(first[own] - np.cumsum(times[own]) + times[own], times[own])]
+        item = items.doc[seed]
+        order = np.argsort(item * len(found.hash) + at)
+        at, seed, item = at[order], seed[order], item[order]
+        # A copy is at most twice as long as its item: enough pairs have to follow within that length.
+        last = np.arange(len(at)) + items.needed[item] - 1
+        inside = last < len(at)
+        last = np.minimum(last, len(at) - 1)
+        good = inside & (item[last] == item) & (found.doc[at[last]] == found.doc[at]) & (at[last] - at < 2 * items.lengths[item])
+        yield at[good], seed[good]
 
 
 def _find(items: _Items, least: float):
-    lengths = np.diff(items.starts)
+    lengths = items.lengths
 
     def find(batch: pa.RecordBatch) -> Iterator[dict]:
         for texts in words.slices(batch.column("text")):
             found = words.words(texts, words.NOT_LETTERS, words.LOWER)
-            at, grams = words.windows(found, SEED_WORDS)
-            first, last = (np.searchsorted(items.seeds, grams, side) for side in ("left", "right"))
-            times = last - first
-            hit = np.repeat(np.arange(len(at)), times)
-            seed = np.arange(len(hit)) - np.repeat(np.cumsum(times) - times - first, times)
-            item, doc = items.doc[items.at[seed]], found.doc[at[hit]]
-            # Seeds of one copy lie near one diagonal; one alignment serves all within an item's length.
-            begin = at[hit] - (items.at[seed] - items.starts[item])
+            hits = list(_hits(items, found))
+            if not hits:
+                continue
+            at, seed = (np.concatenate(x) for x in zip(*hits))
+            item, doc = items.doc[seed], found.doc[at]
+            # Pairs of one copy lie near one diagonal; one alignment serves all within an item's length.
+            begin = at - (seed - items.starts[item])
             cell = begin // np.maximum(lengths[item], 1)
             _, one = np.unique(np.stack([doc, item, cell]), axis=1, return_index=True)
             doc, item, begin = doc[one], item[one], cell[one] * lengths[item[one]]
@@ -156,6 +196,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     without case for A-Z. Items and documents that are NULL, or items with fewer
     than three words, match nothing. Rows with equal ids give a row each.
 
+    For a ``least`` of 0.5 or more, every such pair is found. Below that, copies
+    more than twice as long as their item, or without two of its neighbouring
+    words close together, can be missed.
+
     Items are sent to the tasks ``ITEMS_AT_ONCE`` at a time, so what a task holds
     is bounded, and a larger benchmark takes several passes over the documents.
     """
@@ -165,9 +209,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     parts, held = [], []
 
     def search(some: list) -> DataFrame:
-        own = _Items([r.item_id for r in some], [r.text for r in some])
-        if len(own.at):
-            own.keep_rare(*_frequencies(rows.select("text"), own.hash))
+        own = _Items([r.item_id for r in some], [r.text for r in some], least)
         found = arrow_map(rows, _find(own, least), f"doc_id {kind}, item long, score double, last_word long")
         names = rows.sparkSession.createDataFrame(list(enumerate(own.ids)), f"item long, item_id {item_kind}")
         return found.join(F.broadcast(names), "item").select("doc_id", "item_id", "score", "last_word")
