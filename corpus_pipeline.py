@@ -26,13 +26,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each class of near copies.
 
-    Rows with equal ids are told apart by their texts, and of equal rows one stays.
+    Rows with equal ids, or without one, are told apart by the hashes of their
+    texts, and of equal rows one stays.
     """
-    rows = docs.withColumns({"_place": F.coalesce("doc_id", F.lit(LAST)), "_copy": F.xxhash64("text")})
-    classes = jaccard.similar_documents(rows.select("_place", "text"), id_column="_place")
-    firsts = classes.where("_place = component_id").select("_place").distinct()
-    once = F.row_number().over(Window.partitionBy("_place", "_copy").orderBy("_copy"))
-    return rows.join(firsts, "_place", "left_semi").withColumn("_once", once).where("_once = 1").select(*docs.columns)
+    rows = docs.withColumn("_row", F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("copy")))
+    classes = jaccard.similar_documents(rows.select("_row", "text"), id_column="_row")
+    firsts = classes.where("_row = component_id").select("_row").distinct()
+    once = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return rows.join(firsts, "_row", "left_semi").withColumn("_once", once).where("_once = 1").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Survivors of near copies in made-up tables with missing and repeated ids."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_one_document_of_each_class_stays(spark):
+    base = [f"w{i}" for i in range(60)]
+    copies = [" ".join([*base, f"end{i}"]) for i in range(6)]
+    other = [" ".join(f"{x}{i}" for i in range(60)) for x in "abc"]
+    rows = [(None, copies[0]), (None, copies[1]), (None, copies[1]), (None, other[0]), (7, other[1]), (7, other[1] + " end"), (7, other[2]), (9, other[2] + " end"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    of = lambda start: [d for d, t in found if t and t.startswith(start)]
+    assert (of("w0"), of("a0"), of("b0"), of("c0")) == ([None], [None], [7], [7])
+    assert (None, None) in found and (8, "") in found and len(found) == 6
