@@ -65,3 +65,22 @@ def test_classes_equal_brute_force(spark, monkeypatch, limit):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_documents(empty).collect() == []
+
+
+def test_rows_without_id_are_read_once(spark, monkeypatch):
+    """The texts that are joined to their sets do not grow with the square of the rows without an id."""
+    joined = spark.sparkContext.accumulator(0)
+    plain = jaccard.arrow_map
+
+    def counted(df, function, schema):
+        def run(batch):
+            if "wanted" in batch.schema.names:
+                joined.add(batch.num_rows)
+            yield from function(batch)
+
+        return plain(df, run, schema)
+
+    monkeypatch.setattr(jaccard, "arrow_map", counted)
+    rows = [(None, " ".join(f"{i // 2}w{j}" for j in range(40)) + " end" * (i % 2)) for i in range(60)]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 60 and 0 < joined.value <= 120

@@ -66,6 +66,7 @@ def _profiles(n: int, percent: int):
                 points.append(count_tree.point(own).tobytes())
             yield {
                 "id": batch.column("id")[rows],
+                "copy": batch.column("copy")[rows],
                 "n_shingles": sizes.astype(np.int64),
                 "set_id": pa.array(ids, mask=sizes == 0),
                 "keys": pa.array(keys, pa.list_(pa.int64())),
@@ -186,35 +187,39 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Rows with equal ids each keep their row and their own class. A row with a
     NULL id takes the smallest id of its class, or NULL when there is none.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).withColumn("copy", F.xxhash64("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     profiles = stored(
-        arrow_map(rows, _profiles(words_each, percent), f"id {id_type}, n_shingles long, set_id long, keys array<long>, point binary"),
+        arrow_map(rows, _profiles(words_each, percent), f"id {id_type}, copy long, n_shingles long, set_id long, keys array<long>, point binary"),
         "shingle-profiles",
     )
     keys = profiles.select(F.explode("keys").alias("key"), "set_id")
     blocks = grouped(keys, ["key"], ["set_id"]).mapInArrow(_shared_keys, "block long, set_id long").distinct()
     points = profiles.where("point is not null").groupBy("set_id").agg(
-        F.first("point").alias("point"), F.first("n_shingles").alias("size"), F.min("id").alias("id")
+        F.first("point").alias("point"), F.first("n_shingles").alias("size"), F.min(F.struct("id", "copy")).alias("row")
     )
     blocks = tiles(blocks, "block", "set_id", BLOCK_ROWS).join(points.select("set_id", "size", "point"), "set_id")
     families = connected(
         grouped(blocks, ["block", "tile"], ["set_id"]).mapInArrow(_block_links(percent), "a long, b long")
     )
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    members = families.join(points.select(F.col("set_id").alias("node"), "id"), "node").select(
-        "id", F.col("node").alias("wanted"), F.col("root").alias("family")
+    members = families.join(points.select(F.col("set_id").alias("node"), "row"), "node").select(
+        "row.id", "row.copy", F.col("node").alias("wanted"), F.col("root").alias("family")
     )
 
     def shingles(batch: pa.RecordBatch) -> Iterator[dict]:
         for part, at, hashes, _, ids in _sets(batch, words_each):
+            own = np.flatnonzero(ids == batch.column("wanted")[part].to_numpy())
+            own = pa.array(own[np.unique(ids[own], return_index=True)[1]])  # equal rows give their set once
             yield {
-                "set_id": ids, "wanted": batch.column("wanted")[part], "family": batch.column("family")[part],
-                "shingles": pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64)),
+                "set_id": pa.array(ids).take(own), "family": batch.column("family")[part].take(own),
+                "shingles": pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64)).take(own),
             }
 
-    texts = rows.alias("r").join(members.alias("m"), F.col("r.id").eqNullSafe(F.col("m.id"))).select("text", "wanted", "family")
-    sets = arrow_map(texts, shingles, "set_id long, wanted long, family long, shingles array<long>").where("set_id = wanted")
+    # Rows with equal ids, or without one, are told apart by their texts, so each set's text is read once.
+    same = F.col("r.id").eqNullSafe(F.col("m.id")) & (F.col("r.copy") == F.col("m.copy"))
+    texts = rows.alias("r").join(members.alias("m"), same).select("text", "wanted", "family")
+    sets = arrow_map(texts, shingles, "set_id long, family long, shingles array<long>")
     links = connected(
         grouped(tiles(sets, "family", "set_id", FAMILY_ROWS), ["family", "tile"]).mapInArrow(_true_links(words_each, percent), "a long, b long")
     )
