@@ -80,3 +80,10 @@ def test_containment_is_close_to_the_true_share():
 @pytest.mark.parametrize("some", [[], [(None, "a b"), (None, "c d"), (4, "e f g"), (4, "e f g"), (None, None)]])
 def test_edited_texts_odd_ids(spark, some):
     assert fingerprints.edit_stability(spark.createDataFrame(some, "doc_id long, text string")).count() == len(some)
+
+
+def test_short_text_inside_its_long_neighbour(spark):
+    long = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(long) if i % 2 else " ".join(long[i * 20 : i * 20 + 12]) for i in range(40)]
+    found = fingerprints.edit_stability(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.near_next for r in found] == [1] * 40

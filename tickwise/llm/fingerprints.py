@@ -27,19 +27,27 @@ LEAST_HASHES = 32
 SHINGLE_WORDS = 5
 
 
-def sketches(texts: list[str], words_each: int = SHINGLE_WORDS, fraction: float = FRACTION) -> list[np.ndarray]:
-    """The sketch of each text, as ascending 64-bit hashes; a text without words has an empty one."""
-    limit, out = np.uint64(int(fraction * 2**64)), []
+def shingles(texts: list[str], words_each: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """All shingles of each text, as ascending 64-bit hashes."""
+    out = []
     for part in words.slices(pa.array(texts, pa.large_string())):
         count = len(part.starts) - 1
         doc, hashes = words.shingle_sets(words.words(part), count, words_each)
         at = np.searchsorted(doc, np.arange(count + 1))
-        for first, last in zip(at[:-1], at[1:]):
-            own = hashes[first:last]
-            out.append(own[: max(LEAST_HASHES, int(np.searchsorted(own, limit)))])
+        out += [hashes[first:last] for first, last in zip(at[:-1], at[1:])]
     return out
 
 
+def sketch(hashes: np.ndarray, fraction: float = FRACTION) -> np.ndarray:
+    """The part of a text's shingles that its fingerprint keeps."""
+    return hashes[: max(LEAST_HASHES, int(np.searchsorted(hashes, np.uint64(int(fraction * 2**64)))))]
+
+
+def sketches(texts: list[str], words_each: int = SHINGLE_WORDS, fraction: float = FRACTION) -> list[np.ndarray]:
+    """The sketch of each text, as ascending 64-bit hashes; a text without words has an empty one."""
+    return [sketch(own, fraction) for own in shingles(texts, words_each)]
+
+
 def written(sketch: np.ndarray) -> str:
     """A sketch as text: 16 hexadecimal digits for each hash, ascending."""
     return sketch.astype(">u8").tobytes().hex()
@@ -49,8 +57,20 @@ def read(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), ">u8").astype(np.uint64)
 
 
+def held_share(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of the smaller of two sets of hashes that the other set holds; 1 for two empty sets, 0 for one."""
+    fewer = min(len(a), len(b))
+    return float(np.isin(a, b, assume_unique=True).sum() / fewer) if fewer else float(len(a) == len(b))
+
+
 def containment(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> float:
-    """Estimated share of the smaller shingle set that the other set holds; 1 for two empty sets, 0 for one."""
+    """``held_share`` of two texts' shingles, estimated from their sketches.
+
+    Beside a long text only a short text's hashes below ``fraction`` can be
+    compared. With the default, a text of n shingles has none there in (15/16)^n
+    of cases, and the estimate is then 0: under 1 % of cases from 72 shingles on.
+    Where the texts are at hand, ``held_share`` of their ``shingles`` is exact.
+    """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     limit = np.uint64(int(fraction * 2**64))
@@ -78,6 +98,7 @@ def edit_stability(docs: DataFrame, id_column: str = "doc_id", text_column: str
     last. The last ``n_chars // 3`` code points make way for as many from the
     start of the neighbour's text, or for all of it. NULL reads as empty text.
     NULL ids come first in descending order; rows with equal ids follow by the hash of their text.
+    ``near_edited`` and ``near_next`` compare all shingles of both texts, so they are exact for texts of any length.
 
     Documents are dealt into ranges of ids. The first of a range also goes to the
     end of the range before it, so every neighbour is at hand and each text is
@@ -108,15 +129,15 @@ def edit_stability(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 held = rows[-1:]
                 pairs = [(i, a, rows[i + 1][1]) for i, (_, a, end) in enumerate(rows[:-1]) if not end]
                 edited = [a[: len(a) - len(a) // 3] + b[: len(a) // 3] for _, a, b in pairs]
-                own, changed = sketches([r[1] for r in rows]), sketches(edited)
+                own, changed = shingles([r[1] for r in rows]), shingles(edited)
                 yield as_batch({
                     "id": pa.array([rows[i][0] for i, _, _ in pairs], pa.int64()),
                     "n_chars": pa.array([len(a) for _, a, _ in pairs], pa.int64()),
                     "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-                    "fingerprint": pa.array([written(own[i]) for i, _, _ in pairs], pa.string()),
-                    "edited_fingerprint": pa.array([written(s) for s in changed], pa.string()),
-                    "near_edited": pa.array([containment(own[i], s) for (i, _, _), s in zip(pairs, changed)], pa.float64()),
-                    "near_next": pa.array([containment(own[i], own[i + 1]) for i, _, _ in pairs], pa.float64()),
+                    "fingerprint": pa.array([written(sketch(own[i])) for i, _, _ in pairs], pa.string()),
+                    "edited_fingerprint": pa.array([written(sketch(s)) for s in changed], pa.string()),
+                    "near_edited": pa.array([held_share(own[i], s) for (i, _, _), s in zip(pairs, changed)], pa.float64()),
+                    "near_next": pa.array([held_share(own[i], own[i + 1]) for i, _, _ in pairs], pa.float64()),
                 })
 
     return ranged.select("id", "text", "closing").mapInArrow(
