@@ -47,3 +47,9 @@ def test_notices_may_differ_in_a_word(spark):
     notice[9] = "or/and without"
     docs = spark.createDataFrame([(1, "start " + " ".join(notice) + " end"), (2, "use in source and nothing else"), (3, "Released under the MIT License.")], "doc_id long, text string")
     assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == ["bsd", "", "mit"]
+
+
+def test_phrases_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "AGPL"), (2, "under the agpl, agpl version 3"), (3, "no notice"), (4, "gnu agpl agplv3")], "doc_id long, text string")
+    found = scan_licenses(docs, {"agpl": "agpl", "gnu agpl": "gnu"}).orderBy("doc_id").collect()
+    assert [(r.n_base, r.first_word, r.last_word, r.base_labels) for r in found] == [(1, 0, 0, "agpl"), (2, 2, 3, "agpl"), (0, None, None, ""), (2, 0, 1, "agpl,gnu")]

@@ -6,8 +6,8 @@ template holds (the matching statistics). Long runs of one template that follow
 other closely are chained into a span, and a span that covers enough of the template
 gives the document the template's label.
 
-Only words that continue a pair found in a template reach the automaton, so almost all
-of a document is passed over by array operations.
+Only words that continue a pair found in a template, or are a whole phrase, reach the
+automaton, so almost all of a document is passed over by array operations.
 """
 
 from __future__ import annotations
@@ -127,9 +127,11 @@ class Scanner:
         runs = [numbers[a:b].tolist() for a, b in zip(split[:-1], split[1:])]
         self.automaton = Automaton(runs, len(phrases))
         self.pairs = np.unique([a * len(self.names) + b for run in runs for a, b in zip(run, run[1:])])
+        self.alone = np.zeros(len(self.names), bool)
+        self.alone[[run[0] for run in runs[: len(phrases)] if len(run) == 1]] = True
 
     def runs(self, found: words.Words) -> Iterator[tuple[int, int, list[int]]]:
-        """(document, place of the first word, word numbers) of each stretch whose neighbours all stand together in a template."""
+        """(document, place of the first word, word numbers) of each stretch whose neighbours all stand together in a template, and of phrases of one word."""
         at = np.minimum(np.searchsorted(self.names, found.hash), len(self.names) - 1)
         known = self.names[at] == found.hash
         pair = at[:-1] * len(self.names) + at[1:]
@@ -137,6 +139,11 @@ class Scanner:
         edge = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
         for first, last in edge.reshape(-1, 2).tolist():
             yield int(found.doc[first]), first, at[first : last + 1].tolist()
+        apart = known & self.alone[at]
+        apart[:-1] &= ~joined
+        apart[1:] &= ~joined
+        for place in np.flatnonzero(apart).tolist():
+            yield int(found.doc[place]), place, [int(at[place])]
 
     def scan(self, found: words.Words) -> tuple[dict[int, list[int]], dict[int, set[str]], dict[int, list[Span]]]:
         """By document: starts of whole phrases, their labels, and spans that cover a template."""
