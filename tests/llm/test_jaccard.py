@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -84,3 +85,21 @@ def test_rows_without_id_are_read_once(spark, monkeypatch):
     rows = [(None, " ".join(f"{i // 2}w{j}" for j in range(40)) + " end" * (i % 2)) for i in range(60)]
     found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(found) == 60 and 0 < joined.value <= 120
+
+
+def test_no_task_holds_all_sets_of_a_common_key(spark, monkeypatch):
+    plain = jaccard._shared_keys
+
+    def watched(batches):
+        held = list(batches)
+        keys = [k for batch in held for k in batch.column("key").to_pylist()]
+        if max(Counter(keys).values(), default=0) >= 8:
+            raise ValueError("all rows of a common key came to one task")
+        yield from plain(iter(held))
+
+    monkeypatch.setattr(jaccard, "_shared_keys", watched)
+    monkeypatch.setattr(jaccard, "CROWD", 8, raising=False)
+    monkeypatch.setattr(jaccard, "SAMPLE", 1, raising=False)
+    rows = made_up_texts()
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((tuple(r) for r in found), key=str) == classes(rows)

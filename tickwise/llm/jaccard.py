@@ -37,6 +37,8 @@ from tickwise.llm.tables import arrow_map, as_batch, bounds, grouped, stored, ti
 BLOCK_ROWS = 8192
 FAMILY_ROWS = 2048
 SMALL_BLOCK = 8
+CROWD = 1 << 16
+SAMPLE = 64
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -90,6 +92,23 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch({"block": np.repeat(names, sizes)[many], "set_id": set_id[many]})
 
 
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """(block, set_id) of the sets that share a key; keys with equal members give one block.
+
+    A task names the blocks of most keys from their sorted rows. Keys of about
+    ``CROWD`` sets or more, recognised by one set in ``SAMPLE``, are summed up before
+    they are shuffled, so no task holds all their rows. Either way gives every block.
+    """
+    keys = profiles.select(F.explode("keys").alias("key"), "set_id")
+    crowded = F.broadcast(stored(
+        keys.where(F.pmod("set_id", F.lit(SAMPLE)) == 0).groupBy("key").count().where(F.col("count") >= CROWD // SAMPLE).select("key"), "crowded-keys"
+    ))
+    few = grouped(keys.join(crowded, "key", "left_anti"), ["key"], ["set_id"]).mapInArrow(_shared_keys, "block long, set_id long")
+    many = keys.join(crowded, "key", "left_semi").distinct()
+    names = many.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("block")).where("n > 1")
+    return few.unionByName(many.join(F.broadcast(names), "key").select("block", "set_id")).distinct()
+
+
 def _forest(labels: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from each member to the smallest member of its component."""
     moved = np.flatnonzero(labels != np.arange(len(labels)))
@@ -193,12 +212,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         arrow_map(rows, _profiles(words_each, percent), f"id {id_type}, copy long, n_shingles long, set_id long, keys array<long>, point binary"),
         "shingle-profiles",
     )
-    keys = profiles.select(F.explode("keys").alias("key"), "set_id")
-    blocks = grouped(keys, ["key"], ["set_id"]).mapInArrow(_shared_keys, "block long, set_id long").distinct()
     points = profiles.where("point is not null").groupBy("set_id").agg(
         F.first("point").alias("point"), F.first("n_shingles").alias("size"), F.min(F.struct("id", "copy")).alias("row")
     )
-    blocks = tiles(blocks, "block", "set_id", BLOCK_ROWS).join(points.select("set_id", "size", "point"), "set_id")
+    blocks = tiles(_blocks(profiles), "block", "set_id", BLOCK_ROWS).join(points.select("set_id", "size", "point"), "set_id")
     families = connected(
         grouped(blocks, ["block", "tile"], ["set_id"]).mapInArrow(_block_links(percent), "a long, b long")
     )
