@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_repeats, decontaminate, fingerprints, jaccard, licenses, pieces, quality, repeats, token_files, urls
+from tickwise.llm import byte_repeats, decontaminate, fingerprints, jaccard, languages, licenses, pieces, quality, repeats, token_files, urls
 from tickwise.session import new_run_dir
 from tickwise.sources.tables import read_table
 
@@ -80,6 +80,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of all documents, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    profiles = languages.fit(docs.where(~held_out))
+    return languages.predict(docs.select("doc_id", "text"), profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of an edited copy of each, and how alike they are."""
     return fingerprints.edit_stability(_documents(spark, data_dir))

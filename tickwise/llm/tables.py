@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.session import new_run_dir
 from tickwise.sources.results import write_and_read
@@ -103,5 +104,24 @@ def arrow_map(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]
     return df.mapInArrow(run, schema)
 
 
+def extended(df: DataFrame, inputs: dict[str, Column], function: Callable[[pa.RecordBatch], Iterator[tuple[slice, dict]]], added: str) -> DataFrame:
+    """``df`` with the columns ``added`` (a schema), computed from ``inputs`` an Arrow batch at a time.
+
+    ``function`` gives the new columns for one slice of rows after the other. Columns of
+    ``df`` can have any names; those that ``added`` has too are replaced.
+    """
+    new = T.StructType.fromDDL(added)
+    columns = [c for c in df.columns if c not in new.names]
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.struct(*(c.alias(name) for name, c in inputs.items())).alias("inputs"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, values in function(pa.RecordBatch.from_struct_array(batch.column("inputs"))):
+                yield as_batch({"row": batch.column("row")[part], **values})
+
+    found = rows.mapInArrow(run, T.StructType([rows.schema["row"], *new.fields]))
+    return found.select(*(F.col(f"row.`{c}`") for c in columns), *(F.col(c) for c in new.names))
+
+
 def as_batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: v if isinstance(v, (pa.Array, pa.ChunkedArray)) else pa.array(v) for k, v in columns.items()})
