@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_repeats, decontaminate, fingerprints, jaccard, languages, licenses, pieces, quality, repeats, token_files, urls
+from tickwise.llm import byte_repeats, decontaminate, fingerprints, jaccard, languages, licenses, pieces, quality, repeats, resampling, token_files, urls
 from tickwise.session import new_run_dir
 from tickwise.sources.tables import read_table
 
@@ -93,6 +93,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.edit_stability(_documents(spark, data_dir))
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn so that their words follow those of the benchmark."""
+    found = resampling.resample(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark", ["item_id", "text"]), share=0.1)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def copied_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any string of 400 bytes that occurs twice."""
     found = byte_repeats.remove_copies(_documents(spark, data_dir))
