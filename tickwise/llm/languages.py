@@ -12,7 +12,6 @@ the alphabet never decides. Texts are counted whole, in slices of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import words
 from tickwise.llm.tables import arrow_map, bounds, extended
+from tickwise.workers import kept
 
 PROFILE = 400
 MOST_LANGUAGES = 1000
@@ -38,7 +38,6 @@ class Counts(NamedTuple):
     n: np.ndarray
 
 
-@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point the letter in lower case, or a blank."""
     lower = [c.lower() if c.isalpha() else " " for c in map(chr, range(0x110000))]
@@ -54,7 +53,7 @@ def gram_counts(texts: list[str]) -> Counts:
     if not texts:
         return Counts(*np.zeros((3, 0), np.int64))
     codes = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32)
-    codes = _letters()[codes]
+    codes = kept("letters", 0, _letters)[codes]
     letter = codes != _BLANK
     keep = letter.copy()
     keep[:-1] |= letter[1:]  # one blank before each word

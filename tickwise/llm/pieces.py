@@ -14,9 +14,8 @@ their own, and each distinct word once for as long as the cache holds it.
 
 from __future__ import annotations
 
-import re
+import pickle
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,17 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm import piece_batches
 from tickwise.llm import words as byte_words
+from tickwise.llm.known_words import KnownWords
+from tickwise.llm.tables import extended
+from tickwise.workers import kept
 
 SPACE = "▁"
-CACHE_WORDS = 1 << 17
+CACHE_WORDS = 1 << 20
 CACHE_PAIRS = 1 << 18
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_SPACE = SPACE.encode()
 _UNIGRAM, _BPE = 1, 2
 
 
 class Pieces:
-    def __init__(self, model: bytes, encodes: bool = True):
+    def __init__(self, model: bytes, encodes: bool = True, tables: piece_batches.Tables | None = None):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -65,7 +68,13 @@ class Pieces:
         self.worst = min((self.score[i] for i in self.ids.values()), default=0) - 10
         self.steps: dict[int, list[tuple[float, str, str]]] = {}
         self.apart: dict[tuple[int | None, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.alone = np.array([chr(b) not in self.ids if b < 128 else False for b in range(256)])
+        self.known = KnownWords(CACHE_WORDS)
+        self.batches = piece_batches.Segmenter(tables or self.tables())
+
+    def tables(self) -> piece_batches.Tables:
+        """What the automaton over many words needs; worked out once and then shared by all tasks."""
+        return piece_batches.build(self.ids, self.score, {i: self._merging(i) for i in self.ids.values()} if self.merges else None)
 
     def _merging(self, piece: int) -> list[tuple[float, str, str]]:
         """BPE as defined, over a piece's own text: merge the neighbours that form the best piece, the leftmost of equals, until none do.
@@ -136,6 +145,8 @@ class Pieces:
         return out[::-1]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
+        if len(self.apart) > CACHE_PAIRS:
+            self.apart.clear()
         if self.characters.issuperset(word):
             return tuple(self._segment(word))
         out, first = [], 0
@@ -146,16 +157,39 @@ class Pieces:
                 first = i + 1
         return tuple(out + (self._segment(word[first:]) if first < len(word) else []))
 
-    def encode(self, text: str) -> np.ndarray:
-        found = _WORD.findall(self.normalize(text))
-        known = self.known
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        if len(self.apart) > CACHE_PAIRS:
-            self.apart.clear()
-        for word in set(found).difference(known):
-            known[word] = self._encode_word(word)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, found)), np.int32)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        written = [self.normalize(t).encode() for t in texts]
+        data = np.frombuffer(b"".join(written), np.uint8)
+        starts = np.cumsum([0, *map(len, written)])
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        space = np.zeros(len(data) + 3, bool)
+        space[3:-2] = (data[:-2] == _SPACE[0]) & (data[1:-1] == _SPACE[1]) & (data[2:] == _SPACE[2])
+        begins = space[3:] & ~space[:-3]  # of several spaces the first begins a word
+        begins[starts[:-1][starts[:-1] < len(data)]] = True
+        alone = self.alone[data]  # nothing merges across a character that is no piece
+        begins |= alone
+        begins[1:] |= alone[:-1]
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(data))
+        names, first, which = np.unique(byte_words.range_hashes(byte_words.prefix_hashes(data), start, end), return_index=True, return_inverse=True)
+        self.known.trim()
+        new = self.known.find(names) < 0
+        self._learn(data, names[new], start[first[new]], end[first[new]])
+        ids, length = self.known.of(self.known.places.get(names)[which])
+        before = np.concatenate([[0], np.cumsum(length)])
+        return ids, np.diff(before[np.searchsorted(start, starts)])
+
+    def _learn(self, data: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode new words: short ones side by side, long ones and those with characters that are no pieces one by one."""
+        short = end - start <= piece_batches.LONGEST
+        ids, length = self.batches.segment(data, start[short], (end - start)[short])
+        done = length > 0
+        self.known.add(names[short][done], ids, length[done])
+        rest = np.concatenate([np.flatnonzero(short)[~done], np.flatnonzero(~short)])
+        found = [self._encode_word(data[a:b].tobytes().decode()) for a, b in zip(start[rest].tolist(), end[rest].tolist())]
+        self.known.add(names[rest], np.fromiter(chain.from_iterable(found), np.int32), np.array([len(f) for f in found], np.int64))
 
     def decode(self, ids: np.ndarray) -> str:
         """The normalized text of the ids; control ids leave nothing, and broken byte sequences a replacement sign."""
@@ -163,12 +197,6 @@ class Pieces:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> Pieces:
-    """One encoder for all tasks that a Python worker runs, so that they share what it has learned about words."""
-    return Pieces(model)
-
-
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -181,33 +209,24 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_colu
     SentencePiece library gives for the same model.
     """
     model = _read(model_file)
-    columns = [c for c in docs.columns if c != ids_column]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
+    tables = kept("piece tables", model, lambda: pickle.dumps(Pieces(model).batches.tables))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _encoder(model)
-        for batch in batches:
-            for part in byte_words.slices(batch.column("text")):
-                found = [pieces.encode(t) for t in batch.column("text")[part.rows].fill_null("").to_pylist()]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.concatenate(found))
-                yield pa.RecordBatch.from_pydict({"row": batch.column("row")[part.rows], "ids": ids})
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
+        pieces = kept("piece encoder", model, lambda: Pieces(model, tables=pickle.loads(tables)))
+        for part in byte_words.slices(batch.column("text")):
+            ids, length = pieces.encode(batch.column("text")[part.rows].fill_null("").to_pylist())
+            yield part.rows, {ids_column: pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)}
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, ids array<int>").select(*(F.col(f"row.`{c}`").alias(c) for c in columns), F.col("ids").alias(ids_column))
+    return extended(docs, {"text": F.col(text_column)}, run, f"`{ids_column}` array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its ids in ``text_column``; NULL ids read as none, and an input column of that name is replaced."""
     model = _read(model_file)
-    columns = [c for c in encoded.columns if c != text_column]
-    rows = encoded.select(F.struct(*columns).alias("row"), F.col(ids_column).alias("ids"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model, encodes=False)
-        for batch in batches:
-            texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")]
-            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "text": pa.array(texts, pa.string())})
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
+        pieces = kept("piece decoder", model, lambda: Pieces(model, encodes=False))
+        texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")]
+        yield slice(0, batch.num_rows), {text_column: pa.array(texts, pa.string())}
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, text string").select(*(F.col(f"row.`{c}`").alias(c) for c in columns), F.col("text").alias(text_column))
+    return extended(encoded, {"ids": F.col(ids_column)}, run, f"`{text_column}` string")
