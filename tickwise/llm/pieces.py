@@ -197,22 +197,32 @@ class Pieces:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-def _read(path: str) -> bytes:
+def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
+def shared_tables(model: bytes) -> bytes:
+    """What all tasks need to encode with a model, worked out once."""
+    return kept("piece tables", model, lambda: pickle.dumps(Pieces(model).batches.tables))
+
+
+def shared_encoder(model: bytes, tables: bytes) -> Pieces:
+    """One encoder for all tasks that a Python worker runs, so that they share what it has learned about words."""
+    return kept("piece encoder", model, lambda: Pieces(model, tables=pickle.loads(tables)))
+
+
 def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """``docs`` with the piece ids of every whole text in ``ids_column`` (array<int>); NULL and empty texts have none.
 
     An input column of that name is replaced. The ids are those that the
     SentencePiece library gives for the same model.
     """
-    model = _read(model_file)
-    tables = kept("piece tables", model, lambda: pickle.dumps(Pieces(model).batches.tables))
+    model = read_model(model_file)
+    tables = shared_tables(model)
 
     def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
-        pieces = kept("piece encoder", model, lambda: Pieces(model, tables=pickle.loads(tables)))
+        pieces = shared_encoder(model, tables)
         for part in byte_words.slices(batch.column("text")):
             ids, length = pieces.encode(batch.column("text")[part.rows].fill_null("").to_pylist())
             yield part.rows, {ids_column: pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)}
@@ -222,7 +232,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_colu
 
 def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its ids in ``text_column``; NULL ids read as none, and an input column of that name is replaced."""
-    model = _read(model_file)
+    model = read_model(model_file)
 
     def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
         pieces = kept("piece decoder", model, lambda: Pieces(model, encodes=False))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_repeats, decontaminate, fingerprints, jaccard, languages, licenses, pieces, quality, repeats, resampling, token_files, urls
+from tickwise.llm import alignment, byte_repeats, decontaminate, fingerprints, jaccard, languages, licenses, pieces, quality, repeats, resampling, token_files, urls
 from tickwise.session import new_run_dir
 from tickwise.sources.tables import read_table
 
@@ -103,3 +103,8 @@ def copied_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any string of 400 bytes that occurs twice."""
     found = byte_repeats.remove_copies(_documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in all documents, and how common their links are in the corpus."""
+    return alignment.align(_documents(spark, data_dir), tokenizer(BYTE_TOKENIZER), tokenizer(PIECE_MODEL))[0]
