@@ -7,10 +7,11 @@ import os
 import pytest
 
 from tests.conftest import assert_frames_match, data_root, duck
-from tickwise.plans import feed, feed_sql, history, history_sql, maintenance, maintenance_sql
+from tickwise.plans import daily, daily_sql, feed, feed_sql, history, history_sql, maintenance, maintenance_sql
 from tickwise.plans import reference, reference_sql, replay, replay_sql, topic, topic_sql
 from tickwise.streaming import jobs as streams
 from tickwise.streaming import jobs_sql as streams_sql
+from tickwise.streaming import signal_jobs, signal_jobs_sql
 
 W = ["symbol", "window_start"]
 PO = ["partition", "offset"]
@@ -76,6 +77,12 @@ JOBS = [
     (streams.stream_source, streams_sql.STREAM_SOURCE_SQL, PO),
     (streams.stream_ingest_ticks, streams_sql.STREAM_INGEST_TICKS_SQL, PO),
     (streams.stream_tick_quality, streams_sql.STREAM_TICK_QUALITY_SQL, ["symbol"]),
+    (daily.signals_daily_runs, daily_sql.SIGNALS_DAILY_RUNS_SQL, W),
+    (daily.watchlist_daily_report, daily_sql.WATCHLIST_DAILY_REPORT_SQL, ["run_date", "symbol"]),
+    (signal_jobs.signals_warm_start, signal_jobs_sql.SIGNALS_WARM_START_SQL, W),
+    (signal_jobs.signals_migration_check, signal_jobs_sql.SIGNALS_MIGRATION_CHECK_SQL, W),
+    (signal_jobs.list_alerts, signal_jobs_sql.LIST_ALERTS_SQL, ["list_name", *W]),
+    (signal_jobs.signal_state_report, signal_jobs_sql.SIGNAL_STATE_REPORT_SQL, ["symbol"]),
 ]
 
 
@@ -92,6 +99,7 @@ def test_job_matches_sql(spark, scale, job, sql, key):
 
 # Sums of doubles depend on the order of their terms in the last digits.
 SUMS = [
+    (daily.signals_run_log, daily_sql.SIGNALS_RUN_LOG_SQL, ["run_date"]),
     (history.strategy_report, history_sql.STRATEGY_REPORT_SQL, ["symbol"]),
     (history.walk_forward_spans, history_sql.WALK_FORWARD_SPANS_SQL, ["day"]),
     (history.signal_corrections, history_sql.SIGNAL_CORRECTIONS_SQL, W),

@@ -60,6 +60,9 @@ def _with(*parts: str) -> str:
     return "WITH RECURSIVE " + ",".join(parts)
 
 
+# Averages and signal class of every row of a table ``bars``, as table ``classified``.
+CLASSIFIED_BARS = _ema()
+
 EVENT_BARS = _with(_TICKS, _bars(_EVENT_ORDER))
 ARRIVAL_BARS = _with(_TICKS, _bars(_ARRIVAL_ORDER))
 EVENT_CLASSIFIED = _with(_TICKS, _bars(_EVENT_ORDER), _ema())
@@ -277,6 +280,9 @@ classified AS (
 )"""
 
 
+# The same as ``CLASSIFIED_BARS`` in 32-bit floats.
+FLOAT_CLASSIFIED_BARS = _ema_float32()
+
 EMA_FLOAT32_SQL = (
     _with(_TICKS, _bars(_EVENT_ORDER), _ema_float32())
     + "\nSELECT symbol, window_start, price::FLOAT AS price, ema_fast, ema_slow FROM classified"

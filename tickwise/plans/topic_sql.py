@@ -46,6 +46,10 @@ _WITH = "WITH " + _RECORDS
 _TICKS = 'partition, "offset", symbol, exchange, security_type, price, event_time, ingest_time'
 _VALID = "event_time IS NOT NULL AND epoch_us(event_time) > 0"
 
+# For other modules: the decoded records to add further tables to, and the test of a valid tick.
+DECODED_RECORDS = "WITH RECURSIVE " + _RECORDS
+VALID = _VALID
+
 DEDUPE_MESSAGES_SQL = """
 SELECT partition, "offset", any_value(broker_time) AS broker_time, any_value(msg_key) AS msg_key,
        any_value(value) AS value, count(*) AS copies

@@ -274,6 +274,13 @@ def stream_tick_quality(spark: SparkSession, data_dir: str, run: str | None = No
     return read_latest(spark, f"{run}/quality", M.quality_by_symbol(messages).schema)
 
 
+def topic_bar_stream(messages: DataFrame) -> DataFrame:
+    """Closing bars of a stream of messages; every symbol's valid ticks move the watermark."""
+    valid = watermarked(M.keep_valid(M.decode(messages, keep=M.RECORD_KEY)))
+    bars = stream_close(valid, ["event_time", "ingest_time", "partition", "offset"], ["price"])
+    return bars.select("symbol", "window_start", "window_end", "price", "event_time", "ingest_time")
+
+
 def topic_signal_stream(spark: SparkSession, data_dir: str, list_name: str = settings.DEFAULT_WATCHLIST) -> DataFrame:
     """Watched crossover signals of the topic stream, with latency and alert line.
 
@@ -282,11 +289,7 @@ def topic_signal_stream(spark: SparkSession, data_dir: str, list_name: str = set
     window open.
     """
     use_rocksdb_state(spark)
-    messages = sources.tick_messages_stream(spark, data_dir)
-    valid = watermarked(M.keep_valid(M.decode(messages, keep=M.RECORD_KEY)))
-    bars = stream_close(valid, ["event_time", "ingest_time", "partition", "offset"], ["price"])
-    bars = bars.select("symbol", "window_start", "window_end", "price", "event_time", "ingest_time")
-    signals = crossover_stream(bars)
+    signals = crossover_stream(topic_bar_stream(sources.tick_messages_stream(spark, data_dir)))
     watched = S.watchlist_symbols(tables.watch_entries(spark, data_dir), list_name)
     return S.keep_watched(signals, watched)
 
