@@ -64,7 +64,22 @@ def test_edited_texts(spark):
         assert (row.n_chars, row.fingerprint) == (len(text), own[text])
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert row.edited_fingerprint == fingerprints.written(fingerprints.sketches([edited])[0])
-        assert 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
+        shares = lambda x, y: len(x & y) / min(len(x), len(y)) if x and y else float(x == y)
+        whole = [set(fingerprints.shingles([t])[0].tolist()) for t in (text, edited, following)]
+        assert (row.held_edited, row.held_next) == (shares(whole[0], whole[1]), shares(whole[0], whole[2]))
+
+
+def test_likeness_comes_from_the_fingerprints_alone(spark):
+    from tests.conftest import sf_dir
+
+    docs = spark.read.parquet(f"{sf_dir('sf0.001')}/documents.parquet")
+    rows = sorted(fingerprints.edit_stability(docs).collect(), key=lambda r: -r.doc_id)
+    kept = [fingerprints.read(r.fingerprint) for r in rows]
+    for row, own, following in zip(rows, kept, [*kept[1:], kept[0]]):
+        assert row.near_edited == fingerprints.containment(own, fingerprints.read(row.edited_fingerprint))
+        assert row.near_next == fingerprints.containment(own, following)
+    off = np.array([(r.near_edited - r.held_edited, r.near_next - r.held_next) for r in rows])
+    assert np.abs(off).mean() < 0.04
 
 
 def test_containment_is_close_to_the_true_share():
@@ -86,4 +101,4 @@ def test_short_text_inside_its_long_neighbour(spark):
     long = [f"w{i}" for i in range(3000)]
     texts = [" ".join(long) if i % 2 else " ".join(long[i * 20 : i * 20 + 12]) for i in range(40)]
     found = fingerprints.edit_stability(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [r.near_next for r in found] == [1] * 40
+    assert [r.held_next for r in found] == [1] * 40

@@ -22,8 +22,8 @@ from tickwise.llm import words
 from tickwise.llm.ordering import LAST, id_ranges
 from tickwise.llm.tables import arrow_map, as_batch
 
-FRACTION = 1 / 16
-LEAST_HASHES = 32
+FRACTION = 1 / 8
+LEAST_HASHES = 64
 SHINGLE_WORDS = 5
 
 
@@ -67,8 +67,8 @@ def containment(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> flo
     """``held_share`` of two texts' shingles, estimated from their sketches.
 
     Beside a long text only a short text's hashes below ``fraction`` can be
-    compared. With the default, a text of n shingles has none there in (15/16)^n
-    of cases, and the estimate is then 0: under 1 % of cases from 72 shingles on.
+    compared. With the default, a text of n shingles has none there in (7/8)^n
+    of cases, and the estimate is then 0: under 1 % of cases from 35 shingles on.
     Where the texts are at hand, ``held_share`` of their ``shingles`` is exact.
     """
     if not len(a) or not len(b):
@@ -98,7 +98,8 @@ def edit_stability(docs: DataFrame, id_column: str = "doc_id", text_column: str
     last. The last ``n_chars // 3`` code points make way for as many from the
     start of the neighbour's text, or for all of it. NULL reads as empty text.
     NULL ids come first in descending order; rows with equal ids follow by the hash of their text.
-    ``near_edited`` and ``near_next`` compare all shingles of both texts, so they are exact for texts of any length.
+    ``near_edited`` and ``near_next`` compare the fingerprints; ``held_edited`` and ``held_next`` compare all
+    shingles of both texts, so they are exact for texts of any length and show how good the estimates are.
 
     Documents are dealt into ranges of ids. The first of a range also goes to the
     end of the range before it, so every neighbour is at hand and each text is
@@ -130,16 +131,19 @@ def edit_stability(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 pairs = [(i, a, rows[i + 1][1]) for i, (_, a, end) in enumerate(rows[:-1]) if not end]
                 edited = [a[: len(a) - len(a) // 3] + b[: len(a) // 3] for _, a, b in pairs]
                 own, changed = shingles([r[1] for r in rows]), shingles(edited)
+                short, short_changed = [sketch(s) for s in own], [sketch(s) for s in changed]
                 yield as_batch({
                     "id": pa.array([rows[i][0] for i, _, _ in pairs], pa.int64()),
                     "n_chars": pa.array([len(a) for _, a, _ in pairs], pa.int64()),
                     "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-                    "fingerprint": pa.array([written(sketch(own[i])) for i, _, _ in pairs], pa.string()),
-                    "edited_fingerprint": pa.array([written(sketch(s)) for s in changed], pa.string()),
-                    "near_edited": pa.array([held_share(own[i], s) for (i, _, _), s in zip(pairs, changed)], pa.float64()),
-                    "near_next": pa.array([held_share(own[i], own[i + 1]) for i, _, _ in pairs], pa.float64()),
+                    "fingerprint": pa.array([written(short[i]) for i, _, _ in pairs], pa.string()),
+                    "edited_fingerprint": pa.array([written(s) for s in short_changed], pa.string()),
+                    "near_edited": pa.array([containment(short[i], s) for (i, _, _), s in zip(pairs, short_changed)], pa.float64()),
+                    "near_next": pa.array([containment(short[i], short[i + 1]) for i, _, _ in pairs], pa.float64()),
+                    "held_edited": pa.array([held_share(own[i], s) for (i, _, _), s in zip(pairs, changed)], pa.float64()),
+                    "held_next": pa.array([held_share(own[i], own[i + 1]) for i, _, _ in pairs], pa.float64()),
                 })
 
     return ranged.select("id", "text", "closing").mapInArrow(
-        run, "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+        run, "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, held_edited double, held_next double"
     ).withColumnRenamed("id", id_column)
