@@ -19,8 +19,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.tables import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FAN_OUT = 12
+LEVELS = 10
 PRIOR_WEIGHT = 5.0
 SIMILAR_Z = 2.0
 REJECT = 0.6
@@ -51,23 +54,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
 
 
 def templates(paths: DataFrame) -> DataFrame:
-    """Distinct (host, path) with their template, and the template of their parent."""
-    split = paths.select("host", "path", F.split("path", "/").alias("parts"))
-    steps = split.select(
-        "host", "path", F.posexplode("parts").alias("depth", "part"), "parts"
-    ).select("host", "path", "depth", "part", F.concat_ws("/", F.slice("parts", F.lit(1), F.col("depth"))).alias("above"))
-    variable = (
-        steps.select("host", "depth", "above", "part").distinct().groupBy("host", "depth", "above").count()
-        .where(F.col("count") > FAN_OUT).select("host", "depth", "above", F.lit("*").alias("wild"))
-    )
-    named = steps.join(variable, ["host", "depth", "above"], "left").select(
-        "host", "path", F.struct("depth", F.when(F.col("part").rlike("[0-9]"), "*").otherwise(F.coalesce("wild", "part")).alias("part")).alias("step")
-    )
-    parts = F.transform(F.array_sort(F.collect_list("step")), lambda s: s["part"])
-    return named.groupBy("host", "path").agg(parts.alias("parts")).select(
-        "host", "path", F.concat_ws("/", "parts").alias("template"),
-        F.concat_ws("/", F.slice("parts", F.lit(1), F.size("parts") - 1)).alias("parent"),
-    )
+    """Distinct (host, path) with their template, and the template of their parent.
+
+    The tree is built from the top: which places are variable at one level is counted
+    below the templates of the level above, so that all branches under a wildcard count
+    together. A level costs one pass over the distinct paths. What follows
+    the first ``LEVELS`` segments counts as one more segment.
+    """
+    start = F.lit("")
+    tree = stored(paths.select("host", "path", F.split("path", "/", LEVELS + 1).alias("parts"), start.alias("template"), start.alias("parent")), "url-tree")
+    for depth in range(tree.agg(F.max(F.size("parts"))).first()[0] or 0):
+        part = F.get("parts", F.lit(depth))
+        branches = tree.where(part.isNotNull()).select("host", "template", part.alias("part")).distinct()
+        variable = branches.groupBy("host", "template").count().where(F.col("count") > FAN_OUT).select("host", "template", F.lit("*").alias("wild"))
+        name = F.when(part.rlike("[0-9]"), "*").otherwise(F.coalesce("wild", part))
+        longer = F.concat("template", F.lit("/" if depth else ""), name)
+        tree = stored(
+            tree.join(variable, ["host", "template"], "left").select(
+                "host", "path", "parts",
+                F.when(part.isNotNull(), longer).otherwise(F.col("template")).alias("template"),
+                F.when(part.isNotNull(), F.col("template")).otherwise(F.col("parent")).alias("parent"),
+            ),
+            "url-tree",
+        )
+    return tree.drop("parts")
 
 
 def learn(urls: DataFrame) -> DataFrame:
