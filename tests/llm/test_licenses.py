@@ -53,3 +53,34 @@ def test_phrases_of_one_word(spark):
     docs = spark.createDataFrame([(1, "AGPL"), (2, "under the agpl, agpl version 3"), (3, "no notice"), (4, "gnu agpl agplv3")], "doc_id long, text string")
     found = scan_licenses(docs, {"agpl": "agpl", "gnu agpl": "gnu"}).orderBy("doc_id").collect()
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels) for r in found] == [(1, 0, 0, "agpl"), (2, 2, 3, "agpl"), (0, None, None, ""), (2, 0, 1, "agpl,gnu")]
+
+
+def test_variants_are_told_apart(spark):
+    cases = {
+        "licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "This is licensed under the GNU General Public License version 2": "gpl,gpl-2.0",
+        "licensed under the GNU General Public License, version 3 or later": "gpl,gpl-3.0",
+        "licensed under the GNU Lesser General Public License version 3": "gpl,lgpl-3.0",
+        "licensed under the GNU Affero General Public License version 3": "agpl-3.0,gpl",
+        "licensed under the GNU General Public License version 7": "gpl",
+        "Released under the BSD License": "",
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0": "apache-2.0,mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_chained_spans_equal_plain_search(spark):
+    """Notices cut in two by added words: the span runs from the first word to the last, and its cover is the share that stands."""
+    draw = random.Random(9)
+    for label in ("bsd", "isc", "mit-notice"):
+        notice = TEMPLATES[label].split()
+        rows = []
+        for i in range(12):
+            cut, added, lost = draw.randrange(6, len(notice) - 6), draw.randrange(9), draw.randrange(3)
+            rows.append((i, " ".join(["x"] * i + notice[:cut] + ["y"] * added + notice[cut + lost :]), i, i + len(notice) - lost + added, (len(notice) - lost) / len(notice)))
+        found = scan_licenses(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).orderBy("doc_id").collect()
+        assert [[(s.label, s.first, s.last) for s in r.spans] for r in found] == [[(label, first, last)] for _, _, first, last, _ in rows]
+        assert [round(r.score, 9) for r in found] == [round(r[4], 9) for r in rows]

@@ -3,8 +3,8 @@
 The automaton accepts every run of words that stands in any template. Reading a
 document through it gives, at each word, the longest run ending there that some
 template holds (the matching statistics). Long runs of one template that follow each
-other closely are chained into a span, and a span that covers enough of the template
-gives the document the template's label.
+other closely are chained into a span. A span that covers enough of the template, and all
+words that tell it from its variants, gives the document the template's label.
 
 Only words that continue a pair found in a template, or are a whole phrase, reach the
 automaton, so almost all of a document is passed over by array operations.
@@ -25,19 +25,32 @@ from tickwise.llm import words
 # Phrases that give their label wherever they stand in full.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Opening or telling sentences of common licences; a copy may differ in some words.
+# Opening or telling sentences of common licences; a copy may differ in some words, but not in those in angle brackets.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license version 2.0",
+    "agpl-3.0": "licensed under the gnu <affero> general public license version <3>",
+    "apache-2.0": "licensed under the <apache> license version <2> 0",
     "apache-2.0-notice": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
+    "boost": "distributed under the <boost> software license version 1 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by-nc": "licensed under cc by nc",
-    "cc-by-sa": "licensed under cc by sa",
-    "creative-commons": "this work is licensed under a creative commons attribution",
-    "gpl-3.0": "licensed under the gnu general public license version 3",
+    "cc-by-nc": "licensed under cc by <nc>",
+    "cc-by-nc-nd": "licensed under cc by <nc> <nd>",
+    "cc-by-nc-sa": "licensed under cc by <nc> <sa>",
+    "cc-by-nd": "licensed under cc by <nd>",
+    "cc-by-sa": "licensed under cc by <sa>",
+    "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+    "creative-commons": "this work is licensed under a <creative> <commons> attribution",
+    "epl": "made available under the terms of the <eclipse> public license",
+    "gpl-2.0": "licensed under the gnu general public license version <2>",
+    "gpl-3.0": "licensed under the gnu general public license version <3>",
     "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "mit": "released under the mit license",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-2.1": "licensed under the gnu <lesser> general public license version <2> 1",
+    "lgpl-3.0": "licensed under the gnu <lesser> general public license version <3>",
+    "mit": "released under the <mit> license",
     "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license",
+    "mpl-2.0": "this source code form is subject to the terms of the <mozilla> public license",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib": "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages",
 }
 LEAST_RUN = 3
 LEAST_COVER = 0.8
@@ -49,6 +62,7 @@ class Span(NamedTuple):
     first: int
     last: int
     cover: float
+    words: int
 
 
 class Automaton:
@@ -126,6 +140,7 @@ class Scanner:
         split = np.searchsorted(found.doc, np.arange(len(texts) + 1))
         runs = [numbers[a:b].tolist() for a, b in zip(split[:-1], split[1:])]
         self.automaton = Automaton(runs, len(phrases))
+        self.deciding = [{i for i, word in enumerate(text.split()) if word.startswith("<")} for text in texts]
         self.pairs = np.unique([a * len(self.names) + b for run in runs for a, b in zip(run, run[1:])])
         self.alone = np.zeros(len(self.names), bool)
         self.alone[[run[0] for run in runs[: len(phrases)] if len(run) == 1]] = True
@@ -166,7 +181,16 @@ class Scanner:
         spans: dict[int, list[Span]] = {}
         for (doc, template), own in matches.items():
             spans.setdefault(doc, []).extend(self._chain(template, own))
-        return starts, labels, {doc: some for doc, some in spans.items() if some}
+        return starts, labels, {doc: self._apart(some) for doc, some in spans.items() if some}
+
+    @staticmethod
+    def _apart(spans: list[Span]) -> list[Span]:
+        """Of spans that overlap, the one that covers most words of its template stays: a variant's notice also holds most of the plain one's."""
+        kept: list[Span] = []
+        for span in sorted(spans, key=lambda s: (-s.words, -s.cover, s.label)):
+            if all(span.last <= k.first or span.first >= k.last for k in kept):
+                kept.append(span)
+        return kept
 
     def _chain(self, template: int, matches: list[tuple[int, int, int]]) -> Iterator[Span]:
         """Runs in the order of both texts, with small gaps, as spans."""
@@ -175,13 +199,13 @@ class Scanner:
             begin = end - (last - first)
             for chain in chains:
                 if 0 <= first - chain[1] <= GAP_WORDS and 0 <= begin - chain[2] <= GAP_WORDS:
-                    chain[1:] = [last, end, chain[3] + last - first]
+                    chain[1:] = [last, end, chain[3] | set(range(begin, end))]
                     break
             else:
-                chains.append([first, last, end, last - first])
+                chains.append([first, last, end, set(range(begin, end))])
         for first, last, _, covered in chains:
-            if covered >= LEAST_COVER * size:
-                yield Span(self.labels[template], first, last, covered / size)
+            if len(covered) >= LEAST_COVER * size and self.deciding[template] <= covered:
+                yield Span(self.labels[template], first, last, len(covered) / size, len(covered))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
