@@ -30,7 +30,8 @@ from tickwise.llm.tables import extended
 from tickwise.workers import kept
 
 SPACE = "▁"
-CACHE_WORDS = 1 << 20
+CACHE_WORDS = 1 << 19
+DECODED_ROWS = 500
 CACHE_PAIRS = 1 << 18
 _SPACE = SPACE.encode()
 _UNIGRAM, _BPE = 1, 2
@@ -236,7 +237,9 @@ def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_co
 
     def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
         pieces = kept("piece decoder", model, lambda: Pieces(model, encodes=False))
-        texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")]
-        yield slice(0, batch.num_rows), {text_column: pa.array(texts, pa.string())}
+        for first in range(0, batch.num_rows, DECODED_ROWS):
+            rows = slice(first, first + DECODED_ROWS)
+            texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")[rows]]
+            yield rows, {text_column: pa.array(texts, pa.string())}
 
     return extended(encoded, {"ids": F.col(ids_column)}, run, f"`{text_column}` string")
