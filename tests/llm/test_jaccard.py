@@ -103,3 +103,10 @@ def test_no_task_holds_all_sets_of_a_common_key(spark, monkeypatch):
     rows = made_up_texts()
     found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert sorted((tuple(r) for r in found), key=str) == classes(rows)
+
+
+def test_low_similarities_are_refused(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        jaccard.similar_documents(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), percent=49)

@@ -205,7 +205,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     included. NULL and blank texts have no shingles and link with nothing.
     Rows with equal ids each keep their row and their own class. A row with a
     NULL id takes the smallest id of its class, or NULL when there is none.
+    ``percent`` is from 50 to 100: below that, sets of very unequal size could link, which the index does not look for.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).withColumn("copy", F.xxhash64("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     profiles = stored(

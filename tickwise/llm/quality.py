@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm import words
+from tickwise.llm.tables import extended
 
 WORD_BUCKETS = 1 << 13
 BINS = 16
@@ -111,7 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str =
         return model
     order = F.xxhash64(F.col("_id"), F.lit(seed))
     sample = known.where("_label = 0").orderBy(order).limit(train_rows // 2).unionByName(known.where("_label = 1").orderBy(order).limit(train_rows // 2))
-    chosen = docs.join(F.broadcast(sample), F.col(id_column) == F.col("_id")).select(F.col(text_column).alias("_text"), "_id", "_label", *(F.col(c).cast("string").alias(f"m{i}") for i, c in enumerate(metadata)))
+    inputs = docs.select(F.col(id_column).alias("_own"), F.col(text_column).alias("_text"), *(F.col(c).cast("string").alias(f"m{i}") for i, c in enumerate(metadata)))
+    chosen = inputs.join(F.broadcast(sample), F.col("_own") == F.col("_id")).drop("_own")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,15 +171,12 @@ def score(docs: DataFrame, model: Model, text_column: str = "text", score_column
 
     NULL reads as empty text. Every row keeps its row, and equal texts (and metadata) get equal scores.
     """
-    columns = [c for c in docs.columns if c != score_column]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("_text"), *(F.col(c).cast("string").alias(f"m{i}") for i, c in enumerate(model.metadata)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            extra = _metadata(batch, model.metadata)
-            for texts in words.slices(batch.column("_text")):
-                raw, _ = _sums(model.table, *_features(texts, extra[texts.rows]), len(texts.starts) - 1)
-                yield pa.RecordBatch.from_pydict({"row": batch.column("row")[texts.rows], "score": 1 / (1 + np.exp(-np.clip(raw + model.bias, -30, 30)))})
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
+        extra = _metadata(batch, model.metadata)
+        for texts in words.slices(batch.column("text")):
+            raw, _ = _sums(model.table, *_features(texts, extra[texts.rows]), len(texts.starts) - 1)
+            yield texts.rows, {score_column: 1 / (1 + np.exp(-np.clip(raw + model.bias, -30, 30)))}
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, score double").select(*(F.col(f"row.`{c}`").alias(c) for c in columns), F.col("score").alias(score_column))
+    inputs = {"text": F.col(text_column), **{f"m{i}": F.col(c).cast("string") for i, c in enumerate(model.metadata)}}
+    return extended(docs, inputs, run, f"`{score_column}` double")
