@@ -17,10 +17,21 @@ from tickwise.llm.tables import stored
 from tickwise.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, where their names meet none that a stage adds."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("c"), *others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows that a stage kept, with the columns of ``docs``."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality"]), "quality")
-    return quality.score(docs, model, score_column="_score").where(F.col("_score") >= quality.ACCEPT).drop("_score")
+    return _unpacked(quality.score(_packed(docs), model).where(F.col("score") >= quality.ACCEPT), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,16 +40,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Rows with equal ids, or without one, are told apart by the hashes of their
     texts, and of equal rows one stays.
     """
-    rows = docs.withColumn("_row", F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("copy")))
-    classes = jaccard.similar_documents(rows.select("_row", "text"), id_column="_row")
-    firsts = classes.where("_row = component_id").select("_row").distinct()
-    once = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return rows.join(firsts, "_row", "left_semi").withColumn("_once", once).where("_once = 1").select(*docs.columns)
+    key = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("copy"))
+    rows = _packed(docs).withColumn("key", key)
+    classes = jaccard.similar_documents(rows.select("key", "text"), id_column="key")
+    firsts = classes.where("key = component_id").select("key").distinct()
+    once = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return _unpacked(rows.join(firsts, "key", "left_semi").withColumn("once", once).where("once = 1"), docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without passages that also start earlier; documents left without a word go."""
-    return repeats.remove_repeats(docs).where("n_words > n_removed or n_words = 0").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Texts without passages that also start earlier, and their length if there is a column for it; documents left without a word go."""
+    kept = _unpacked(repeats.remove_repeats(_packed(docs)).where("n_words > n_removed or n_words = 0"), docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
