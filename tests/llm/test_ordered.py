@@ -30,9 +30,12 @@ def test_packing_round_trip():
         assert (packed_ids.unpack(*packed_ids.pack(values), n) == values).all()
 
 
-def test_token_files_equal_whole_encoding(spark, tmp_path):
+@pytest.mark.parametrize("most", [None, 300])
+def test_token_files_equal_whole_encoding(spark, tmp_path, monkeypatch, most):
     from tokenizers import Tokenizer
 
+    if most:  # several files for each range of ids
+        monkeypatch.setattr(token_files, "FILE_IDS", most)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(rows(), "doc_id long, text string").repartition(3)
     files = token_files.write_token_files(docs, f"file://{tmp_path}/ids", path)

@@ -1,6 +1,6 @@
 """Token ids of whole documents in binary files, in the order of document ids.
 
-A file holds the documents of one range of ids: a header, the ids that occur by
+A file holds documents of one range of ids: a header, the ids that occur by
 falling frequency, each document's id and end, the offset of each block, and the
 packed words. Ids are packed as their frequency rank, so common ones take few bits
 (``packed_ids``). Everything is little-endian, and every array can be read in place.
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import packed_ids, words
 from tickwise.llm.ordering import LAST, id_ranges
-from tickwise.llm.tables import arrow_map, as_batch, whole_groups
+from tickwise.llm.tables import arrow_map, as_batch, bounds
 
 MAGIC = 0x31534449
 END_OF_DOCUMENT = 0
 CACHE_TOKENS = 1 << 25
 JOINED_WORDS = 200
+FILE_IDS = 1 << 24
 PARTITIONS_EACH = 2  # larger files meet fewer new words for each text
 
 _ASCII = np.arange(256)
@@ -167,8 +168,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_colu
 
     A file holds a range of ascending ids; NULL ids come last, and rows with
     equal ids stand by the hash of their text. Each document ends with the id 0;
-    NULL or empty text gives that id alone. There is one file for each shuffle
-    partition at most, so the list is short whatever the size of the data.
+    NULL or empty text gives that id alone. A file is closed once it has
+    ``FILE_IDS`` ids, so a task's memory does not grow with its range.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
@@ -180,23 +181,35 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_colu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         store, root = fs.FileSystem.from_uri(folder)
-        for table in whole_groups(batches, ["slot"]):
-            slots, places = table.column("slot").to_numpy(), table.column("place").to_numpy()
-            edges = np.append(np.flatnonzero(np.append(True, slots[1:] != slots[:-1])), len(slots))
+        store.create_dir(root, recursive=True)
+        slot, number, held = -1, 0, []  # parts of the next file: places, numbers of ids, ids
+
+        def file() -> pa.RecordBatch:
+            places, counts, ids = map(np.concatenate, zip(*held))
+            name = f"part-{slot:06d}-{number:06d}.ids"
+            attempt = f"{root}/.{name}-{uuid.uuid4().hex}"
+            with store.open_output_stream(attempt) as out:
+                out.write(to_bytes(places, counts, ids))
+            store.move(attempt, f"{root}/{name}")
+            held.clear()
+            return as_batch({"name": [name], "n": [len(ids)]})
+
+        for batch in batches:
+            slots, places = batch.column("slot").to_numpy(), batch.column("place").to_numpy()
+            edges = bounds(slots)
             for first, last in zip(edges[:-1], edges[1:]):
-                ids, counts = [], []
-                for texts in words.slices(table.column("text").slice(first, last - first)):
+                if slots[first] != slot:
+                    if held:
+                        yield file()
+                    slot, number = int(slots[first]), 0
+                for texts in words.slices(batch.column("text").slice(first, last - first)):
                     own, count = encoder.encode(texts)
-                    ids.append(np.insert(own, np.cumsum(count), END_OF_DOCUMENT))
-                    counts.append(count + 1)
-                all_ids = np.concatenate(ids)
-                name = f"part-{slots[first]:06d}.ids"
-                attempt = f"{root}/.{name}-{uuid.uuid4().hex}"
-                store.create_dir(root, recursive=True)
-                with store.open_output_stream(attempt) as out:
-                    out.write(to_bytes(places[first:last], np.concatenate(counts), all_ids))
-                store.move(attempt, f"{root}/{name}")
-                yield as_batch({"name": [name], "n": [len(all_ids)]})
+                    held.append((places[first:last][texts.rows], count + 1, np.insert(own, np.cumsum(count), END_OF_DOCUMENT)))
+                    if sum(len(ids) for _, _, ids in held) >= FILE_IDS:
+                        yield file()
+                        number += 1
+        if held:
+            yield file()
 
     return sorted((r.name, r.n) for r in rows.mapInArrow(run, "name string, n long").collect())
 
