@@ -130,13 +130,16 @@ def quarantine(records: DataFrame) -> DataFrame:
     return with_reason.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
 
 
-def quality_by_symbol(records: DataFrame) -> DataFrame:
-    """Per symbol text: records, valid and priced ticks, and each quarantine reason."""
-    d = decode_with_reason(records)
+def quality_by_symbol(records: DataFrame, copies: bool = False) -> DataFrame:
+    """Per symbol text: records, valid and priced ticks, and each quarantine reason.
+
+    With ``copies`` the input may hold exported copies, which are removed as narrow rows.
+    """
     valid = T.is_valid_event_time(F.col("event_time"))
-    return d.groupBy("symbol").agg(
+    d = decode_with_reason(records).select(*RECORD_KEY, "symbol", valid.alias("valid"), F.col("price").isNotNull().alias("priced"), "reason")
+    return (d.distinct() if copies else d).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(valid & F.col("price").isNotNull()).alias("priced"),
+        F.count_if("valid").alias("valid"),
+        F.count_if(F.col("valid") & F.col("priced")).alias("priced"),
         *(F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS),
     )

@@ -88,7 +88,9 @@ def run_day(
         if signals_path is not None:
             sig = S.only_crossings(stepped).select(*(signal_columns or stepped.columns))
             try:
-                stored = spark.read.parquet(signals_path).select(*SIGNAL_KEY)
+                # Stored signals before the run's first bar cannot repeat; the bound reaches their Parquet scan.
+                first = stepped.agg(F.min("window_start")).first()[0]
+                stored = spark.read.parquet(signals_path).select(*SIGNAL_KEY).filter(F.col("window_start") >= F.lit(first))
                 sig = sig.join(stored, SIGNAL_KEY, "left_anti")
             except AnalysisException:
                 pass

@@ -55,11 +55,11 @@ def heavy_hitters(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``share`` of all valid ticks, with their counts.
 
     Counts per symbol are exact (a partial count per task, then one shuffle of
-    one row per symbol and task). The total is a scalar subquery over the same
-    input, so nothing is collected to the driver.
+    one row per symbol and task). The total is a scalar subquery that sums the
+    counts, whose shuffle Spark reuses, so the ticks are read once.
     """
     counts = ticks_per_symbol(ticks)
-    total = ticks.select(F.count_if(_valid())).scalar()
+    total = counts.select(F.sum("ticks")).scalar()
     return counts.filter(F.col("ticks") >= total * F.lit(share)).select(
         "symbol", F.col("ticks").alias("ticks_est")
     )
@@ -105,12 +105,17 @@ def delay_quantiles(ticks: DataFrame, accuracy: int = 5_000) -> DataFrame:
     )
 
 
-def partition_profile(records: DataFrame) -> DataFrame:
-    """Per topic partition: records, keyed records, distinct symbols, broker time span, max offset."""
+def partition_profile(messages: DataFrame) -> DataFrame:
+    """Per topic partition: records, keyed records, distinct symbols, broker time span, max offset.
+
+    Exported copies count once; they are removed as narrow rows, without the message text.
+    """
+    symbol = F.split_part(F.col("value"), F.lit(","), F.lit(1))
+    records = messages.select("partition", "offset", "broker_time", F.col("msg_key").isNotNull().alias("keyed"), symbol.alias("symbol")).distinct()
     return records.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("msg_key").isNotNull()).alias("keyed"),
-        F.count_distinct(F.split_part(F.col("value"), F.lit(","), F.lit(1))).alias("symbols"),
+        F.count_if("keyed").alias("keyed"),
+        F.count_distinct("symbol").alias("symbols"),
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
         F.max("offset").alias("max_offset"),

@@ -25,9 +25,15 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.distinct_records(tables.tick_messages(spark, data_dir))
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records decoded; copies go after decoding, so the message text is not shuffled."""
-    return M.decode(tables.tick_messages(spark, data_dir)).distinct()
+def _decoded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct records decoded, all columns or only those named.
+
+    Copies go after decoding, so the message text is not shuffled, and fields that are not asked for are
+    neither decoded nor shuffled.
+    """
+    if not columns:
+        return M.decode(tables.tick_messages(spark, data_dir)).distinct()
+    return M.decode(tables.tick_messages(spark, data_dir), keep=M.RECORD_KEY).select(*M.RECORD_KEY, *columns).distinct()
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,37 +96,37 @@ def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_quality_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, valid, priced and reason counts per symbol text."""
-    return M.quality_by_symbol(_records(spark, data_dir))
+    return M.quality_by_symbol(tables.tick_messages(spark, data_dir), copies=True)
 
 
 def exchange_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, valid and priced ticks per decoded exchange code."""
-    return stats.exchange_counts(_decoded(spark, data_dir))
+    return stats.exchange_counts(_decoded(spark, data_dir, "exchange", "event_time", "price"))
 
 
 def symbol_tick_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten symbols with most valid ticks."""
-    return stats.top_symbols(_decoded(spark, data_dir), 10)
+    return stats.top_symbols(_decoded(spark, data_dir, "symbol", "event_time"), 10)
 
 
 def symbol_tick_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols carrying at least 1% of the valid ticks."""
-    return stats.heavy_hitters(_decoded(spark, data_dir), 0.01)
+    return stats.heavy_hitters(_decoded(spark, data_dir, "symbol", "event_time"), 0.01)
 
 
 def distinct_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: valid ticks and an estimate of distinct symbols."""
-    return stats.distinct_symbols_per_day(_decoded(spark, data_dir))
+    return stats.distinct_symbols_per_day(_decoded(spark, data_dir, "symbol", "event_time"))
 
 
 def tick_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: quantiles of broker time minus event time, to choose a watermark delay."""
-    return stats.delay_quantiles(_decoded(spark, data_dir))
+    return stats.delay_quantiles(_decoded(spark, data_dir, "event_time", "ingest_time"))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, keyed, distinct symbols, time span and max offset."""
-    return stats.partition_profile(_records(spark, data_dir))
+    return stats.partition_profile(tables.tick_messages(spark, data_dir))
 
 
 def retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -256,12 +256,13 @@ def count_quality_into(run: str) -> Callable[[DataFrame, int], None]:
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = new_records(batch, batch_id, f"{run}/keys")
+        new = new_records(batch, batch_id, f"{run}/keys").persist()
         counts = M.quality_by_symbol(new)
         previous = read_sink(batch.sparkSession, f"{run}/quality/v={batch_id}", counts.schema)
         sums = [F.sum(c).alias(c) for c in counts.columns if c != "symbol"]
         previous.unionByName(counts).groupBy("symbol").agg(*sums).write.mode("overwrite").parquet(f"{run}/quality/v={batch_id + 1}")
         new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+        new.unpersist()
 
     return add
 
@@ -442,10 +443,13 @@ def topic_late_ticks(messages: DataFrame, run: str) -> DataFrame:
     write = late_ticks_into(run)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        new = new_records(batch, batch_id, f"{run}/keys")
-        ticks = M.keep_valid(M.decode(new)).select(*M.RECORD_KEY, "symbol", "price", "event_time", "ingest_time")
-        write(ticks, batch_id)
-        new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+        # Decoded once; a record that is no valid tick leaves its key only.
+        new = M.decode(new_records(batch, batch_id, f"{run}/keys")).select(*M.RECORD_KEY, "symbol", "price", "event_time", "ingest_time").persist()
+        try:
+            write(M.keep_valid(new), batch_id)
+            new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+        finally:
+            new.unpersist()
 
     run_for_each_batch(messages, sort_out, f"{run}/checkpoint")
     return read_sink(messages.sparkSession, f"{run}/late", LATE_TICK_SCHEMA).drop("batch_id")
