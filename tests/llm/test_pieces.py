@@ -54,7 +54,7 @@ def test_known_words_forget_only_what_came_up_once():
     known.add(names, np.array([1, 2, 2, 3, 3, 3, 9], np.int32), np.array([1, 2, 3, 1]))
     known.find(names[1:2])
     known.trim()
-    assert known.find(names).tolist() == [-1, 0, -1, -1]
+    assert known.find(names).tolist() == [-1, 0, -1, -1] and known.count == 1
     ids, length = known.of(np.array([0, 0]))
     assert ids.tolist() == [2, 2, 2, 2] and length.tolist() == [2, 2]
 

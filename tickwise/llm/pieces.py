@@ -31,6 +31,7 @@ from tickwise.workers import kept
 
 SPACE = "▁"
 CACHE_WORDS = 1 << 19
+SLICE_BYTES = 1 << 19  # bytes of text encoded at a time
 DECODED_ROWS = 500
 CACHE_PAIRS = 1 << 18
 _SPACE = SPACE.encode()
@@ -224,7 +225,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_colu
 
     def run(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict]]:
         pieces = shared_encoder(model, tables)
-        for part in byte_words.slices(batch.column("text")):
+        for part in byte_words.slices(batch.column("text"), SLICE_BYTES):
             ids, length = pieces.encode(batch.column("text")[part.rows].fill_null("").to_pylist())
             yield part.rows, {ids_column: pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)}
 
