@@ -206,12 +206,12 @@ def read_model(path: str) -> bytes:
 
 def shared_tables(model: bytes) -> bytes:
     """What all tasks need to encode with a model, worked out once."""
-    return kept("piece tables", model, lambda: pickle.dumps(Pieces(model).batches.tables))
+    return kept("piece tables", model, lambda: pickle.dumps(tuple(Pieces(model).batches.tables)))
 
 
 def shared_encoder(model: bytes, tables: bytes) -> Pieces:
     """One encoder for all tasks that a Python worker runs, so that they share what it has learned about words."""
-    return kept("piece encoder", model, lambda: Pieces(model, tables=pickle.loads(tables)))
+    return kept("piece encoder", model, lambda: Pieces(model, tables=piece_batches.Tables(*pickle.loads(tables))))
 
 
 def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
