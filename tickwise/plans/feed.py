@@ -120,11 +120,23 @@ SIGNAL_COLUMNS = [
 ]
 
 
+# Arrival order of quote-file ticks with the same event time: by file, then line.
+FEED_ORDER = ["event_time", "file_name", "line_no"]
+
+
+def decoded_feed(messages: DataFrame) -> DataFrame:
+    """Typed ticks of feed messages, which carry no broker time."""
+    return M.decode(messages.withColumn("broker_time", F.lit(None).cast("timestamp")), keep=["file_name", "line_no"])
+
+
+def feed_bars(ticks: DataFrame) -> DataFrame:
+    """Closing bars of decoded feed messages."""
+    return B.close_bars(ticks, FEED_ORDER, ["price"], check_valid=True)
+
+
 def feed_signals(messages: DataFrame, watched: DataFrame) -> DataFrame:
     """Watched crossover signals from feed messages, arrival order being (file_name, line_no)."""
-    decoded = M.decode(messages.withColumn("broker_time", F.lit(None).cast("timestamp")), keep=["file_name", "line_no"])
-    watched_ticks = S.keep_watched(decoded, watched)
-    bars = B.close_bars(watched_ticks, ["event_time", "file_name", "line_no"], ["price"], check_valid=True)
+    bars = feed_bars(S.keep_watched(decoded_feed(messages), watched))
     sig = S.only_crossings(S.classify(E.with_crossover_emas(bars)))
     return sig.select(*SIGNAL_COLUMNS)
 

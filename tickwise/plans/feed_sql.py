@@ -33,9 +33,7 @@ SELECT file_name, line_no,
 FROM projected WHERE time IS NOT NULL AND trim(time, {_WS}) <> ''"""
 )
 
-SIGNALS_FROM_FEED_SQL = (
-    _PROJECTED
-    + f""",
+_DECODED = f"""
 messages AS (
   SELECT file_name, line_no, string_split(concat_ws(',', coalesce(symbol, ''), coalesce(security_type, ''),
          coalesce(price, ''), coalesce(time, ''), coalesce(date, '')), ',') AS f
@@ -52,7 +50,16 @@ decoded AS (
          THEN timezone('UTC', try_strptime(f[5] || '-' || replace(replace(f[4], ':', '-'), '.', '-'),
                                            '%d-%m-%Y-%H-%M-%S-%g')) END AS event_time
   FROM messages
-),
+)"""
+
+# For other modules: the decoded ticks of the quote files as tables to put after WITH RECURSIVE.
+DECODED_FEED = _PROJECTED.removeprefix("WITH RECURSIVE ") + "," + _DECODED
+
+SIGNALS_FROM_FEED_SQL = (
+    _PROJECTED
+    + ","
+    + _DECODED
+    + """,
 bars AS (
   SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end, price, event_time, file_name, line_no
   FROM (SELECT *, to_timestamp(((epoch_us(event_time) - 60000000) // 300000000) * 300 + 60) AS window_start

@@ -18,6 +18,7 @@ from tickwise.functions.timecols import utc_date
 from tickwise.operators import bars as B
 from tickwise.operators import ema as E
 from tickwise.operators import lateness as L
+from tickwise.operators import outcomes
 from tickwise.operators import signals as S
 from tickwise.session import new_run_dir
 from tickwise.sources import results, tables
@@ -261,6 +262,13 @@ def walk_forward_spans(spark: SparkSession, data_dir: str, fast_spans=SWEEP_FAST
     )
 
 
+def signal_outcomes(spark: SparkSession, data_dir: str, horizons=outcomes.HORIZONS) -> DataFrame:
+    """What prices did in the minutes and hours after Long and Short bars, next to bars without a signal."""
+    returns = outcomes.later_returns(classified_history(spark, data_dir), horizons)
+    stored = results.write_and_read(returns, new_run_dir(spark, "signal_outcomes") + "/returns")
+    return outcomes.outcome_report(stored)
+
+
 def signal_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long and Short counts per symbol and UTC day of the signal's window."""
     sig = history_signals(spark, data_dir).withColumn("day", utc_date(F.col("window_start")))

@@ -419,3 +419,19 @@ FROM (SELECT * FROM live_classified WHERE signal <> 'None') o
 FULL JOIN (SELECT * FROM classified WHERE signal <> 'None') n ON o.symbol = n.symbol AND o.window_start = n.window_start
 WHERE o.signal IS DISTINCT FROM n.signal OR o.price IS DISTINCT FROM n.price"""
 )
+
+SIGNAL_OUTCOMES_SQL = (
+    EVENT_CLASSIFIED
+    + """,
+later AS (
+  SELECT b.signal, h.horizon_min, b.price, arg_max(l.price, l.window_start) AS later_price
+  FROM classified b CROSS JOIN (SELECT unnest([5, 30, 60, 240])::INTEGER AS horizon_min) h
+  JOIN classified l ON l.symbol = b.symbol AND l.window_start > b.window_start
+                   AND l.window_start <= b.window_start + to_minutes(h.horizon_min)
+  GROUP BY b.symbol, b.window_start, b.signal, h.horizon_min, b.price
+)
+SELECT signal, horizon_min, count(*) AS bars, count(*) FILTER (WHERE later_price > price) AS rising,
+       median((later_price / price - 1) * 100) AS median_return_pct
+FROM later WHERE price > 0 AND isfinite(price) AND later_price > 0 AND isfinite(later_price)
+GROUP BY signal, horizon_min"""
+)
