@@ -76,11 +76,11 @@ def with_prior_max(
     return joined.withColumn(out, F.timestamp_micros(prior)).drop("_v", "_pid", "_local", "_before")
 
 
-def on_time_ticks(valid_ticks: DataFrame, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """The other ticks: those that a watermark of ``delay_seconds`` keeps, replayed by (ingest_time, seq)."""
+def with_lateness(valid_ticks: DataFrame, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Add ``late``: whether a watermark of ``delay_seconds`` drops the tick, replayed by (ingest_time, seq)."""
     scanned = with_prior_max(valid_ticks, "event_time", ["ingest_time", "seq"])
     late = F.col("window_end") <= F.col("prior_max") - F.make_interval(secs=F.lit(delay_seconds))
-    return scanned.filter(~F.coalesce(late, F.lit(False))).select(*valid_ticks.columns)
+    return scanned.select(*valid_ticks.columns, F.coalesce(late, F.lit(False)).alias("late"))
 
 
 def late_ticks(valid_ticks: DataFrame, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:

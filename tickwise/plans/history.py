@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwise import settings
 from tickwise.functions.timecols import utc_date
 from tickwise.operators import bars as B
+from tickwise.operators import corrections as C
 from tickwise.operators import ema as E
 from tickwise.operators import lateness as L
 from tickwise.operators import outcomes
@@ -343,14 +344,21 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str, delays=WATERMARK_D
 def signal_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What late ticks change in the signals that a live job published without them.
 
-    The published signals are version 1 of a signal table; the corrections are
-    merged into version 2, where withdrawn signals are gone.
+    The live job's bars, its signals (version 1 of a signal table) and its
+    averages after every hundredth bar are stored. The corrections start from
+    those averages and are merged into version 2, where withdrawn signals are gone.
     """
     run = new_run_dir(spark, "signal_corrections")
-    columns = ["symbol", "window_start", "signal", "price"]
-    bars = B.history_close(L.on_time_ticks(_windowed_valid_ticks(spark, data_dir, "price")))
-    live = S.only_crossings(S.classify(E.with_crossover_emas(bars))).select(*columns)
-    published = results.write_and_read(live, f"{run}/signals/v=1")
-    changes = results.write_and_read(S.signal_changes(published, history_signals(spark, data_dir)), f"{run}/changes")
+    judged = L.with_lateness(_windowed_valid_ticks(spark, data_dir, "price"))
+    closes = B.close_bars(judged, C.CLOSE_ORDER, ["price"], keys=("symbol", "late"))
+    closes = results.write_and_read(closes, f"{run}/closes")
+    live = S.classify(E.with_crossover_emas(closes.filter(~F.col("late")).drop("late")))
+    bars = results.write_and_read(live.withColumn("day", utc_date(F.col("window_start"))), f"{run}/bars", ["day"])
+    signals = S.only_crossings(bars).select("symbol", "window_start", "signal", "price")
+    published = results.write_and_read(signals, f"{run}/signals/v=1")
+    averages = results.write_and_read(C.saved_averages(bars), f"{run}/averages")
+    changed = results.write_and_read(C.changed_bars(bars, closes.filter("late")), f"{run}/changed")
+    restarts = results.write_and_read(C.restart_points(changed, averages), f"{run}/restarts")
+    changes = results.write_and_read(C.corrections(bars, published, changed, restarts), f"{run}/changes")
     S.apply_signal_changes(published, changes).write.parquet(f"{run}/signals/v=2")
     return changes
