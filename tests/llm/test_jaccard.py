@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tickwise.llm import jaccard
+from tickwise.llm import count_tree, jaccard, tables
 
 
 def shingles(text):
@@ -110,3 +112,34 @@ def test_low_similarities_are_refused(spark):
 
     with pytest.raises(ValueError):
         jaccard.similar_documents(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), percent=49)
+
+
+def test_related_sets_do_not_chain_up():
+    """Made-up sets that share a part: pairs above the similarity are found, and hardly any of those well below it."""
+    draw = np.random.default_rng(5)
+    for size, shared, expected in ((400, 356, 1), (400, 300, 0), (3000, 2670, 1), (3000, 2250, 0)):
+        common = draw.integers(0, 1 << 63, shared, np.uint64)
+        sets = [np.unique(np.concatenate([common, draw.integers(0, 1 << 63, size - shared, np.uint64)])) for _ in range(30)]
+        points, sizes = [count_tree.point(s) for s in sets], np.array([len(s) for s in sets])
+        found = sum(len(a) for a, _ in count_tree.candidate_pairs(points, sizes, 80))
+        assert round(found / 435, 1) == expected
+        odd = [int.from_bytes(p[len(p) // 2 :].tobytes(), "little") for p in points]
+        near = sum(count_tree.may_link(odd[i], odd[j], size, size, 80) for i in range(30) for j in range(i))
+        assert round(near / 435, 1) == expected
+
+
+def test_size_classes_never_part_a_possible_link():
+    for percent in (50, 80, 99, 100):
+        starts = jaccard._size_classes(percent)
+        small = np.arange(1, 5000)
+        apart = np.searchsorted(starts, small * 100 // percent, "right") - np.searchsorted(starts, small, "right")
+        assert apart.max() <= jaccard.CLASSES_APART
+
+
+def test_rows_are_sorted_out_by_a_map_of_bits(spark):
+    ids = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("n"))
+    wanted = ids.where("n is null or n % 100 = 7")
+    near, rest = tables.looked_up(ids, F.col("n"), wanted)
+    near, rest = ([r.n for r in part.collect()] for part in (near, rest))
+    assert len(near) + len(rest) == 3000
+    assert {None, *range(7, 3000, 100)} <= set(near) and len(near) < 40

@@ -6,8 +6,13 @@ groups, of the smaller count, and a set cannot share more with any set below a
 node than with the node's upper corner. Both bounds only ever overestimate, so
 a search loses no pair.
 
+A second bound decides between sets that have much in common. It needs one bit for
+each eighth of a group: whether the count there is odd. Two sets differ in one
+item at least wherever these bits differ. This tells sets below the similarity
+from those above it where counts alone would let most of them through.
+
 Sets of different sizes use different numbers of groups (4 to 8 items a group),
-which keeps the bound sharp for long texts. Sets that are similar enough to be
+which keeps the bounds sharp for long texts. Sets that are similar enough to be
 compared differ by one step at most; the finer point is folded to the coarser.
 """
 
@@ -26,9 +31,11 @@ def n_groups(size: int) -> int:
 
 
 def point(hashes: np.ndarray) -> np.ndarray:
-    """Counts per group of a set of 64-bit hashes."""
+    """Of a set of 64-bit hashes: a byte for each group with its count, then as many bytes of odd bits."""
     g = n_groups(len(hashes))
-    return np.minimum(np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (g - 1), minlength=g), 255).astype(np.uint8)
+    counts = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (8 * g - 1), minlength=8 * g)
+    odd = np.packbits((counts & 1).astype(bool), bitorder="little")
+    return np.concatenate([np.minimum(counts.reshape(8, g).sum(0), 255).astype(np.uint8), odd])
 
 
 def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -36,6 +43,25 @@ def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """In how many items sets of these sizes may differ and still reach the similarity."""
+    return a + b - 2 * needed(a, b, percent)
+
+
+def may_link(a: int, b: int, size_a: int, size_b: int, percent: int) -> bool:
+    """Whether the odd bits of two sets, each as one number, allow the similarity."""
+    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
+        return False
+    bits_a, bits_b = 8 * n_groups(size_a), 8 * n_groups(size_b)
+    while bits_a > bits_b:
+        bits_a //= 2
+        a = (a >> bits_a) ^ (a & ((1 << bits_a) - 1))
+    while bits_b > bits_a:
+        bits_b //= 2
+        b = (b >> bits_b) ^ (b & ((1 << bits_b) - 1))
+    return (a ^ b).bit_count() <= most_apart(size_a, size_b, percent)
+
+
 def _fold(points: np.ndarray, groups: int) -> np.ndarray:
     while points.shape[1] > groups:
         half = points.shape[1] // 2
@@ -85,15 +111,28 @@ class CountTree:
 
 def candidate_pairs(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs i, j of sets whose points allow the similarity; each pair once."""
-    groups = np.array([len(p) for p in points])
+    groups = np.array([len(p) // 2 for p in points])
+
+    def near(odd_a: np.ndarray, odd_b: np.ndarray, a: np.ndarray, b: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        step = max(1, WORK_BYTES // (8 * odd_a.shape[1]))
+        for first in range(0, len(a), step):
+            i, j = a[first : first + step], b[first : first + step]
+            apart = np.bitwise_count(odd_a[i] ^ odd_b[j]).sum(1, dtype=np.int64)
+            i, j = rows_a[i], rows_b[j]
+            fits = apart <= most_apart(sizes[i], sizes[j], percent)
+            yield i[fits], j[fits]
+
     for g in np.unique(groups):
         own = np.flatnonzero(groups == g)
         table = np.stack([points[i] for i in own])
-        tree = CountTree(table, sizes[own])
-        for q, m in tree.search(table, sizes[own], percent):
+        counts, odd = table[:, :g], np.ascontiguousarray(table[:, g:]).view(np.uint64)
+        tree = CountTree(counts, sizes[own])
+        for q, m in tree.search(counts, sizes[own], percent):
             once = q < m
-            yield own[q[once]], own[m[once]]
+            yield from near(odd, odd, q[once], m[once], own, own)
         finer = np.flatnonzero(groups == 2 * g)
         if len(finer):
-            for q, m in tree.search(_fold(np.stack([points[i] for i in finer]), g), sizes[finer], percent):
-                yield finer[q], own[m]
+            table = np.stack([points[i] for i in finer])
+            folded = np.ascontiguousarray(table[:, 2 * g : 3 * g] ^ table[:, 3 * g :]).view(np.uint64)
+            for q, m in tree.search(_fold(table[:, : 2 * g], g), sizes[finer], percent):
+                yield from near(folded, odd, q, m, finer, own)

@@ -9,13 +9,16 @@ decided on whole shingle sets.
    nothing further.
 2. Sets that can link share at least one of their first shingles in a fixed
    order (the fifth of a set with the smallest hashes, for 80 percent). Sets
-   that share one form a block; blocks with equal members are merged.
+   that share one form a block; blocks with equal members are merged. Where sizes
+   leave a gap that no link can cross, the sets form separate blocks.
 3. In a block, an R-tree over count vectors (``count_tree``) finds the sets whose
    counts allow enough overlap. A block reports a spanning forest of those
-   pairs, never the pairs themselves.
+   pairs, never the pairs themselves. The bound is sharp, so that sets which are
+   merely related do not chain up into families that grow faster than the table.
 4. The connected families of these forests hold every possible link. Each family
    is brought together with its shingle sets and every pair that the tree lets
-   through is verified, again reporting only a spanning forest.
+   through is verified, again reporting only a spanning forest. Texts of other
+   documents are not shuffled.
 
 Blocks and families of any size are dealt into tiles of bounded size
 (``tables.tiles``) in which every two members still meet.
@@ -23,6 +26,7 @@ Blocks and families of any size are dealt into tiles of bounded size
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,16 +36,26 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import count_tree, words
 from tickwise.llm.components import connected, merge_labels
-from tickwise.llm.tables import arrow_map, as_batch, bounds, grouped, stored, tiles, whole_groups
+from tickwise.llm.tables import arrow_map, as_batch, bounds, grouped, looked_up, stored, tiles, whole_groups
 
 BLOCK_ROWS = 8192
 FAMILY_ROWS = 2048
 SMALL_BLOCK = 8
 CROWD = 1 << 16
 SAMPLE = 64
+CLASS_BIT = 56  # a set's id starts with its size class, so ids sort by size
+CLASSES_APART = 2
 
 
-def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _size_classes(percent: int) -> np.ndarray:
+    """Where the size classes of sets start. Sets that can link are at most ``CLASSES_APART`` classes apart."""
+    starts = [1]
+    while len(starts) < 127:
+        starts.append(max(starts[-1] + 1, math.ceil(starts[-1] * math.sqrt(100 / percent))))
+    return np.array(starts)
+
+
+def _sets(batch: pa.RecordBatch, n: int, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice of texts: rows, start of each row's shingles (and the end), shingles, sizes and set ids."""
     for texts in words.slices(batch.column("text")):
         count = len(texts.starts) - 1
@@ -49,13 +63,16 @@ def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np
         at = np.searchsorted(doc, np.arange(count + 1))
         total = np.concatenate([[np.uint64(0)], np.cumsum(words.mix(hashes), dtype=np.uint64)])
         sizes = np.diff(at)
-        yield texts.rows, at, hashes, sizes, words.mix(total[at[1:]] - total[at[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+        ids = words.mix(total[at[1:]] - total[at[:-1]] + sizes.astype(np.uint64)) >> np.uint64(64 - CLASS_BIT)
+        yield texts.rows, at, hashes, sizes, ids.view(np.int64) + (np.searchsorted(classes, sizes, "right") << CLASS_BIT)
 
 
 def _profiles(n: int, percent: int):
+    classes = _size_classes(percent)
+
     def profile(batch: pa.RecordBatch) -> Iterator[dict]:
         seen: set[int] = set()
-        for rows, at, hashes, sizes, ids in _sets(batch, n):
+        for rows, at, hashes, sizes, ids in _sets(batch, n, classes):
             keys, points = [], []
             for i, (set_id, size) in enumerate(zip(ids.tolist(), sizes.tolist())):
                 if not size or set_id in seen:
@@ -79,21 +96,23 @@ def _profiles(n: int, percent: int):
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys held by two or more sets, as blocks named by their members."""
+    """Keys held by two or more sets, as blocks named by their members; ``small`` ones have up to ``SMALL_BLOCK``."""
     for table in whole_groups(batches, ["key"]):
         key, set_id = (table.column(c).to_numpy() for c in ("key", "set_id"))
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (set_id[1:] != set_id[:-1])
         key, set_id = key[new], set_id[new]
-        at = bounds(key)
+        far = np.diff(set_id >> CLASS_BIT, prepend=set_id[:1] >> CLASS_BIT) > CLASSES_APART
+        at = bounds(key, np.cumsum(far))
         sizes = np.diff(at)
         names = np.add.reduceat(words.mix(set_id.view(np.uint64)), at[:-1]).view(np.int64)
         many = np.repeat(sizes > 1, sizes)
-        yield as_batch({"block": np.repeat(names, sizes)[many], "set_id": set_id[many]})
+        small = np.repeat(sizes <= SMALL_BLOCK, sizes)
+        yield as_batch({"block": np.repeat(names, sizes)[many], "set_id": set_id[many], "small": small[many]})
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
-    """(block, set_id) of the sets that share a key; keys with equal members give one block.
+    """(block, set_id, small) of the sets that share a key; keys with equal members give one block.
 
     A task names the blocks of most keys from their sorted rows. Keys of about
     ``CROWD`` sets or more, recognised by one set in ``SAMPLE``, are summed up before
@@ -103,10 +122,10 @@ def _blocks(profiles: DataFrame) -> DataFrame:
     crowded = F.broadcast(stored(
         keys.where(F.pmod("set_id", F.lit(SAMPLE)) == 0).groupBy("key").count().where(F.col("count") >= CROWD // SAMPLE).select("key"), "crowded-keys"
     ))
-    few = grouped(keys.join(crowded, "key", "left_anti"), ["key"], ["set_id"]).mapInArrow(_shared_keys, "block long, set_id long")
+    few = grouped(keys.join(crowded, "key", "left_anti"), ["key"], ["set_id"]).mapInArrow(_shared_keys, "block long, set_id long, small boolean")
     many = keys.join(crowded, "key", "left_semi").distinct()
     names = many.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("block")).where("n > 1")
-    return few.unionByName(many.join(F.broadcast(names), "key").select("block", "set_id")).distinct()
+    return few.unionByName(many.join(F.broadcast(names), "key").select("block", "set_id", (F.col("n") <= SMALL_BLOCK).alias("small"))).distinct()
 
 
 def _forest(labels: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,24 +137,23 @@ def _forest(labels: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _block_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["block", "tile"]):
-            block, tile, ids, sizes = (table.column(c).to_numpy() for c in ("block", "tile", "set_id", "size"))
+            block, tile, ids, sizes, small = (table.column(c).to_numpy() for c in ("block", "tile", "set_id", "size", "small"))
             points = table.column("point").combine_chunks()
             at = bounds(block, tile)
             lengths = np.diff(at)
             found = []
-            # Blocks no larger than a node of the tree need no tree: compare neighbours at each distance.
-            small = np.repeat(lengths <= SMALL_BLOCK, lengths)
+            # Small blocks need no tree, and have the odd bits of the points only: compare neighbours at each distance.
             end = np.repeat(at[1:], lengths)
+            odd = [int.from_bytes(points[x].as_buffer(), "little") if few else 0 for x, few in enumerate(small.tolist())]
             for step in range(1, SMALL_BLOCK):
                 i = np.flatnonzero(small & (np.arange(len(ids)) + step < end))
                 j = i + step
-                near = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])
-                for a, b in zip(i[near].tolist(), j[near].tolist()):
-                    pair = [np.frombuffer(points[x].as_buffer(), np.uint8) for x in (a, b)]
-                    if any(True for q, _ in count_tree.candidate_pairs(pair, sizes[[a, b]], percent) if len(q)):
+                for a, b, size_a, size_b in zip(i.tolist(), j.tolist(), sizes[i].tolist(), sizes[j].tolist()):
+                    if count_tree.may_link(odd[a], odd[b], size_a, size_b, percent):
                         found.append((ids[a], ids[b]))
             links = [np.array(found, np.int64).reshape(-1, 2).T]
-            for first, last in zip(at[:-1][lengths > SMALL_BLOCK], at[1:][lengths > SMALL_BLOCK]):
+            large = ~small[at[:-1]]
+            for first, last in zip(at[:-1][large], at[1:][large]):
                 own = [np.frombuffer(points[x].as_buffer(), np.uint8) for x in range(first, last)]
                 labels = np.arange(last - first)
                 for a, b in count_tree.candidate_pairs(own, sizes[first:last], percent):
@@ -218,30 +236,37 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     points = profiles.where("point is not null").groupBy("set_id").agg(
         F.first("point").alias("point"), F.first("n_shingles").alias("size"), F.min(F.struct("id", "copy")).alias("row")
     )
-    blocks = tiles(_blocks(profiles), "block", "set_id", BLOCK_ROWS).join(points.select("set_id", "size", "point"), "set_id")
+    blocks = tiles(stored(_blocks(profiles), "blocks"), "block", "set_id", BLOCK_ROWS).join(points.select("set_id", "size", "point"), "set_id")
+    blocks = blocks.withColumn("point", F.when(F.col("small"), F.expr("substring(point, length(point) div 2 + 1)")).otherwise(F.col("point")))
     families = connected(
         grouped(blocks, ["block", "tile"], ["set_id"]).mapInArrow(_block_links(percent), "a long, b long")
     )
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    members = families.join(points.select(F.col("set_id").alias("node"), "row"), "node").select(
-        "row.id", "row.copy", F.col("node").alias("wanted"), F.col("root").alias("family")
+    members = stored(
+        tiles(families, "root", "node", FAMILY_ROWS).join(points.select(F.col("set_id").alias("node"), "row"), "node")
+        .select("row.id", "row.copy", F.col("node").alias("wanted"), F.col("root").alias("family"), "tile"),
+        "family-members",
     )
 
+    size_classes = _size_classes(percent)
+
     def shingles(batch: pa.RecordBatch) -> Iterator[dict]:
-        for part, at, hashes, _, ids in _sets(batch, words_each):
+        for part, at, hashes, _, ids in _sets(batch, words_each, size_classes):
             own = np.flatnonzero(ids == batch.column("wanted")[part].to_numpy())
-            own = pa.array(own[np.unique(ids[own], return_index=True)[1]])  # equal rows give their set once
+            tiled = np.stack([ids[own], batch.column("tile")[part].to_numpy()[own]])
+            own = pa.array(own[np.unique(tiled, axis=1, return_index=True)[1]])  # equal rows give their set once
             yield {
-                "set_id": pa.array(ids).take(own), "family": batch.column("family")[part].take(own),
+                "set_id": pa.array(ids).take(own), "family": batch.column("family")[part].take(own), "tile": batch.column("tile")[part].take(own),
                 "shingles": pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64)).take(own),
             }
 
     # Rows with equal ids, or without one, are told apart by their texts, so each set's text is read once.
     same = F.col("r.id").eqNullSafe(F.col("m.id")) & (F.col("r.copy") == F.col("m.copy"))
-    texts = rows.alias("r").join(members.alias("m"), same).select("text", "wanted", "family")
-    sets = arrow_map(texts, shingles, "set_id long, family long, shingles array<long>")
+    near, _ = looked_up(rows, F.struct("id", "copy"), members.select(F.struct("id", "copy")))
+    texts = near.alias("r").join(members.alias("m"), same).select("text", "wanted", "family", "tile")
+    sets = arrow_map(texts, shingles, "set_id long, family long, tile int, shingles array<long>")
     links = connected(
-        grouped(tiles(sets, "family", "set_id", FAMILY_ROWS), ["family", "tile"]).mapInArrow(_true_links(words_each, percent), "a long, b long")
+        grouped(sets, ["family", "tile"]).mapInArrow(_true_links(words_each, percent), "a long, b long")
     )
     classes = profiles.select("id", "n_shingles", "set_id").join(links.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "id", "n_shingles", F.coalesce("root", "set_id").alias("class")
