@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import decontaminate, jaccard, pieces, quality, repeats
 from tickwise.llm.ordering import LAST
 from tickwise.llm.queries import PIECE_MODEL, tokenizer
-from tickwise.llm.tables import stored
+from tickwise.llm.tables import looked_up, stored
 from tickwise.sources.tables import read_table
 
 
@@ -42,10 +42,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     key = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("copy"))
     rows = _packed(docs).withColumn("key", key)
-    classes = jaccard.similar_documents(rows.select("key", "text"), id_column="key")
-    firsts = classes.where("key = component_id").select("key").distinct()
+    classes = stored(jaccard.similar_documents(rows.select("key", "text"), id_column="key"), "near-copies")
+    # Only rows that may have to go are shuffled: those of a key that is not the first of its class, or that stands twice.
+    known = classes.groupBy("key").agg(F.count("*").alias("n"), F.max(F.expr("key = component_id")).alias("first"))
+    doubtful, single = looked_up(rows, F.col("key"), known.where("n > 1 or not first").select("key"))
     once = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return _unpacked(rows.join(firsts, "key", "left_semi").withColumn("once", once).where("once = 1"), docs)
+    firsts = doubtful.join(known.where("first").select("key"), "key", "left_semi").withColumn("once", once).where("once = 1")
+    return _unpacked(single.unionByName(firsts.drop("once")), docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

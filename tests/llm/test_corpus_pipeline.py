@@ -81,3 +81,14 @@ def test_one_document_of_each_class_stays(spark):
     of = lambda start: [d for d, t in found if t and t.startswith(start)]
     assert (of("w0"), of("a0"), of("b0"), of("c0")) == ([None], [None], [7], [7])
     assert (None, None) in found and (8, "") in found and len(found) == 6
+
+
+def test_only_doubtful_documents_are_joined(spark, monkeypatch):
+    """Made-up texts, two of them equal: the others are kept without being joined to their classes."""
+    parts = []
+    plain = corpus_pipeline.looked_up
+    monkeypatch.setattr(corpus_pipeline, "looked_up", lambda *args: parts.append(plain(*args)) or parts[-1])
+    rows = [(i, " ".join(f"{max(i, 1)}w{j}" for j in range(30))) for i in range(200)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, *range(2, 200)]
+    assert 1 <= parts[0][0].count() <= 3
