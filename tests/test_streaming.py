@@ -179,3 +179,19 @@ def test_quote_files_read_in_parts_keep_their_line_numbers(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert spark.read.parquet(f"{run}/topic/batch_id=1").count() == 3
+
+
+def test_late_ticks_keep_known_offsets_as_maps(spark):
+    """Made-up messages: a late tick comes in the third micro-batch and, exported again, in the fourth, next to a new one."""
+    folder, run = tempfile.mkdtemp(prefix="topic-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "partition int, offset bigint, broker_time timestamp, msg_key string, value string"
+    at = dt.datetime(2026, 3, 2, 13, 0)
+    row = lambda offset, time: (0, offset, at, "A", f"A,E,1.5,{time}:00.000,02-03-2026")
+    messages = spark.readStream.schema(schema).parquet(folder)
+    first = [row(i, "12:00") for i in range(32_700, 32_800)]
+    for batch in (first, [row(40_000, "12:01")], [row(7, "09:03")] * 2, [row(7, "09:03"), row(8, "09:03"), *first]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(folder)
+        late = J.topic_late_ticks(messages, run)
+    assert sorted(r.offset for r in late.collect()) == [7, 8]
+    maps = spark.read.parquet(f"{run}/offsets")
+    assert maps.count() == 5 and maps.agg(F.sum(F.bitmap_count("bits"))).first()[0] == 103

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import settings
+from tickwise.functions.bits import has_bit, part, position
 from tickwise.functions.ticks import is_priced, is_valid_event_time
 from tickwise.functions.timecols import tumbling_window
 from tickwise.operators import messages as M
@@ -433,6 +434,29 @@ LATE_TICK_SCHEMA = (
 )
 
 
+OFFSET_SCHEMA = "partition int, part bigint, bits binary, batch_id bigint"
+
+
+def new_offsets(records: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The distinct records of a micro-batch whose offsets no earlier one stored under ``path``, with ``part``.
+
+    As ``new_records``, but known offsets are kept as maps of bits, one for each run of 32,768 offsets
+    of a topic partition. So a long stream does not read every earlier key again for each micro-batch.
+    """
+    records = records.withColumn("part", part(F.col("offset")))
+    low, high = records.agg(F.min("part"), F.max("part")).first()
+    stored = read_sink(records.sparkSession, path, OFFSET_SCHEMA).filter((F.col("batch_id") < F.lit(batch_id)) & F.col("part").between(low, high))
+    known = stored.groupBy("partition", "part").agg(F.bitmap_or_agg("bits").alias("bits"))
+    new, known = records.distinct().alias("r"), known.alias("k")
+    same = (F.col("r.partition") == F.col("k.partition")) & (F.col("r.part") == F.col("k.part")) & has_bit(F.col("k.bits"), F.col("r.offset"))
+    return new.join(known, same, "left_anti")
+
+
+def offset_maps(records: DataFrame) -> DataFrame:
+    keys = records.select(*M.RECORD_KEY, "part").na.drop().repartition("partition", "part")
+    return keys.groupBy("partition", "part").agg(F.bitmap_construct_agg(position(F.col("offset"))).alias("bits"))
+
+
 def topic_late_ticks(messages: DataFrame, run: str) -> DataFrame:
     """The ticks of a topic stream that come too late for their window, one row for each record.
 
@@ -443,11 +467,13 @@ def topic_late_ticks(messages: DataFrame, run: str) -> DataFrame:
     write = late_ticks_into(run)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        # Decoded once; a record that is no valid tick leaves its key only.
-        new = M.decode(new_records(batch, batch_id, f"{run}/keys")).select(*M.RECORD_KEY, "symbol", "price", "event_time", "ingest_time").persist()
+        # Decoded once, where the files are read; a record that is no valid tick leaves its offset only.
+        told_apart = batch.withColumn("content", F.xxhash64("msg_key", "value"))
+        ticks = M.decode(told_apart, keep=[*M.RECORD_KEY, "content"]).select(*M.RECORD_KEY, "content", "symbol", "price", "event_time", "ingest_time")
+        new = new_offsets(ticks, batch_id, f"{run}/offsets").drop("content").persist()
         try:
-            write(M.keep_valid(new), batch_id)
-            new.select(*M.RECORD_KEY).write.mode("overwrite").parquet(f"{run}/keys/batch_id={batch_id}")
+            write(M.keep_valid(new.drop("part")), batch_id)
+            offset_maps(new).write.mode("overwrite").parquet(f"{run}/offsets/batch_id={batch_id}")
         finally:
             new.unpersist()
 
