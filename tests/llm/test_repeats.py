@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+
+from tickwise.llm import repeats
 from tickwise.llm.repeats import remove_repeats
 
 
@@ -50,3 +55,19 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 99, r.n_words, r.n_removed) for r in found) == [(1, 30, 0), (1, 30, 0), (2, 31, 30), (3, 31, 30), (99, 0, 0), (99, 30, 30)]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_memory_does_not_grow_with_the_batch(monkeypatch):
+    """Made-up texts of a few megabytes: cutting four times as many takes hardly more memory at once."""
+    monkeypatch.setattr(repeats, "SHARE_BYTES", 1 << 19)
+    draw = np.random.default_rng(3)
+    texts = [" ".join(map(str, draw.integers(0, 10**6, 400))) for _ in range(3000)]
+    peaks = []
+    for rows in (750, 750, 3000):  # the first run fills what a process keeps
+        batch = pa.RecordBatch.from_pydict({"place": np.arange(rows), "copy": np.arange(rows), "text": texts[:rows]})
+        tracemalloc.start()
+        for _ in repeats._cut(8, 20)(batch):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[2] < 1.5 * peaks[1]

@@ -178,4 +178,4 @@ def predict(docs: DataFrame, profiles: Profiles, text_column: str = "text", leng
             best[np.bincount(counts.doc, minlength=len(texts)) == 0] = len(profiles.languages)
             yield part.rows, {"lang_pred": names.take(pa.array(best)), "score": 1 - off[np.arange(len(texts)), best]}
 
-    return extended(docs, {"text": F.col(text_column)}, run, "lang_pred string, score double")
+    return extended(docs, {"text": text_column}, run, "lang_pred string, score double")

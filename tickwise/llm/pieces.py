@@ -21,7 +21,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickwise.llm import piece_batches
 from tickwise.llm import words as byte_words
@@ -229,7 +228,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", ids_colu
             ids, length = pieces.encode(batch.column("text")[part.rows].fill_null("").to_pylist())
             yield part.rows, {ids_column: pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)}
 
-    return extended(docs, {"text": F.col(text_column)}, run, f"`{ids_column}` array<int>")
+    return extended(docs, {"text": text_column}, run, f"`{ids_column}` array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
@@ -243,4 +242,4 @@ def decode(encoded: DataFrame, model_file: str, ids_column: str = "ids", text_co
             texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch.column("ids")[rows]]
             yield rows, {text_column: pa.array(texts, pa.string())}
 
-    return extended(encoded, {"ids": F.col(ids_column)}, run, f"`{text_column}` string")
+    return extended(encoded, {"ids": ids_column}, run, f"`{text_column}` string")

@@ -178,5 +178,5 @@ def score(docs: DataFrame, model: Model, text_column: str = "text", score_column
             raw, _ = _sums(model.table, *_features(texts, extra[texts.rows]), len(texts.starts) - 1)
             yield texts.rows, {score_column: 1 / (1 + np.exp(-np.clip(raw + model.bias, -30, 30)))}
 
-    inputs = {"text": F.col(text_column), **{f"m{i}": F.col(c).cast("string") for i, c in enumerate(model.metadata)}}
+    inputs = {"text": text_column, **{f"m{i}": F.col(c).cast("string") for i, c in enumerate(model.metadata)}}
     return extended(docs, inputs, run, f"`{score_column}` double")

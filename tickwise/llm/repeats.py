@@ -3,8 +3,8 @@
 Every window holds a landmark, the smallest hash among its runs of eight words,
 so equal windows have equal landmarks. Consecutive windows with the same
 landmark form a piece. Pieces are shuffled by landmark into shards, packed by
-shard so that Spark moves a few large rows, with each task first setting aside
-the pieces it holds several times.
+shard so that Spark moves a few large rows. A task cuts a few megabytes of text at
+a time and first sets aside the pieces that these hold several times.
 
 A shard drops the landmarks it saw once and builds a compressed FM-index
 (``fm_index``) of the remaining pieces, with words as four-bit symbols. Backward
@@ -15,7 +15,7 @@ reported as word ranges, which are joined to the documents at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from tickwise.llm.tables import arrow_map, as_batch, bounds, partitions
 LANDMARK_WORDS = 8
 LAST = (1 << 63) - 1
 SEARCH_ROWS = 1 << 18
+SHARE_BYTES = 4 << 20
 
 _FIELDS = {"landmark": np.uint64, "place": np.int64, "copy": np.int64, "start": np.int32, "n": np.uint8}
 _LISTS = {"symbols": np.uint8, "checks": np.uint32}
@@ -122,6 +123,16 @@ def _ranges(place: np.ndarray, copy: np.ndarray, first: np.ndarray, last: np.nda
     })
 
 
+def _by_share(function: Callable[[pa.RecordBatch], Iterator[dict]]) -> Callable[[pa.RecordBatch], Iterator[dict]]:
+    """``function`` applied to rows with about ``SHARE_BYTES`` of text at a time, so that its memory does not grow with the batch."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[dict]:
+        for texts in words.slices(batch.column("text"), SHARE_BYTES):
+            yield from function(batch[texts.rows])
+
+    return run
+
+
 def _cut(shards: int, width: int):
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         place, copy = batch.column("place").to_numpy(), batch.column("copy").to_numpy()
@@ -143,7 +154,7 @@ def _cut(shards: int, width: int):
         names = ["shard", *_FIELDS, *_LISTS]
         yield {name: pa.array([r[i] for r in rows], pa.int32() if not i else pa.binary()) for i, name in enumerate(names)}
 
-    return cut
+    return _by_share(cut)
 
 
 def _repeated(width: int):
@@ -236,8 +247,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.flatten(F.collect_list("first")).alias("first"), F.flatten(F.collect_list("last")).alias("last")
     )
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    whole = docs.select(F.struct(*columns).alias("row"), place.alias("place"), copy.alias("copy"))
-    joined = whole.join(removed, ["place", "copy"], "left").select("row", F.col(f"row.{text_column}").alias("text"), "first", "last")
+    others = F.struct(*(c for c in columns if c != text_column))
+    whole = docs.select(others.alias("row"), F.col(text_column).alias("text"), place.alias("place"), copy.alias("copy"))
+    joined = whole.join(removed, ["place", "copy"], "left").select("row", "text", "first", "last")
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         texts = batch.column("text")
@@ -250,5 +262,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         }
 
     row = joined.schema["row"].dataType.simpleString()
-    done = arrow_map(joined, cut, f"row {row}, kept string, n_words long, n_removed long")
+    done = arrow_map(joined, _by_share(cut), f"row {row}, kept string, n_words long, n_removed long")
     return done.select(*(F.col("kept").alias(c) if c == text_column else F.col(f"row.`{c}`").alias(c) for c in columns), "n_words", "n_removed")

@@ -121,7 +121,7 @@ def weigh(docs: DataFrame, gain: np.ndarray, longest: int = 1, text_column: str
             weight = np.bincount(found.doc, gain[found.bucket], minlength=n).astype(np.int64)
             yield texts.rows, {"n_words": found.words, "n_features": np.bincount(found.doc, minlength=n), "weight": weight}
 
-    return extended(docs, {"text": F.col(text_column)}, run, "n_words long, n_features long, weight long")
+    return extended(docs, {"text": text_column}, run, "n_words long, n_features long, weight long")
 
 
 def gumbel(id_column: Column, seed: int) -> Column:
