@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tickwise.llm import words
 from tickwise.llm.tables import extended
 
 
@@ -19,3 +22,14 @@ def test_inputs_that_stay_are_sent_once(spark):
     plan = found._jdf.queryExecution().analyzed().toString()
     assert "input_b" in plan and "input_a" not in plan
     assert [r.out for r in extended(docs, {"a": F.upper("text"), "b": "doc_id"}, _joined, "out string").orderBy("doc_id").collect()] == ["X1", "None2"]
+
+
+def test_tasks_of_a_process_share_the_powers_of_the_hash_base():
+    """Every task gets new copies of the library's functions; these must not each keep tables of their own."""
+    data = np.frombuffer(b"some text " * 100, np.uint8)
+    hashes = lambda f: f.__globals__["_powers"](len(data))[0]
+    first, second = (cloudpickle.loads(cloudpickle.dumps(words.prefix_hashes)) for _ in range(2))
+    assert first is not second and (first(data) == second(data)).all()
+    assert hashes(first) is hashes(second)
+    long = np.resize(data, words.SLICE_BYTES + 5000)
+    assert (words.prefix_hashes(long)[: len(data) + 1] == first(data)).all()
