@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tickwise.llm import words
-from tickwise.llm.tables import extended
+from tickwise.llm.tables import arrow_map, extended
 
 
 def _joined(batch):
@@ -33,3 +33,21 @@ def test_tasks_of_a_process_share_the_powers_of_the_hash_base():
     assert hashes(first) is hashes(second)
     long = np.resize(data, words.SLICE_BYTES + 5000)
     assert (words.prefix_hashes(long)[: len(data) + 1] == first(data)).all()
+
+
+def test_batches_of_text_are_bounded_in_bytes(spark):
+    """Long texts reach Python a few megabytes at a time, a longer one alone; a limit that the session has already stays."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    sizes = lambda batch: iter([{"rows": [batch.num_rows], "bytes": [batch.nbytes]}])
+    docs = spark.range(0, 3000, 1, 1).select(F.when(F.col("id") == 7, F.repeat(F.lit("x"), 12 << 20)).otherwise(F.repeat(F.lit("y"), 10_000)).alias("text"))
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        found = arrow_map(docs, sizes, "rows long, bytes long").collect()
+        assert sum(r.rows for r in found) == 3000
+        assert sorted(r.bytes for r in found)[-2] < 10 << 20 and max(r.bytes for r in found) < 22 << 20
+        spark.conf.set(key, "1m")
+        assert len(arrow_map(docs, sizes, "rows long, bytes long").collect()) > 25
+        assert spark.conf.get(key) == "1m"
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)

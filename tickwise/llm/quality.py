@@ -136,7 +136,11 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str =
     weight = np.array([counts.get(x, 0) / total * len(label) / max(used[x], 1) for x in (0, 1)])[label]
     feature, value = (rows[c].combine_chunks() for c in ("feature", "value"))
     feature, value = (x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in (feature, value))
-    return _learn(model, feature.offsets.to_numpy(), feature.values.to_numpy(), value.values.to_numpy().astype(float), label, weight, epochs, seed)
+    del rows
+    model = _learn(model, feature.offsets.to_numpy(), feature.values.to_numpy(), value.values.to_numpy().astype(float), label, weight, epochs, seed)
+    del feature, value, label
+    pa.default_memory_pool().release_unused()  # else the session's process keeps the room of the training rows
+    return model
 
 
 def _learn(model: Model, at: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.ndarray, weight: np.ndarray, epochs: int, seed: int, rate: float = 0.05, decay: float = 1e-4) -> Model:
