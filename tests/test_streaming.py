@@ -195,3 +195,25 @@ def test_late_ticks_keep_known_offsets_as_maps(spark):
     assert sorted(r.offset for r in late.collect()) == [7, 8]
     maps = spark.read.parquet(f"{run}/offsets")
     assert maps.count() == 5 and maps.agg(F.sum(F.bitmap_count("bits"))).first()[0] == 103
+
+
+def test_late_ticks_read_each_record_once(spark):
+    """Made-up messages, one exported twice; the stream counts every message text that it takes in."""
+    folder, run = tempfile.mkdtemp(prefix="topic-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "partition int, offset bigint, broker_time timestamp, msg_key string, value string"
+    at = dt.datetime(2026, 3, 2, 13, 0)
+    taken = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        taken.add(1)
+        return value
+
+    messages = spark.readStream.schema(schema).parquet(folder).withColumn("value", F.udf(count)("value"))
+    for batch in ([(0, "12:00"), (1, None)], [(2, "12:01")], [(3, "09:03"), (3, "09:03"), (0, "12:00"), (4, None)]):
+        rows = [(0, offset, at, None, time and f"A,E,1.5,{time}:00.000,02-03-2026") for offset, time in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        late = J.topic_late_ticks(messages, run)
+    assert [r.offset for r in late.collect()] == [3]
+    assert taken.value == 7
+    marks = spark.read.parquet(f"{run}/marks").orderBy("batch_id").collect()
+    assert [r.input_rows for r in marks] == [1, 1, 1]
