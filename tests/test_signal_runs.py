@@ -113,3 +113,11 @@ def test_alerts_take_up_entries_added_meanwhile(spark):
     write(signal, 1)
     found = spark.read.schema(f"{signal_jobs.ALERT_SCHEMA}, batch_id int").parquet(f"{run}/alerts")
     assert sorted((r.batch_id, r.list_name) for r in found.collect()) == [(0, "core"), (1, "Core")]
+
+
+def test_warm_start_sends_python_only_the_columns_it_needs(spark, monkeypatch):
+    sent, crossover = [], signal_jobs.stream_crossover
+    monkeypatch.setattr(signal_jobs, "stream_crossover", lambda bars, start: sent.extend(bars.columns) or crossover(bars, start=start))
+    found = signal_jobs.signals_warm_start(spark, sf_dir("sf0.01")).collect()
+    assert sent == ["symbol", "window_start", "price", "event_time"]
+    assert found and all(r.window_end - r.window_start == dt.timedelta(minutes=5) and r.window_start <= r.event_time < r.window_end for r in found)

@@ -217,3 +217,15 @@ def test_late_ticks_read_each_record_once(spark):
     assert taken.value == 7
     marks = spark.read.parquet(f"{run}/marks").orderBy("batch_id").collect()
     assert [r.input_rows for r in marks] == [1, 1, 1]
+
+
+def test_topic_bars_decode_only_the_fields_they_need(spark):
+    """Made-up messages: repeated, without a symbol or text, without a price, and of no real day."""
+    at = dt.datetime(2026, 3, 2, 13, 0)
+    texts = ["A.FR,E,1.5,09:02:00.000,02-03-2026"] * 2 + ["A.FR,E,2.5,09:03:00.000,02-03-2026", ",E,3.5,09:02:00.000,02-03-2026", None, "", "B,E,,09:02:00.000,02-03-2026", "B,E,1,09:02:00.000,31-02-2026"]
+    rows = [(0, max(i, 1), at, None, text) for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "partition int, offset bigint, broker_time timestamp, msg_key string, value string")
+    bars = J.topic_bar_stream(messages)
+    assert sorted((r.symbol, r.price) for r in bars.collect()) == [("", 3.5), ("A.FR", 2.5)]
+    plan = bars._jdf.queryExecution().optimizedPlan().toString()
+    assert "exchange" not in plan and "security_type" not in plan

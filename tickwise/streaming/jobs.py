@@ -279,7 +279,9 @@ def stream_tick_quality(spark: SparkSession, data_dir: str, run: str | None = No
 
 def topic_bar_stream(messages: DataFrame) -> DataFrame:
     """Closing bars of a stream of messages; every symbol's valid ticks move the watermark."""
-    valid = watermarked(M.keep_valid(M.decode(messages, keep=M.RECORD_KEY)))
+    # Selected before the validity test, which has every column that it is given decoded.
+    ticks = M.decode(messages, keep=M.RECORD_KEY).select(*M.RECORD_KEY, "symbol", "price", "event_time", "ingest_time")
+    valid = watermarked(M.keep_valid(ticks))
     bars = stream_close(valid, ["event_time", "ingest_time", "partition", "offset"], ["price"])
     return bars.select("symbol", "window_start", "window_end", "price", "event_time", "ingest_time")
 

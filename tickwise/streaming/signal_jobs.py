@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise import settings
 from tickwise.functions.ticks import is_priced
-from tickwise.functions.timecols import tumbling_window
+from tickwise.functions.timecols import tumbling_window, window_end
 from tickwise.operators import messages as M
 from tickwise.operators import signals as S
 from tickwise.plans import history
@@ -62,7 +62,9 @@ def signals_warm_start(spark: SparkSession, data_dir: str, run: str | None = Non
     use_rocksdb_state(spark)
     stored = history.ema_as_of(spark, data_dir, cut_over)
     bars = topic_bar_stream(sources.tick_messages_stream(spark, data_dir)).filter(F.col("window_start") >= F.lit(cut_over))
-    signals = stream_crossover(bars, start=stored)
+    # Every column of a bar is converted for Python symbol by symbol, so only those that cannot be worked out later go there.
+    signals = stream_crossover(bars.select("symbol", "window_start", "price", "event_time"), start=stored)
+    signals = signals.withColumn("window_end", window_end(F.col("window_start"), settings.WINDOW_MINUTES))
     watched = S.keep_watched(signals, S.watchlist_symbols(tables.watch_entries(spark, data_dir))).select(*SIGNAL_COLUMNS)
     run_to_parquet(watched, f"{run}/signals", f"{run}/checkpoint")
     return read_sink(spark, f"{run}/signals", watched.schema)
