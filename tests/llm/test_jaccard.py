@@ -143,3 +143,24 @@ def test_rows_are_sorted_out_by_a_map_of_bits(spark):
     near, rest = ([r.n for r in part.collect()] for part in (near, rest))
     assert len(near) + len(rest) == 3000
     assert {None, *range(7, 3000, 100)} <= set(near) and len(near) < 40
+
+
+def test_a_block_compares_every_two_sets_once(monkeypatch):
+    """Made-up sets: random ones, near copies, equal ones and one without items; every pair the counts allow is found."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 62, 40, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[: 40 - i % 7], rng.integers(0, 1 << 62, i % 5, dtype=np.uint64)])) for i in range(150)]
+    sets += [rng.integers(0, 1 << 62, 33 + i % 30, dtype=np.uint64) for i in range(150)] + [base, base, base[:0]]
+    points, sizes = [count_tree.point(s) for s in sets], np.array([len(s) for s in sets])
+    bounds, needed = [], count_tree.needed
+    monkeypatch.setattr(count_tree, "needed", lambda a, b, percent: bounds.append(len(a)) or needed(a, b, percent))
+    tree = [i for i, p in enumerate(points) if len(p) == len(points[0])]
+    monkeypatch.setattr(count_tree, "most_apart", lambda a, b, percent: np.full(len(a), 1 << 20))
+    found = [tuple(sorted(pair)) for a, b in count_tree.candidate_pairs([points[i] for i in tree], sizes[tree], 80) for pair in zip(a.tolist(), b.tolist())]
+    counts = np.stack([points[i] for i in tree])[:, : len(points[0]) // 2].astype(int)
+    own = sizes[tree]
+    similar = lambda i, j: 100 * min(own[i], own[j]) >= 80 * max(own[i], own[j]) and np.minimum(counts[i], counts[j]).sum() >= needed(own[i], own[j], 80)
+    assert sorted(found) == [(i, j) for i in range(len(tree)) for j in range(i + 1, len(tree)) if similar(i, j)]
+    bounds.clear()
+    list(count_tree.candidate_pairs([count_tree.point(base)] * 200, np.full(200, len(base)), 80))
+    assert sum(bounds) < 0.75 * 200**2

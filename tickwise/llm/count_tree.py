Similarity join (op1_ngram_jaccard_join): two sets of a block are compared once, not twice

Symptom: the CPU time of the join grew with the power 1.12 of the documents, and its longest task from 1 to 8 s between 0.10 and 0.51 GB.
Evidence: the search for possible links inside blocks took 7.1 CPU seconds at 0.10 GB and 95.0 at 0.51 GB, nearly all in large blocks, where each pair of sets was compared from both sides and one result thrown away.
Fix: the tree compares each of its members only with those behind it.
Effect: at 0.6 GB of input CPU 803 -> 801 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 16346 -> 10035 s, shuffle 23.63 -> 23.63 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 20.75 GB, longest task 126 -> 70 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 2409 -> 1584 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 81 -> 52 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -82,17 +82,28 @@ class CountTree:
             corner, least, most = np.maximum.reduceat(corner, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at)
             self.levels.append((corner, least, most))
 
-    def search(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query, member) that may reach the similarity, in portions of bounded size."""
+    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of two members that may reach the similarity, each once: a member is compared with those behind it only."""
+        points, sizes, _ = self.levels[0]
+        for query, member in self.search(points, sizes, percent, behind=True):
+            yield self.order[query], member
+
+    def search(self, points: np.ndarray, sizes: np.ndarray, percent: int, behind: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, member) that may reach the similarity, in portions of bounded size.
+
+        With ``behind``, the queries are the members in the tree's order, and each finds those after it.
+        """
         block = max(1, WORK_BYTES // (points.shape[1] * FANOUT * 64))
         for first in range(0, len(points), block):
             query = np.arange(first, min(first + block, len(points)))
-            yield from self._below(len(self.levels) - 1, query, np.zeros(len(query), np.int64), points, sizes, percent)
+            yield from self._below(len(self.levels) - 1, query, np.zeros(len(query), np.int64), points, sizes, percent, behind)
 
-    def _below(self, level: int, query: np.ndarray, node: np.ndarray, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _below(self, level: int, query: np.ndarray, node: np.ndarray, points: np.ndarray, sizes: np.ndarray, percent: int, behind: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         corner, least, most = self.levels[level]
         size = sizes[query]
         near = (100 * least[node] <= size * 10_000 // percent + 1) & (100 * most[node] >= size * percent)
+        if behind:
+            near &= (node + 1) * FANOUT**level > query + 1
         query, node, size = query[near], node[near], size[near]
         step = max(1, WORK_BYTES // points.shape[1])
         for first in range(0, len(query), step):
@@ -106,7 +117,7 @@ class CountTree:
                 below = (n[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 q = np.repeat(q, FANOUT)
                 real = below < len(self.levels[level - 1][0])
-                yield from self._below(level - 1, q[real], below[real], points, sizes, percent)
+                yield from self._below(level - 1, q[real], below[real], points, sizes, percent, behind)
 
 
 def candidate_pairs(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,9 +138,8 @@ def candidate_pairs(points: list[np.ndarray], sizes: np.ndarray, percent: int) -
         table = np.stack([points[i] for i in own])
         counts, odd = table[:, :g], np.ascontiguousarray(table[:, g:]).view(np.uint64)
         tree = CountTree(counts, sizes[own])
-        for q, m in tree.search(counts, sizes[own], percent):
-            once = q < m
-            yield from near(odd, odd, q[once], m[once], own, own)
+        for q, m in tree.pairs(percent):
+            yield from near(odd, odd, q, m, own, own)
         finer = np.flatnonzero(groups == 2 * g)
         if len(finer):
             table = np.stack([points[i] for i in finer])
